@@ -70,7 +70,9 @@ def dense_codes(df: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFr
     distinct_vals = df.select(F.inline(pairs)).distinct()
     rank = Window.partitionBy("_col").orderBy("_val")
     dictionary = distinct_vals.select("_col", "_val", (F.row_number().over(rank) - 1).cast("int").alias("_code"))
-    size = distinct_vals.count()
+    # The dictionary is read once per column: keep it materialised.
+    dictionary = dictionary.persist()
+    size = dictionary.count()
     out = df
     for c in columns:
         d = dictionary.where(F.col("_col") == c).select(F.col("_val").alias(f"_v_{c}"), F.col("_code").alias(f"_c_{c}"))

@@ -190,7 +190,7 @@ class BoostSettings:
 
     @staticmethod
     def compact() -> "BoostSettings":
-        return BoostSettings(step_size=0.1, max_rounds=40, patience=10, max_depth=5, eval_every=1)
+        return BoostSettings(step_size=0.1, max_rounds=30, patience=10, max_depth=4, eval_every=1)
 
 
 @dataclass(frozen=True)

@@ -68,3 +68,90 @@ def behaviour_embeddings_wide(spark: SparkSession, op: DataFrame, sources=C.EMBE
                 C.KEY, *[F.col(f"svd_{j}").alias(f"{prefix}_{s}_{j}") for j in range(dim)])
             out = block if out is None else out.join(block, C.KEY, "full")
     return out
+
+
+# ----------------------------------------------------------------------------- feature matrix
+
+def trans_block(trans: DataFrame, type1_value: str = C.TYPE1_OF_INTEREST) -> DataFrame:
+    """Amount distribution, distinct counts, missing-ip share, last time and first day of a type.
+
+    The non-distinct statistics share one aggregate; distinct counts, which
+    Spark plans with a row-multiplying expand, run in their own; the exact
+    median comes from per-value counts.  All three are keyed by user.
+    """
+    from ..functions.stats import amount_profile_columns
+
+    main = trans.groupBy(C.KEY).agg(
+        *amount_profile_columns("amount", "user_amount"),
+        *A.null_profile_columns("ip"),
+        F.max("timestamp").alias("user_max_time"),
+        F.min(F.when(F.col("type1") == F.lit(type1_value), F.col("days_diff"))).alias("user_type1_min_day"),
+    )
+    nuniq = trans.groupBy(C.KEY).agg(*A.distinct_count_columns())
+    med = A.exact_median(trans.select(C.KEY, "amount"), [C.KEY], "amount", out="user_amount_median")
+    cols = ([f"user_amount_{s}" for s in ("min", "max", "mean", "std", "median", "skew", "var", "sum", "cnt")]
+            + [f"user_trans_{c}_nuniq" for c in C.DISTINCT_COLUMNS]
+            + ["user_trans_ip_null_cnt", "user_trans_ip_null_ratio", "user_max_time", "user_type1_min_day"])
+    return main.join(nuniq, C.KEY).join(med, C.KEY, "left").select(C.KEY, *cols)
+
+
+LOG_RATIO_COLUMNS = ("user_amount_per_days", "user_amount_per_cnt", "op1_cnt_per_user_amount_cnt",
+                     "op2_cnt_per_user_amount_cnt", "ctr", "user_amount_cnt_per_acc_count")
+
+
+def log_ratio_columns() -> dict:
+    from ..functions.values import safe_ratio
+
+    col = F.col
+    return {
+        "user_amount_per_days": safe_ratio(col("user_amount_sum"), col("user_trans_days_diff_nuniq")),
+        "user_amount_per_cnt": safe_ratio(col("user_amount_sum"), col("user_amount_cnt")),
+        "op1_cnt_per_user_amount_cnt": safe_ratio(col("op1_cnt"), col("user_amount_cnt")),
+        "op2_cnt_per_user_amount_cnt": safe_ratio(col("op2_cnt"), col("user_amount_cnt")),
+        "ctr": safe_ratio(col("op_count"), col("user_amount_cnt")),
+        "user_amount_cnt_per_acc_count": safe_ratio(col("user_amount_cnt"), col("acc_count")),
+    }
+
+
+def pivot_block(trans: DataFrame, max_categories: int) -> DataFrame:
+    """Wide zero-filled amount and last-seen pivots, one aggregate over the filled log."""
+    filled = L.fill_categories(trans)
+    dims = sorted(set(C.AMOUNT_PIVOT_DIMENSIONS) | set(C.LAST_SEEN_DIMENSIONS))
+    vocab = P.collect_vocabulary(filled, dims, max_categories)
+    return filled.groupBy(C.KEY).agg(*P.wide_pivot_columns(vocab, C.AMOUNT_PIVOT_DIMENSIONS, C.LAST_SEEN_DIMENSIONS))
+
+
+def windowed_block(trans: DataFrame) -> DataFrame:
+    """The 112 filtered amount statistics as ``user_amount_<stat>_<window>`` columns."""
+    specs = A.day_windows(C.DAY_WINDOWS) + A.hour_windows(C.HOUR_WINDOWS) + A.week_windows(C.WEEK_SLOTS)
+    long = A.windowed_amount_stats(trans, specs)
+    return A.windowed_stats_wide(long, [t for t, _, _ in specs])
+
+
+def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op: DataFrame,
+                   cfg: C.PipelineConfig = C.PipelineConfig(), with_embeddings: bool = True) -> DataFrame:
+    """One wide row per profile user: profile arithmetic, log aggregates, pivots, embeddings.
+
+    Blocks are per-user aggregates joined to the profile on the user key.
+    A user absent from a block gets null in all its columns.  Text columns
+    left in the profile are replaced by dense codes at the end.
+    """
+    base = profile.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[:3]))
+    base = PR.frequency_encode(base, C.FREQUENCY_COLUMNS)
+    base = base.withColumns(PR.product_columns(base, C.PRODUCT_PAIRS))
+    base = base.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[3:]))
+    blocks = [
+        trans_block(trans),
+        A.activity_profile(op),
+        pivot_block(trans, cfg.max_pivot_categories),
+        windowed_block(trans),
+    ]
+    if with_embeddings:
+        blocks.append(behaviour_embeddings_wide(spark, op))
+    out = base
+    for b in blocks:
+        out = out.join(b, C.KEY, "left")
+    out = out.withColumns(log_ratio_columns())
+    from ..operators.clean import encode_string_columns
+
+    return encode_string_columns(out, exclude=(C.KEY, "split"))

@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
+def local_session(cores: int = 8, shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session tuned for small test data.
 
     On a cluster, create the session with the cluster's own settings instead;
     every operator in this library works with whatever session it is given.
+    The local session gets a private checkpoint folder unless one is named.
     """
     parts = shuffle_partitions or cores
     spark = (
@@ -29,6 +31,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(CHECKPOINT_CONF, checkpoint_dir or tempfile.mkdtemp(prefix="ledgerlens-ckpt-"))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -37,19 +40,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only when unset.
+    """Return the session's checkpoint folder.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
-    always wins.  Only a session without one (a local test run) gets a fresh
+    always wins.  Only a session without one (a local run) gets a fresh
     folder of its own.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    spark.sparkContext.setCheckpointDir(current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current
 
 

@@ -9,8 +9,7 @@ from ledgerlens.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=4, shuffle_partitions=4)
-    s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="ledgerlens-test-ckpt-"))
+    s = local_session(cores=4, shuffle_partitions=4, checkpoint_dir=tempfile.mkdtemp(prefix="ledgerlens-test-"))
     yield s
     s.stop()
 
@@ -25,6 +24,13 @@ def sf001(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The small copy with nulls and repeats, beside the scale folders when present."""
+    path = os.path.join(data_root, "odd")
+    return path if os.path.isdir(path) else os.path.join(data_root, "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")

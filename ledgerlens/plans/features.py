@@ -129,25 +129,37 @@ def windowed_block(trans: DataFrame) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op: DataFrame,
-                   cfg: C.PipelineConfig = C.PipelineConfig(), with_embeddings: bool = True) -> DataFrame:
+                   cfg: C.PipelineConfig = C.PipelineConfig(), with_embeddings: bool = True,
+                   stage_dir: str | None = None) -> DataFrame:
     """One wide row per profile user: profile arithmetic, log aggregates, pivots, embeddings.
 
     Blocks are per-user aggregates joined to the profile on the user key.
     A user absent from a block gets null in all its columns.  Text columns
-    left in the profile are replaced by dense codes at the end.
+    left in the profile are replaced by dense codes at the end.  With
+    ``stage_dir`` each block is written there and read back before the
+    joins: every block then runs as its own small plan, a lost executor
+    costs one block rather than the whole matrix, and the final join plan
+    starts from stored columns.
     """
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        if stage_dir is None:
+            return df
+        path = f"{stage_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     base = profile.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[:3]))
     base = PR.frequency_encode(base, C.FREQUENCY_COLUMNS)
     base = base.withColumns(PR.product_columns(base, C.PRODUCT_PAIRS))
-    base = base.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[3:]))
+    base = stage(base.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[3:])), "profile_block")
     blocks = [
-        trans_block(trans),
-        A.activity_profile(op),
-        pivot_block(trans, cfg.max_pivot_categories),
-        windowed_block(trans),
+        stage(trans_block(trans), "trans_block"),
+        stage(A.activity_profile(op), "activity_block"),
+        stage(pivot_block(trans, cfg.max_pivot_categories), "pivot_block"),
+        stage(windowed_block(trans), "windowed_block"),
     ]
     if with_embeddings:
-        blocks.append(behaviour_embeddings_wide(spark, op))
+        blocks.append(stage(behaviour_embeddings_wide(spark, op), "embedding_block"))
     out = base
     for b in blocks:
         out = out.join(b, C.KEY, "left")

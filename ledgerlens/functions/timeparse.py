@@ -15,31 +15,37 @@ from pyspark.sql import functions as F
 ELAPSED_PATTERN = r"^(\d+) days? ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d+)?$"
 
 
-def _part(col: Column, idx: int) -> Column:
-    return F.regexp_extract(col, ELAPSED_PATTERN, idx)
-
-
 def parses(col: Column) -> Column:
     """True when the text is a well-formed elapsed time."""
     return F.coalesce(col.rlike(ELAPSED_PATTERN), F.lit(False))
 
 
+def _fields(col: Column) -> tuple[Column, Column, Column, Column]:
+    """Day, hour, minute and second text of a well-formed value.
+
+    One pattern match validates the text; the fields are then cut by
+    position (split on the single spaces, fixed offsets in HH:MM:SS), which
+    is far cheaper than one regular-expression extraction per field.
+    """
+    parts = F.split(col, " ")
+    hms = F.element_at(parts, 3)
+    return (F.element_at(parts, 1), F.substring(hms, 1, 2), F.substring(hms, 4, 2), F.substring(hms, 7, 2))
+
+
 def days_part(col: Column) -> Column:
-    return F.when(parses(col), _part(col, 1).cast("int"))
+    return F.when(parses(col), _fields(col)[0].cast("int"))
 
 
 def hour_part(col: Column) -> Column:
-    return F.when(parses(col), _part(col, 2).cast("int"))
+    return F.when(parses(col), _fields(col)[1].cast("int"))
 
 
 def elapsed_seconds(col: Column) -> Column:
     """86400*D + 3600*H + 60*M + S as a long; null when the text does not parse."""
+    d, h, m, sec = _fields(col)
     return F.when(
         parses(col),
-        _part(col, 1).cast("long") * 86400
-        + _part(col, 2).cast("long") * 3600
-        + _part(col, 3).cast("long") * 60
-        + _part(col, 4).cast("long"),
+        d.cast("long") * 86400 + h.cast("long") * 3600 + m.cast("long") * 60 + sec.cast("long"),
     )
 
 

@@ -16,13 +16,16 @@ from ..operators import text as TX
 EMBED_KINDS = {"tfidf": "svd_tfidf", "count": "svd_countvec"}
 
 
-def embedding_matrix(op: DataFrame, kind: str, sources=C.EMBED_SOURCES) -> tuple[DataFrame, DataFrame]:
+def embedding_matrix(op: DataFrame, kind: str, sources=C.EMBED_SOURCES,
+                     counts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(long matrix, vocabulary) for the TF-IDF or count embedding.
 
-    The long matrix has rows (source, user, token_index, value).
+    The long matrix has rows (source, user, token_index, value).  Term
+    counts and the vocabulary are read several times (document frequencies,
+    size checks, the matrix itself), so both are kept materialised.
     """
-    counts = TX.term_counts(op, sources)
-    vocab = TX.token_vocabulary(counts)
+    counts = (counts if counts is not None else TX.term_counts(op, sources)).persist()
+    vocab = TX.token_vocabulary(counts).persist()
     if kind == "tfidf":
         values = TX.tfidf_weights(counts, vocab, TX.document_counts(op, sources)).withColumnRenamed("weight", "value")
     else:
@@ -33,9 +36,9 @@ def embedding_matrix(op: DataFrame, kind: str, sources=C.EMBED_SOURCES) -> tuple
 
 
 def behaviour_embeddings_long(spark: SparkSession, op: DataFrame, kind: str, sources=C.EMBED_SOURCES,
-                              dim: int = C.EMBED_DIM) -> DataFrame:
+                              dim: int = C.EMBED_DIM, counts: DataFrame | None = None) -> DataFrame:
     """(user, source, svd_0..svd_{dim-1}) for every user with an operation row."""
-    long, vocab = embedding_matrix(op, kind, sources)
+    long, vocab = embedding_matrix(op, kind, sources, counts)
     long = long.persist()
     sizes = {r["source"]: r["n"] for r in vocab.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     users = op.select(C.KEY).distinct()
@@ -61,8 +64,9 @@ def behaviour_embeddings_wide(spark: SparkSession, op: DataFrame, sources=C.EMBE
     ``svd_tfidf_<source>_<i>`` then ``svd_countvec_<source>_<i>``.
     """
     out = None
+    counts = TX.term_counts(op, sources).persist()
     for kind, prefix in EMBED_KINDS.items():
-        long = behaviour_embeddings_long(spark, op, kind, sources, dim)
+        long = behaviour_embeddings_long(spark, op, kind, sources, dim, counts)
         for s in sources:
             block = long.where(F.col("source") == s).select(
                 C.KEY, *[F.col(f"svd_{j}").alias(f"{prefix}_{s}_{j}") for j in range(dim)])
@@ -135,7 +139,7 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
 
     Blocks are per-user aggregates joined to the profile on the user key.
     A user absent from a block gets null in all its columns.  Text columns
-    left in the profile are replaced by dense codes at the end.  With
+    left in the profile are replaced by dense codes.  With
     ``stage_dir`` each block is written there and read back before the
     joins: every block then runs as its own small plan, a lost executor
     costs one block rather than the whole matrix, and the final join plan
@@ -148,10 +152,15 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
+    from ..operators.clean import encode_string_columns
+
     base = profile.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[:3]))
     base = PR.frequency_encode(base, C.FREQUENCY_COLUMNS)
     base = base.withColumns(PR.product_columns(base, C.PRODUCT_PAIRS))
-    base = stage(base.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[3:])), "profile_block")
+    base = base.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[3:]))
+    # Text columns exist only in the profile; encoding them here keeps the
+    # dictionary job off the wide joined plan.
+    base = stage(encode_string_columns(base, exclude=(C.KEY, "split")), "profile_block")
     blocks = [
         stage(trans_block(trans), "trans_block"),
         stage(A.activity_profile(op), "activity_block"),
@@ -163,7 +172,4 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
     out = base
     for b in blocks:
         out = out.join(b, C.KEY, "left")
-    out = out.withColumns(log_ratio_columns())
-    from ..operators.clean import encode_string_columns
-
-    return encode_string_columns(out, exclude=(C.KEY, "split"))
+    return out.withColumns(log_ratio_columns())

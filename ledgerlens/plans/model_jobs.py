@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..session import work_dir
 from ..sources.tables import RawTables
 from ..operators import logs as L
 from .features import behaviour_embeddings_wide, feature_matrix, log_ratio_columns, trans_block
@@ -27,7 +28,7 @@ def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = clean_profile(raw)
     trans = L.timed_trans_log(raw.train_trans, raw.testb_trans)
     op = L.timed_op_log(raw.train_op, raw.testb_op)
-    return feature_matrix(spark, profile, trans, op)
+    return feature_matrix(spark, profile, trans, op, stage_dir=work_dir(spark, "feature-blocks"))
 
 
 def trans_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,9 +166,10 @@ EMBED_DIM = 10
 class BoostSettings:
     """Gradient-boosted tree settings for the cross-validated model.
 
-    ``reference()`` holds the settings of the original single-model job
-    (learning rate 0.01, up to 5000 rounds, patience 200).  ``compact()`` keeps
-    the same tree shape and protocol with a budget that fits a laptop.
+    ``full()`` is the full-budget preset: learning rate 0.01, up to 5000
+    rounds, patience 200, depth 8, 0.4 of the features, 25 rows per leaf.
+    ``compact()`` keeps the protocol with a budget that fits one machine,
+    since every Spark tree costs a chain of small jobs.
     """
 
     folds: int = 5
@@ -185,7 +186,7 @@ class BoostSettings:
     missing_value: float = -999999.0
 
     @staticmethod
-    def reference() -> "BoostSettings":
+    def full() -> "BoostSettings":
         return BoostSettings()
 
     @staticmethod

@@ -221,3 +221,18 @@ def test_approx_median_rank_bound(spark):
     ranks = [i + 1 for i, v in enumerate(s) if v == r["amount_median_approx"]]
     assert r["n_amounts"] == n
     assert any(abs(k - (n + 1) / 2) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_auc_matches_pairwise_count(spark):
+    rng = np.random.default_rng(5)
+    labels = rng.integers(0, 2, 400)
+    scores = np.round(rng.normal(labels * 0.5, 1.0), 1)
+    groups = rng.integers(0, 3, 400)
+    df = spark.createDataFrame([(int(g), int(y), float(s)) for g, y, s in zip(groups, labels, scores)],
+                               "g int, label int, s double")
+    got = {r["g"]: r["auc"] for r in EV.auc_table(df, "s", groups=["g"], buckets=8).collect()}
+    for g in range(3):
+        pos = scores[(groups == g) & (labels == 1)]
+        neg = scores[(groups == g) & (labels == 0)]
+        u = sum((p > neg).sum() + 0.5 * (p == neg).sum() for p in pos)
+        assert math.isclose(got[g], u / (len(pos) * len(neg)), rel_tol=1e-12)

@@ -7,13 +7,11 @@ tables; the tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import aggregates as A
 from ..operators import logs as L
 from ..operators import overlap as O
-from ..operators import svd as S
 from ..operators import text as TX
 from ..sources.tables import RawTables
 from .trans_jobs import TIMED_TRANS_SQL, trans_log

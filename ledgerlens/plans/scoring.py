@@ -22,7 +22,6 @@ from ..operators import encoding as E
 from ..operators import evaluation as EV
 from ..operators import profile as PR
 from ..session import ensure_checkpoint_dir, work_dir
-from ..sources.tables import RawTables
 from .encode_jobs import encoding_frame
 from .features import feature_matrix
 from .prepare import prepare_tables

@@ -8,7 +8,6 @@ named after them); the tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import aggregates as A

@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlens.functions.stats import exact_median
 from ledgerlens.functions.timeparse import time_columns

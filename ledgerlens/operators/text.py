@@ -10,7 +10,6 @@ the document text itself is only materialised by ``user_documents``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,16 +40,22 @@ def stack_sources(op: DataFrame, sources: Sequence[str], key: str = KEY, extra:
     return op.select(key, *extra, F.inline(pairs))
 
 
-def user_documents(op: DataFrame, sources: Sequence[str], key: str = KEY, time_col: str = "timestamp") -> DataFrame:
+def user_documents(op: DataFrame, sources: Sequence[str], key: str = KEY, time_col: str = "timestamp",
+                   day_col: str = "days_diff") -> DataFrame:
     """(user, source, document): values in time order (ties by value text) joined with ','.
 
-    The document is one string per user and so grows with the user's rows;
-    it is built by sorting (time, value) pairs inside each group.
+    The document is one string per user and so grows with the user's rows.
+    Its sorting work is split by day: each (user, source, day) chunk is
+    sorted and joined by its own task, and since days are consecutive time
+    ranges the final step only orders and joins at most one chunk per day.
     """
-    stacked = stack_sources(op, sources, key, [time_col])
-    docs = stacked.groupBy(key, "source").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(time_col).alias("t"), F.col("value").alias("v")))).alias("_p"))
-    return docs.select(key, "source", F.array_join(F.transform("_p", lambda p: p["v"]), ",").alias("document"))
+    stacked = stack_sources(op, sources, key, [time_col, day_col])
+    pairs = F.collect_list(F.struct(F.col(time_col).alias("t"), F.col("value").alias("v")))
+    chunks = stacked.groupBy(key, "source", day_col).agg(
+        F.array_join(F.transform(F.array_sort(pairs), lambda p: p["v"]), ",").alias("_chunk"))
+    parts = F.collect_list(F.struct(F.col(day_col).alias("d"), F.col("_chunk").alias("c")))
+    return chunks.groupBy(key, "source").agg(
+        F.array_join(F.transform(F.array_sort(parts), lambda p: p["c"]), ",").alias("document"))
 
 
 def term_counts(op: DataFrame, sources: Sequence[str], key: str = KEY) -> DataFrame:
@@ -98,7 +103,3 @@ def document_counts(op: DataFrame, sources: Sequence[str], key: str = KEY) -> Da
     n = op.select(key).distinct().agg(F.count(F.lit(1)).alias("n_docs"))
     src = F.explode(F.array(*[F.lit(s) for s in sources])).alias("source")
     return n.select(src, "n_docs")
-
-
-def smoothed_idf(n_docs: int, doc_freq: int) -> float:
-    return math.log((1 + n_docs) / (1 + doc_freq)) + 1

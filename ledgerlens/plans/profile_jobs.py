@@ -16,6 +16,7 @@ from ..session import work_dir
 from ..sources.tables import RawTables
 from ..sources.validate import validate_tables
 from .prepare import PROFILE_SQL, clean_profile
+from .prepare import prepare_tables as prepare_stage
 
 SEGMENT_BALANCE = "level 21"
 SEGMENT_SERVICE = "category 1"
@@ -103,8 +104,8 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean profile table (the timed logs are written by the full run)."""
-    return clean_profile(RawTables(spark, data_dir))
+    """First stage: write the clean profile and both timed logs; return the written profile."""
+    return prepare_stage(spark, data_dir, work_dir(spark, "prepared"))
 
 
 def cross_keys(spark: SparkSession, data_dir: str) -> DataFrame:

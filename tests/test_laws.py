@@ -54,3 +54,25 @@ def test_validation_quarantines_bad_rows(spark, tmp_path):
     q = spark.read.parquet(os.path.join(out, "quarantine"))
     assert q.count() == 4
     assert spark.read.parquet(os.path.join(out, "train_label")).count() == 1
+
+
+def test_csv_scan_round_trip(spark, sf0001, tmp_path):
+    """A table written as headed CSV reads back with the declared schema and the same rows."""
+    from ledgerlens.sources.tables import read_table
+
+    src = read_table(spark, sf0001, "train_trans")
+    folder = str(tmp_path / "csv")
+    src.write.csv(os.path.join(folder, "train_trans.csv"), header=True)
+    back = read_table(spark, folder, "train_trans", fmt="csv")
+    assert back.schema == src.schema
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_prepare_writes_its_tables(spark, sf0001):
+    from ledgerlens.plans import profile_jobs
+
+    prof = profile_jobs.prepare_tables(spark, sf0001)
+    root = prof.inputFiles()[0].rsplit("/profile/", 1)[0]
+    for part in ("trans", "op"):
+        assert spark.read.parquet(f"{root}/{part}").count() > 0
+    assert prof.count() == prof.select("user").distinct().count()

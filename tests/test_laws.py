@@ -76,3 +76,19 @@ def test_prepare_writes_its_tables(spark, sf0001):
     for part in ("trans", "op"):
         assert spark.read.parquet(f"{root}/{part}").count() > 0
     assert prof.count() == prof.select("user").distinct().count()
+
+
+def test_feature_matrix_one_row_per_user(spark, sf0001):
+    from pyspark.sql import types as T
+
+    from ledgerlens.plans import model_jobs
+
+    fm = model_jobs.feature_matrix_job(spark, sf0001)
+    users = spark.read.parquet(os.path.join(sf0001, "train_label.parquet")).count() + \
+        spark.read.parquet(os.path.join(sf0001, "testb_base.parquet")).count()
+    assert fm.count() == fm.select("user").distinct().count() == users
+    text = [f.name for f in fm.schema.fields if isinstance(f.dataType, T.StringType)]
+    assert sorted(text) == ["split", "user"]
+    assert len(fm.columns) == len(set(fm.columns)) > 400
+    no_trans = fm.where(F.col("user_amount_cnt").isNull())
+    assert no_trans.where(F.col("user_trans_ip_null_cnt").isNotNull()).count() == 0

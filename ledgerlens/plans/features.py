@@ -149,7 +149,7 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
         if stage_dir is None:
             return df
         path = f"{stage_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return spark.read.parquet(path)
 
     from ..operators.clean import encode_string_columns

@@ -9,6 +9,8 @@ them instead of training again.  ``fresh=True`` forces a new run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,22 +92,22 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 457, fresh: bool =
     """Features ranked by mean importance, top k, written as a CSV file."""
     run = run_scoring(spark, data_dir, resume=not fresh)
     ranking = run.top_features(k)
-    path = f"{run.root.rstrip('/')}/importance"
-    ranking.coalesce(1).write.mode("overwrite").csv(path, header=True)
+    path = f"{run.root.rstrip('/')}/importance-{uuid.uuid4().hex[:12]}"
+    ranking.coalesce(1).write.csv(path, header=True)
     return spark.read.schema(ranking.schema).csv(path, header=True)
 
 
 def risk_scores(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
     """The whole run: a risk probability per unlabelled user, with all outputs written."""
     run = run_scoring(spark, data_dir, resume=not fresh)
-    folder = write_outputs(run, f"{run.root.rstrip('/')}/submission", C.PipelineConfig().top_k_features)
+    folder = write_outputs(run, f"{run.root.rstrip('/')}/submission-{uuid.uuid4().hex[:12]}", C.PipelineConfig().top_k_features)
     return spark.read.schema("user string, prob double").csv(f"{folder}/sub", header=True)
 
 
 def resume_cv_training(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
     """Cross-validated training that keeps finished folds and resumes after a stop."""
     run = run_scoring(spark, data_dir, resume=not fresh)
-    folder = write_outputs(run, f"{run.root.rstrip('/')}/submission", C.PipelineConfig().top_k_features)
+    folder = write_outputs(run, f"{run.root.rstrip('/')}/submission-{uuid.uuid4().hex[:12]}", C.PipelineConfig().top_k_features)
     return spark.read.schema("user string, prob double").csv(f"{folder}/sub", header=True)
 
 

@@ -40,9 +40,9 @@ def prepare_tables(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         return profile
     trans = L.timed_trans_log(raw.train_trans, raw.testb_trans)
     op = L.timed_op_log(raw.train_op, raw.testb_op)
-    trans.write.mode("overwrite").parquet(os.path.join(out_dir, "trans"))
-    op.write.mode("overwrite").parquet(os.path.join(out_dir, "op"))
-    profile.write.mode("overwrite").parquet(os.path.join(out_dir, "profile"))
+    trans.write.parquet(os.path.join(out_dir, "trans"))
+    op.write.parquet(os.path.join(out_dir, "op"))
+    profile.write.parquet(os.path.join(out_dir, "profile"))
     return spark.read.parquet(os.path.join(out_dir, "profile"))
 
 

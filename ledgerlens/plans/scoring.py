@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,16 +112,33 @@ def build_features(spark: SparkSession, data_dir: str, root: str, cfg: C.Pipelin
     enc = enc.persist()
     matrix = feature_matrix(spark, profile, trans, op, cfg, stage_dir=f"{root.rstrip('/')}/blocks").join(
         enc, C.KEY, "left")
-    matrix.write.mode("overwrite").parquet(path)
+    matrix.write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _features_for_run(spark: SparkSession, data_dir: str, root: str, cfg: C.PipelineConfig,
+                      store: B.FoldStore) -> DataFrame:
+    """The run's feature matrix: the recorded one if a finished build exists, else a new build.
+
+    Each build writes into a fresh ``attempt-<id>`` folder; a one-row record
+    naming it is written once the matrix is complete and is never replaced.
+    """
+    marker = f"{root}/features_done"
+    if not store._exists(f"{marker}/_SUCCESS"):
+        attempt = f"{root}/attempt-{uuid.uuid4().hex[:12]}"
+        build_features(spark, data_dir, attempt, cfg)
+        spark.createDataFrame([(attempt,)], "path string").coalesce(1).write.json(marker)
+    path = spark.read.schema("path string").json(marker).first()["path"]
+    return spark.read.parquet(f"{path}/features")
+
+
 def run_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
                 cfg: C.PipelineConfig = C.PipelineConfig(), resume: bool = False, on_fold_done=None) -> ScoringRun:
     """Run (or resume) the scoring job; returns handles to its outputs.
 
     With ``resume`` the run folder is derived from the inputs and settings,
-    so a restarted run finds the folds its predecessor finished.
+    so a restarted run finds the feature matrix and the folds its
+    predecessor finished.
     """
     if root is None:
         if resume:
@@ -128,12 +146,9 @@ def run_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
             root = f"{base.rstrip('/')}/ledgerlens-run-{input_fingerprint(spark, data_dir, cfg)}"
         else:
             root = work_dir(spark, "ledgerlens-run")
-    store = B.FoldStore(spark, f"{root.rstrip('/')}/cv")
-    feat_path = f"{root.rstrip('/')}/features"
-    if resume and store._exists(f"{feat_path}/_SUCCESS"):
-        features = spark.read.parquet(feat_path)
-    else:
-        features = build_features(spark, data_dir, root, cfg)
+    root = root.rstrip("/")
+    store = B.FoldStore(spark, f"{root}/cv")
+    features = _features_for_run(spark, data_dir, root, cfg, store)
     names = [c for c in features.columns if c not in NON_FEATURES]
     labelled = E.stratified_folds(features.where(F.col(C.LABEL).isNotNull()), cfg.boost.folds, cfg.boost.seed,
                                   out="model_fold")
@@ -146,12 +161,13 @@ def write_outputs(run: ScoringRun, out_dir: str, k: int, run_date: datetime.date
     """Write scores, validation scores and the importance ranking; returns the score folder.
 
     The folder is named by the mean fold AUC (5 places) and the run date.
+    Existing data at that place is never replaced: the write fails instead.
     """
     run_date = run_date or datetime.date.today()
     mean_auc = run.fold_auc().agg(F.first("mean_auc")).first()[0]
     folder = f"{out_dir.rstrip('/')}/{round(float(mean_auc), 5)}_{run_date.strftime('%m-%d')}"
-    run.ensemble_scores().write.mode("overwrite").csv(f"{folder}/sub", header=True)
-    run.oof_scores().select(C.KEY, "prob").write.mode("overwrite").csv(f"{folder}/subVal", header=True)
-    run.top_features(k).write.mode("overwrite").csv(f"{folder}/importance", header=True)
-    run.fold_auc().write.mode("overwrite").csv(f"{folder}/fold_auc", header=True)
+    run.ensemble_scores().write.csv(f"{folder}/sub", header=True)
+    run.oof_scores().select(C.KEY, "prob").write.csv(f"{folder}/subVal", header=True)
+    run.top_features(k).write.csv(f"{folder}/importance", header=True)
+    run.fold_auc().write.csv(f"{folder}/fold_auc", header=True)
     return folder

@@ -43,14 +43,14 @@ def validate_tables(spark: SparkSession, data_dir: str, out_dir: str,
         df = getattr(raw, name)
         tagged = df.withColumn("_reason", bad_reason(name))
         staged = os.path.join(out_dir, "_staged", name)
-        tagged.withColumn("_bad", F.col("_reason").isNotNull()).write.mode("overwrite").partitionBy("_bad").parquet(staged)
+        tagged.withColumn("_bad", F.col("_reason").isNotNull()).write.partitionBy("_bad").parquet(staged)
         staged_df = spark.read.parquet(staged).withColumn("_bad", F.col("_bad").cast("boolean"))
         good = staged_df.where(~F.col("_bad")).drop("_bad", "_reason")
-        good.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        good.write.parquet(os.path.join(out_dir, name))
         bad = staged_df.where(F.col("_bad")).select(
             F.lit(name).alias("table"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
-        bad.write.mode("append" if i else "overwrite").parquet(quarantine_path)
+        bad.write.mode("append" if i else "errorifexists").parquet(quarantine_path)
         counts.append(
             staged_df.groupBy().agg(
                 F.count(F.lit(1)).alias("rows_read"),

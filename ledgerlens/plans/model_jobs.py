@@ -20,17 +20,23 @@ from ..sources.tables import RawTables
 from ..operators import logs as L
 from .features import behaviour_embeddings_wide, feature_matrix, log_ratio_columns, trans_block
 from .prepare import clean_profile
+from .prepare import prepare_tables as prepare_stage
 from .scoring import run_scoring, write_outputs
 from ..operators import aggregates as A
 
 
 def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide feature row per user (profile arithmetic, log aggregates, pivots, embeddings)."""
-    raw = RawTables(spark, data_dir)
-    profile = clean_profile(raw)
-    trans = L.timed_trans_log(raw.train_trans, raw.testb_trans)
-    op = L.timed_op_log(raw.train_op, raw.testb_op)
-    return feature_matrix(spark, profile, trans, op, stage_dir=work_dir(spark, "feature-blocks"))
+    """One wide feature row per user (profile arithmetic, log aggregates, pivots, embeddings).
+
+    The clean profile and the timed logs are written once first, so the
+    training-log deduplication and the time parsing are not repeated by
+    every block that reads the logs.
+    """
+    root = work_dir(spark, "feature-matrix")
+    profile = prepare_stage(spark, data_dir, f"{root}/prepared")
+    trans = spark.read.parquet(f"{root}/prepared/trans")
+    op = spark.read.parquet(f"{root}/prepared/op")
+    return feature_matrix(spark, profile, trans, op, stage_dir=f"{root}/blocks")
 
 
 def trans_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:

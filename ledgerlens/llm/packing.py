@@ -15,6 +15,7 @@ Repeated rows are packed as rows of their own.  An empty table gives no pieces.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -37,23 +38,46 @@ MOST_WORDS = 1_000_000
 _UNUSUAL = ("\x01", "\x1c", "\x1d", "\x1e", "\x1f", "<|")
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else one above 255."""
+    prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in prints]
+    return {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class WordEncoder:
     """Encodes texts word by word, for vocabularies whose tokens never span white space; frequent words are looked up."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._mark = self._ids("\x01")[-1]
+        self._stops = {c: np.array(self._ids(c), "<u4").tobytes() for c in ".,;:"}
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of letters only, which is one unit to the vocabulary."""
+        word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return np.array([t.id for t in self._model.tokenize(word)], "<u4").tobytes()
+
     def _learn(self, new: list[str]) -> None:
         """Learn words; one that ends in a stop is its letters' ids and the stop's, since a token never holds both."""
-        stopped = [w for w in new if w[-1] in ".,;:" and w[:-1].isalpha()]
-        self._encode_words(list({*new, *(w[:-1] for w in stopped), *(w[-1] for w in stopped)} - {*stopped} - self._known.keys()))
-        self._known.update((w, self._known[w[:-1]] + self._known[w[-1]]) for w in stopped)
+        known, others = self._known, []
+        for word in new:
+            core = word[:-1] if word[-1] in ".,;:" else word
+            if core.isalpha() and "İ" not in core and "Σ" not in core:  # these two have more than one lower case
+                ids = known.get(core) or self._letters(core)
+                known[word] = ids if core is word else ids + self._stops[word[-1]]
+            else:
+                others.append(word)
+        self._encode_words(others)
 
     def _encode_words(self, words: list[str]) -> None:
         """Encode many words at once, with a mark between them that no word has."""

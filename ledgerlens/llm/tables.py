@@ -55,7 +55,8 @@ def running_totals(df: DataFrame, order: list, value: str, name: str) -> DataFra
                 names=[*batch.schema.names, "__range", "before"])
             total += int(sums[-1]) if len(sums) else 0
 
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Finding the ranges reads the table once more, so whatever made it is written first.
+    ranged = written(df, name).repartitionByRange(*order).sortWithinPartitions(*order)
     local = written(ranged.mapInArrow(add_up, schema), name)
     totals = local.groupBy("__range").agg(F.sum(value).alias("t")).orderBy("__range").collect()
     starts = np.concatenate([[0], np.cumsum([r["t"] for r in totals])]).tolist()

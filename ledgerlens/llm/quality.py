@@ -33,7 +33,7 @@ RUNS = (3, 4, 5)
 class TrainingSettings:
     """``most_labelled`` bounds the labelled documents used for fitting; those with the smallest id hashes are taken."""
 
-    most_labelled: int = 5000
+    most_labelled: int = 3000
     dimensions: int = 8
     passes: int = 5
     rate: float = 0.5
@@ -108,16 +108,19 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, settings:
     return QualityModel((vectors @ (weights[:, 1] - weights[:, 0])).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def train(labelled: DataFrame, settings: TrainingSettings = TrainingSettings()) -> QualityModel:
-    """Fit on a table with ``doc_id``, ``text`` and ``label`` (0 or 1); rows with a null label are left out.
+def train(docs: DataFrame, labels: DataFrame, settings: TrainingSettings = TrainingSettings()) -> QualityModel:
+    """Fit on the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``label``: 0 or 1) marks.
 
-    Features are extracted in the tasks; only their bags reach the process that
-    descends, for at most ``most_labelled`` documents.  Without any labelled
-    row, every text scores 0.5.
+    Documents are chosen by id alone, so no text moves between tasks.  Features
+    are extracted in the tasks; only their bags reach the process that descends,
+    for at most ``most_labelled`` documents.  Of contradicting labels the larger
+    counts; other labels and nulls are left out.  Without any labelled document,
+    every text scores 0.5.
     """
-    chosen = (labelled.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.most_labelled).select("doc_id", "label"))
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    marked = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    chosen = (marked.join(docs.select("doc_id").distinct(), "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.most_labelled))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

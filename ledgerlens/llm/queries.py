@@ -20,7 +20,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labelled ones; the last fifth is held out."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", (id_remainder(F.col("doc_id"), 5) == 0).alias("held_out"))
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.train(docs.where("not held_out").join(labels, "doc_id"))
+    model = quality.train(docs.where("not held_out"), labels)
     scored = quality.with_score(docs, model, ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -106,13 +106,13 @@ def test_quality_learns_a_marked_difference(spark, no_docs):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(rng.choice(["fine", "prose", "reads", "well"] if i % 2 else ["###", "$$$", "junk!!", "%%"], 30)), i % 2) for i in range(200)]
     labelled = spark.createDataFrame([*rows, (900, None, 1), (901, "", 0), (902, "fine", None)], "doc_id long, text string, label int")
-    model = quality.train(labelled.where("doc_id < 150 or doc_id >= 900"))
+    model = quality.train(labelled.where("doc_id < 150 or doc_id >= 900"), labelled.select("doc_id", "label"))
     scored = quality.with_score(labelled, model, ["doc_id", "label"]).collect()
     held = [r for r in scored if 150 <= r["doc_id"] < 200]
     assert sum((r["score"] >= 0.5) == (r["label"] == 1) for r in held) >= 0.95 * len(held)
     assert all(0 <= r["score"] <= 1 for r in scored) and len(scored) == 203
     assert model.score(["fine prose"]) == model.score(["other text", "fine prose"])[1]
-    assert quality.train(labelled.where("false")).score(["x"])[0] == 0.5
+    assert quality.train(labelled.where("false"), labelled).score(["x"])[0] == 0.5
 
 
 @pytest.mark.parametrize("text, found", [

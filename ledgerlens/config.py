@@ -166,10 +166,10 @@ EMBED_DIM = 10
 class BoostSettings:
     """Gradient-boosted tree settings for the cross-validated model.
 
-    ``full()`` is the full-budget preset: learning rate 0.01, up to 5000
-    rounds, patience 200, depth 8, 0.4 of the features, 25 rows per leaf.
-    ``compact()`` keeps the protocol with a budget that fits one machine,
-    since every Spark tree costs a chain of small jobs.
+    ``feature_fraction`` of the features is drawn for each tree.  Training
+    stops once ``patience`` rounds have brought no better held-out AUC.
+    ``most_training_rows`` bounds the labelled rows that trees are fitted on;
+    beyond it the rows with the smallest user hashes are taken.
     """
 
     folds: int = 5
@@ -178,20 +178,11 @@ class BoostSettings:
     max_rounds: int = 5000
     patience: int = 200
     max_depth: int = 8
+    max_leaves: int = 68
     feature_fraction: float = 0.4
     min_rows_per_leaf: int = 25
-    subsample: float = 1.0
-    max_bins: int = 32
-    eval_every: int = 1
-    missing_value: float = -999999.0
-
-    @staticmethod
-    def full() -> "BoostSettings":
-        return BoostSettings()
-
-    @staticmethod
-    def compact() -> "BoostSettings":
-        return BoostSettings(step_size=0.1, max_rounds=30, patience=10, max_depth=4, eval_every=1)
+    max_bins: int = 64
+    most_training_rows: int = 50_000
 
 
 @dataclass(frozen=True)
@@ -200,6 +191,5 @@ class PipelineConfig:
 
     encode_folds: int = 5
     encode_seed: int = 44
-    boost: BoostSettings = field(default_factory=BoostSettings.compact)
+    boost: BoostSettings = field(default_factory=BoostSettings)
     top_k_features: int = 457
-    max_pivot_categories: int = 10000

@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # D, then 'day' or 'days', then HH:MM:SS with hours 00-23 and minutes,
-# seconds 00-59, then an optional '.' and digits.
-ELAPSED_PATTERN = r"^(\d+) days? ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d+)?$"
+# seconds 00-59, then an optional '.' and digits.  A day number of more than
+# nine digits doesn't fit the parsed columns, so such text doesn't count as a time.
+ELAPSED_PATTERN = r"^0*(\d{1,9}) days? ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d+)?\z"
 
 
 def parses(col: Column) -> Column:

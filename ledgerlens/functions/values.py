@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..config import MISSING_TEXT, ORDINAL_MAX
 
 # 'category N' or 'level N', lower case, one space, N 0-49 without leading zeros.
-ORDINAL_PATTERN = r"^(category|level) (0|[1-9]\d?)$"
+ORDINAL_PATTERN = r"^(category|level) (0|[1-9]\d?)\z"
 
 
 def is_missing(col: Column) -> Column:

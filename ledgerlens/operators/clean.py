@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from ..config import KEY, LABEL, MISSING_TEXT, NOMINAL_MISSING_AS_TEXT, ORDINAL_COLUMNS, SENTINEL_ORDINALS
 from ..functions.values import decode_ordinal, is_missing, ordinal_number
+from ..session import stored
 
 # Empty text or only white space (space, tab, line breaks, form and vertical feed).
 BLANK_PATTERN = r"^[ \t\n\r\f\x0B]*$"
@@ -70,8 +71,8 @@ def dense_codes(df: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFr
     distinct_vals = df.select(F.inline(pairs)).distinct()
     rank = Window.partitionBy("_col").orderBy("_val")
     dictionary = distinct_vals.select("_col", "_val", (F.row_number().over(rank) - 1).cast("int").alias("_code"))
-    # The dictionary is read once per column: keep it materialised.
-    dictionary = dictionary.persist()
+    # The dictionary is read once per column.
+    dictionary = stored(dictionary, "codes")
     size = dictionary.count()
     out = df
     for c in columns:

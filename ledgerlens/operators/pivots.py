@@ -8,6 +8,8 @@ broadcast, since a code vocabulary is small but not promised to be.
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -67,9 +69,15 @@ def last_seen_pivot_long(log: DataFrame, dims: Sequence[str], key: str = KEY) ->
     return pivot_long(log, dims, measures, ["timestamp"], {"timestamp_max": F.lit(0).cast("long")}, key)
 
 
-def safe_name(text: str) -> str:
-    """A column-name-safe version of a category value."""
-    return "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in text)
+def column_names(categories: Sequence[str]) -> dict[str, str]:
+    """A part of a column name for each category, unique also where letter case doesn't count.
+
+    Signs become underscores.  Categories that then look alike get a piece of
+    their own hash, so a name never depends on which of them came first.
+    """
+    plain = {c: "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in c) for c in categories}
+    uses = Counter(p.lower() for p in plain.values())
+    return {c: p if uses[p.lower()] == 1 else f"{p}_{hashlib.md5(c.encode()).hexdigest()[:10]}" for c, p in plain.items()}
 
 
 def wide_pivot_columns(vocab: dict[str, list[str]], amount_dims: Sequence[str], time_dims: Sequence[str]) -> list[Column]:
@@ -89,34 +97,27 @@ def wide_pivot_columns(vocab: dict[str, list[str]], amount_dims: Sequence[str],
         cols.append(c.alias(name))
 
     for d in amount_dims:
+        names = column_names(vocab.get(d, []))
         for cat in vocab.get(d, []):
             hit = F.col(d) == F.lit(cat)
             amt = F.when(hit, F.col("amount"))
-            base = f"user_{d}_{safe_name(cat)}_amount"
+            base = f"user_{d}_{names[cat]}_amount"
             add(F.count(amt), f"{base}_count")
             add(F.coalesce(F.sum(amt), F.lit(0.0)), f"{base}_sum")
             add(F.coalesce(F.max(amt), F.lit(0.0)), f"{base}_max")
             add(F.coalesce(F.min(amt), F.lit(0.0)), f"{base}_min")
     for d in time_dims:
+        names = column_names(vocab.get(d, []))
         for cat in vocab.get(d, []):
             hit = F.col(d) == F.lit(cat)
             add(F.coalesce(F.max(F.when(hit, F.col("timestamp"))), F.lit(0).cast("long")),
-                f"user_{d}_{safe_name(cat)}_timestamp_max")
+                f"user_{d}_{names[cat]}_timestamp_max")
     return cols
 
 
-def collect_vocabulary(log: DataFrame, dims: Sequence[str], max_categories: int = 10000) -> dict[str, list[str]]:
-    """Bring the category vocabulary to the driver, refusing one larger than ``max_categories``.
-
-    A dense wide pivot makes one column per category, so the vocabulary
-    sets the width of the output schema and must be known when the plan is
-    built.
-    """
-    vocab_df = category_vocabulary(log, dims)
-    n = vocab_df.count()
-    if n > max_categories:
-        raise ValueError(f"{n} pivot categories exceed the limit of {max_categories}; use the long form")
+def collect_vocabulary(log: DataFrame, dims: Sequence[str]) -> dict[str, list[str]]:
+    """Bring the categories to the driver: a wide pivot has columns for each, so they must be known when it is planned."""
     out: dict[str, list[str]] = {d: [] for d in dims}
-    for row in vocab_df.orderBy("dimension", "category").collect():
+    for row in category_vocabulary(log, dims).orderBy("dimension", "category").collect():
         out[row["dimension"]].append(row["category"])
     return out

@@ -20,6 +20,9 @@ from ..config import KEY
 
 MAX_LOCAL_VOCABULARY = 4000
 
+# Singular values below this share of the largest are rounding error and count as zero.
+LEAST_SHARE = 1e-7
+
 
 def _row_matrix(long: DataFrame, n_cols: int, key: str):
     from pyspark.mllib.linalg import Vectors
@@ -47,10 +50,10 @@ def right_singular_vectors(long: DataFrame, n_cols: int, k: int, key: str = KEY)
         order = np.argsort(evals)[::-1]
         evals, evecs = evals[order], evecs[:, order]
         top = max(float(evals[0]), 0.0)
-        keep = [i for i in range(min(k, n_cols)) if evals[i] > top * 1e-18 and evals[i] > 0]
+        keep = [i for i in range(min(k, n_cols)) if evals[i] > top * LEAST_SHARE**2]
         vecs = evecs[:, keep]
     else:
-        svd = mat.computeSVD(min(k, n_cols), computeU=False, rCond=1e-9)
+        svd = mat.computeSVD(min(k, n_cols), computeU=False, rCond=LEAST_SHARE)
         vecs = svd.V.toArray()
     for j in range(vecs.shape[1]):
         v = vecs[:, j]

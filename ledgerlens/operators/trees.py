@@ -1,0 +1,151 @@
+"""Boosted regression trees over binned features, fitted on a bounded block of rows.
+
+Trees grow leaf by leaf, best gain first, on logistic-loss gradients.  Missing
+values have a bin of their own below all others.
+"""
+
+from __future__ import annotations
+
+import heapq
+from dataclasses import dataclass
+
+import numpy as np
+
+from ..config import BoostSettings
+
+MISSING = 0
+
+
+def bin_edges(x: np.ndarray, bins: int) -> list[np.ndarray]:
+    """Upper edges of each column's bins, from quantiles of its distinct values."""
+    out = []
+    for column in x.T:
+        values = np.unique(column[~np.isnan(column)])
+        if len(values) > bins - 1:
+            values = np.unique(np.quantile(values, np.arange(1, bins) / (bins - 1), method="lower"))
+        out.append(values[:-1])
+    return out
+
+
+def binned(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bin numbers, one row for each feature."""
+    out = np.empty(x.shape[::-1], np.uint8)
+    for f, e in enumerate(edges):
+        out[f] = np.where(np.isnan(x[:, f]), MISSING, 1 + np.searchsorted(e, x[:, f], "left"))
+    return out
+
+
+@dataclass
+class Tree:
+    """Node i splits on ``feature[i]`` at ``bin[i]`` (up to it: left); a leaf has feature -1 and a ``value``."""
+
+    feature: np.ndarray
+    bin: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        at = np.zeros(bins.shape[1], np.int64)
+        rows = np.arange(len(at))
+        while len(rows):
+            node = at[rows]
+            inner = self.feature[node] >= 0
+            rows, node = rows[inner], node[inner]
+            at[rows] = np.where(bins[self.feature[node], rows] <= self.bin[node], self.left[node], self.right[node])
+        return self.value[at]
+
+
+def grow(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray, allowed: np.ndarray, s: BoostSettings, gains: np.ndarray) -> Tree:
+    """Fit one tree to first (``slope``) and second (``curve``) derivatives; adds each split's gain to ``gains``."""
+    width = s.max_bins + 1
+    codes = bins[allowed].astype(np.int64) + (np.arange(len(allowed)) * width)[:, None]
+    nodes: list[list] = []
+
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        flat, n = codes[:, rows].ravel(), len(allowed) * width
+        return np.stack([np.bincount(flat, np.tile(w[rows], len(allowed)), n) for w in (slope, curve, np.ones(len(slope)))]
+                        ).reshape(3, len(allowed), width)
+
+    def add(rows: np.ndarray, sums: np.ndarray, depth: int) -> None:
+        g, h, n = sums[:, 0].sum(1)
+        nodes.append([-1, 0, 0, 0, -s.step_size * g / (h + 1e-9)])
+        if depth >= s.max_depth or n < 2 * s.min_rows_per_leaf:
+            return
+        gl, hl, nl = np.cumsum(sums, axis=2)[:, :, :-1]
+        gain = gl**2 / (hl + 1e-9) + (g - gl) ** 2 / (h - hl + 1e-9) - g**2 / (h + 1e-9)
+        gain[(nl < s.min_rows_per_leaf) | (n - nl < s.min_rows_per_leaf)] = 0
+        best = int(gain.argmax())
+        if gain.flat[best] > 1e-9:
+            heapq.heappush(leaves, (-float(gain.flat[best]), len(nodes) - 1, best, rows, sums, depth))
+
+    leaves: list[tuple] = []
+    everything = np.arange(bins.shape[1])
+    add(everything, histogram(everything), 0)
+    for _ in range(s.max_leaves - 1):
+        if not leaves:
+            break
+        gain, node, best, rows, sums, depth = heapq.heappop(leaves)
+        f, cut = divmod(best, width - 1)
+        goes_left = bins[allowed[f], rows] <= cut
+        left, right = rows[goes_left], rows[~goes_left]
+        small = histogram(left if len(left) <= len(right) else right)
+        parts = (small, sums - small) if len(left) <= len(right) else (sums - small, small)
+        gains[allowed[f]] -= gain
+        nodes[node][:4] = [allowed[f], cut, len(nodes), 0]
+        add(left, parts[0], depth + 1)
+        nodes[node][3] = len(nodes)
+        add(right, parts[1], depth + 1)
+    columns = [np.array(c) for c in zip(*nodes)]
+    return Tree(*(c.astype(np.int64) for c in columns[:4]), columns[4].astype(np.float64))
+
+
+def auc(score: np.ndarray, label: np.ndarray) -> float:
+    """Area under the ROC curve, ties counting one half; 0.5 if a class is missing."""
+    _, place, times = np.unique(score, return_inverse=True, return_counts=True)
+    rank = (np.cumsum(times) - (times - 1) / 2)[place]
+    ones = int(label.sum())
+    zeros = len(label) - ones
+    return float((rank[label == 1].sum() - ones * (ones + 1) / 2) / (ones * zeros)) if ones and zeros else 0.5
+
+
+@dataclass
+class Ensemble:
+    """The trees up to the best round; ``gains`` is the loss reduction of each feature's splits in them."""
+
+    edges: list[np.ndarray]
+    start: float
+    trees: list[Tree]
+    gains: np.ndarray
+    rounds: int
+
+    def probability(self, x: np.ndarray) -> np.ndarray:
+        bins = binned(x, self.edges)
+        return 1 / (1 + np.exp(-self.start - sum((t.predict(bins) for t in self.trees), np.zeros(len(x)))))
+
+
+def boost(x: np.ndarray, y: np.ndarray, held_x: np.ndarray, held_y: np.ndarray, s: BoostSettings, seed: int) -> Ensemble:
+    """Add trees until ``patience`` rounds have brought the held-out rows no better AUC.
+
+    ``rounds`` says how many were tried.
+    """
+    rng = np.random.default_rng(seed)
+    edges = bin_edges(x, s.max_bins)
+    bins, held = binned(x, edges), binned(held_x, edges)
+    share = np.clip(y.mean() if len(y) else 0.5, 1e-6, 1 - 1e-6)
+    start = float(np.log(share / (1 - share)))
+    margin, held_margin = np.full(len(y), start), np.full(len(held_y), start)
+    trees, gains, best, best_auc, best_gains = [], np.zeros(len(edges)), 1, -1.0, None
+    for i in range(1, s.max_rounds + 1):
+        p = 1 / (1 + np.exp(-margin))
+        allowed = np.sort(rng.choice(len(edges), max(1, round(s.feature_fraction * len(edges))), replace=False))
+        tree = grow(bins, p - y, p * (1 - p), allowed, s, gains)
+        trees.append(tree)
+        margin += tree.predict(bins)
+        held_margin += tree.predict(held)
+        now = auc(held_margin, held_y)
+        if now > best_auc:
+            best, best_auc, best_gains = i, now, gains.copy()
+        elif i - best >= s.patience:
+            break
+    return Ensemble(edges, start, trees[:best], best_gains, i)

@@ -13,6 +13,7 @@ from .. import config as C
 from ..operators import encoding as E
 from ..operators import evaluation as EV
 from ..operators import profile as PR
+from ..session import stored
 from ..sources.tables import RawTables
 from .prepare import PROFILE_SQL, clean_profile
 
@@ -25,8 +26,8 @@ def profile_with_cross_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoding_frame(profile: DataFrame, cfg: C.PipelineConfig = C.PipelineConfig()) -> DataFrame:
     """Target-encoding block: user, fold (null when unlabelled) and twelve encoded columns."""
     enc_cols = list(C.TARGET_ENCODED)
-    base = profile.select(C.KEY, C.LABEL, *enc_cols).persist()
-    labelled = E.stratified_folds(base.where(F.col(C.LABEL).isNotNull()), cfg.encode_folds, cfg.encode_seed).persist()
+    base = stored(profile.select(C.KEY, C.LABEL, *enc_cols), "encoding-input")
+    labelled = stored(E.stratified_folds(base.where(F.col(C.LABEL).isNotNull()), cfg.encode_folds, cfg.encode_seed), "encoding-folds")
     scored = base.where(F.col(C.LABEL).isNull())
     prior = E.global_mean(labelled)
     oof = E.target_encode_oof(labelled, enc_cols, prior=prior)

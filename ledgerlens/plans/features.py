@@ -12,6 +12,7 @@ from ..operators import pivots as P
 from ..operators import profile as PR
 from ..operators import svd as S
 from ..operators import text as TX
+from ..session import stored
 
 EMBED_KINDS = {"tfidf": "svd_tfidf", "count": "svd_countvec"}
 
@@ -22,16 +23,15 @@ def embedding_matrix(op: DataFrame, kind: str, sources=C.EMBED_SOURCES,
 
     The long matrix has rows (source, user, token_index, value).  Term
     counts and the vocabulary are read several times (document frequencies,
-    size checks, the matrix itself), so both are kept materialised.
+    size checks, the matrix itself), so both are written out first.
     """
-    counts = (counts if counts is not None else TX.term_counts(op, sources)).persist()
-    vocab = TX.token_vocabulary(counts).persist()
+    counts = counts if counts is not None else stored(TX.term_counts(op, sources), "term-counts")
+    vocab = stored(TX.token_vocabulary(counts), "vocabulary")
     if kind == "tfidf":
         values = TX.tfidf_weights(counts, vocab, TX.document_counts(op, sources)).withColumnRenamed("weight", "value")
     else:
         values = counts.withColumn("value", F.col("count").cast("double"))
-    idx = F.broadcast(vocab.select("source", "token", "token_index"))
-    long = values.join(idx, ["source", "token"]).select("source", C.KEY, "token_index", "value")
+    long = values.join(vocab.select("source", "token", "token_index"), ["source", "token"]).select("source", C.KEY, "token_index", "value")
     return long, vocab
 
 
@@ -39,7 +39,7 @@ def behaviour_embeddings_long(spark: SparkSession, op: DataFrame, kind: str, sou
                               dim: int = C.EMBED_DIM, counts: DataFrame | None = None) -> DataFrame:
     """(user, source, svd_0..svd_{dim-1}) for every user with an operation row."""
     long, vocab = embedding_matrix(op, kind, sources, counts)
-    long = long.persist()
+    long = stored(long, "embedding-matrix")
     sizes = {r["source"]: r["n"] for r in vocab.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     users = op.select(C.KEY).distinct()
     parts = []
@@ -64,7 +64,7 @@ def behaviour_embeddings_wide(spark: SparkSession, op: DataFrame, sources=C.EMBE
     ``svd_tfidf_<source>_<i>`` then ``svd_countvec_<source>_<i>``.
     """
     out = None
-    counts = TX.term_counts(op, sources).persist()
+    counts = stored(TX.term_counts(op, sources), "term-counts")
     for kind, prefix in EMBED_KINDS.items():
         long = behaviour_embeddings_long(spark, op, kind, sources, dim, counts)
         for s in sources:
@@ -117,11 +117,11 @@ def log_ratio_columns() -> dict:
     }
 
 
-def pivot_block(trans: DataFrame, max_categories: int) -> DataFrame:
+def pivot_block(trans: DataFrame) -> DataFrame:
     """Wide zero-filled amount and last-seen pivots, one aggregate over the filled log."""
     filled = L.fill_categories(trans)
     dims = sorted(set(C.AMOUNT_PIVOT_DIMENSIONS) | set(C.LAST_SEEN_DIMENSIONS))
-    vocab = P.collect_vocabulary(filled, dims, max_categories)
+    vocab = P.collect_vocabulary(filled, dims)
     return filled.groupBy(C.KEY).agg(*P.wide_pivot_columns(vocab, C.AMOUNT_PIVOT_DIMENSIONS, C.LAST_SEEN_DIMENSIONS))
 
 
@@ -154,7 +154,7 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
 
     from ..operators.clean import encode_string_columns
 
-    base = profile.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[:3]))
+    base = profile.drop("service3_level").withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[:3]))
     base = PR.frequency_encode(base, C.FREQUENCY_COLUMNS)
     base = base.withColumns(PR.product_columns(base, C.PRODUCT_PAIRS))
     base = base.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[3:]))
@@ -164,7 +164,7 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
     blocks = [
         stage(trans_block(trans), "trans_block"),
         stage(A.activity_profile(op), "activity_block"),
-        stage(pivot_block(trans, cfg.max_pivot_categories), "pivot_block"),
+        stage(pivot_block(trans), "pivot_block"),
         stage(windowed_block(trans), "windowed_block"),
     ]
     if with_embeddings:

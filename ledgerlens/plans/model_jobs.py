@@ -18,10 +18,10 @@ from .. import config as C
 from ..session import work_dir
 from ..sources.tables import RawTables
 from ..operators import logs as L
+from ..operators.clean import stacked_profiles
 from .features import behaviour_embeddings_wide, feature_matrix, log_ratio_columns, trans_block
-from .prepare import clean_profile
 from .prepare import prepare_tables as prepare_stage
-from .scoring import run_scoring, write_outputs
+from .scoring import read_outputs, run_scoring, write_outputs
 from ..operators import aggregates as A
 
 
@@ -39,10 +39,15 @@ def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_matrix(spark, profile, trans, op, stage_dir=f"{root}/blocks")
 
 
+def _profile_users(raw: RawTables) -> DataFrame:
+    """All users with their raw profile columns."""
+    return stacked_profiles(raw.train_label, raw.train_base, raw.testb_base)
+
+
 def trans_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction features per profile user; null for users without transactions."""
     raw = RawTables(spark, data_dir)
-    users = clean_profile(raw).select(C.KEY)
+    users = _profile_users(raw).select(C.KEY)
     block = trans_block(L.timed_trans_log(raw.train_trans, raw.testb_trans))
     return users.join(block, C.KEY, "left")
 
@@ -50,7 +55,7 @@ def trans_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratios of transaction and operation volumes to each other and to profile counters."""
     raw = RawTables(spark, data_dir)
-    prof = clean_profile(raw).select(C.KEY, "op1_cnt", "op2_cnt", "acc_count")
+    prof = _profile_users(raw).select(C.KEY, "op1_cnt", "op2_cnt", "acc_count")
     trans = L.timed_trans_log(raw.train_trans, raw.testb_trans)
     t = trans.groupBy(C.KEY).agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("user_amount_sum"),
                                  F.count("amount").alias("user_amount_cnt"),
@@ -64,7 +69,7 @@ def log_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def op_behaviour_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forty embedding columns per profile user; null for users without operations."""
     raw = RawTables(spark, data_dir)
-    users = clean_profile(raw).select(C.KEY)
+    users = _profile_users(raw).select(C.KEY)
     emb = behaviour_embeddings_wide(spark, L.timed_op_log(raw.train_op, raw.testb_op))
     return users.join(emb, C.KEY, "left")
 
@@ -75,8 +80,10 @@ def boosted_cv(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataF
 
 
 def oof_scores(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
-    """Out-of-fold probability per labelled user."""
-    return run_scoring(spark, data_dir, resume=not fresh).oof_scores()
+    """Out-of-fold probability per labelled user, also written as the validation score file."""
+    run = run_scoring(spark, data_dir, resume=not fresh)
+    write_outputs(run)
+    return run.oof_scores()
 
 
 def ensemble_scores(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
@@ -85,8 +92,13 @@ def ensemble_scores(spark: SparkSession, data_dir: str, fresh: bool = False) ->
 
 
 def fold_auc(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
-    """Held-out AUC per fold with mean and population standard deviation."""
-    return run_scoring(spark, data_dir, resume=not fresh).fold_auc()
+    """Held-out AUC per fold with mean and population standard deviation.
+
+    The rounded mean names the score files that this writes.
+    """
+    run = run_scoring(spark, data_dir, resume=not fresh)
+    write_outputs(run)
+    return run.fold_auc()
 
 
 def feature_importance(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
@@ -105,16 +117,17 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 457, fresh: bool =
 
 def risk_scores(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
     """The whole run: a risk probability per unlabelled user, with all outputs written."""
-    run = run_scoring(spark, data_dir, resume=not fresh)
-    folder = write_outputs(run, f"{run.root.rstrip('/')}/submission-{uuid.uuid4().hex[:12]}", C.PipelineConfig().top_k_features)
-    return spark.read.schema("user string, prob double").csv(f"{folder}/sub", header=True)
+    return fold_scores_sink(spark, data_dir, fresh).where("file = 'sub'").select(C.KEY, "prob")
 
 
-def resume_cv_training(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
-    """Cross-validated training that keeps finished folds and resumes after a stop."""
-    run = run_scoring(spark, data_dir, resume=not fresh)
-    folder = write_outputs(run, f"{run.root.rstrip('/')}/submission-{uuid.uuid4().hex[:12]}", C.PipelineConfig().top_k_features)
-    return spark.read.schema("user string, prob double").csv(f"{folder}/sub", header=True)
+def resume_cv_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``risk_scores``, always on the stored run: finished folds and final files are used again."""
+    return risk_scores(spark, data_dir)
+
+
+def fold_scores_sink(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
+    """Scores of unlabelled and labelled users, written as CSV in folders named by AUC and date, and read back."""
+    return read_outputs(run_scoring(spark, data_dir, resume=not fresh))
 
 
 # ----------------------------------------------------------------------------- SQL

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import datetime
 import hashlib
-import os
-import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +22,15 @@ from ..operators import encoding as E
 from ..operators import evaluation as EV
 from ..operators import profile as PR
 from ..session import ensure_checkpoint_dir, work_dir
+from ..sources.tables import table_path
 from .encode_jobs import encoding_frame
 from .features import feature_matrix
 from .prepare import prepare_tables
 
-NON_FEATURES = (C.KEY, C.LABEL, "split", "fold", "model_fold")
+NON_FEATURES = (C.KEY, C.LABEL, "split", "fold", "model_fold", "service3_level")
+
+# Stored features and folds are used again only by the same code in these folders.
+CODE_FOLDERS = ("functions", "operators", "plans", "sources")
 
 
 @dataclass
@@ -64,10 +67,11 @@ class ScoringRun:
         parts = [self.store.read(r.fold, "importance").withColumn("fold", F.lit(r.fold)) for r in self.folds]
         return _union(parts).select("feature", F.col("fold").cast("int").alias("fold"), "importance")
 
-    def top_features(self, k: int) -> DataFrame:
-        """Features by mean importance over folds, highest first (ties by name), top k."""
-        mean = self.importances().groupBy("feature").agg(F.avg("importance").alias("importance"))
-        ranked = mean.orderBy(F.desc("importance"), F.asc("feature")).limit(k)
+    def top_features(self, k: int | None = None) -> DataFrame:
+        """Features by mean importance over folds, highest first (ties by name): the top k, or all."""
+        ranked = self.importances().groupBy("feature").agg(F.avg("importance").alias("importance"))
+        if k is not None:
+            ranked = ranked.orderBy(F.desc("importance"), F.asc("feature")).limit(k)
         from pyspark.sql import Window
 
         w = Window.orderBy(F.desc("importance"), F.asc("feature"))
@@ -88,12 +92,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, cfg: C.PipelineConfig) -> str:
-    """Hash of the raw tables' paths, sizes and modification times plus the settings."""
+    """Hash of the raw tables' paths, sizes and modification times, the settings and this package's code."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [repr(cfg)]
+    parts = [repr(cfg), *(p.read_text() for p in sorted(Path(C.__file__).parent.glob("*/*.py")) if p.parent.name in CODE_FOLDERS)]
     for name in C.RAW_TABLES:
-        p = jvm.org.apache.hadoop.fs.Path(os.path.join(data_dir, f"{name}.parquet"))
+        p = jvm.org.apache.hadoop.fs.Path(table_path(spark, data_dir, name))
         fs = p.getFileSystem(conf)
         summary = fs.getContentSummary(p)
         status = fs.getFileStatus(p)
@@ -109,27 +113,20 @@ def build_features(spark: SparkSession, data_dir: str, root: str, cfg: C.Pipelin
     op = spark.read.parquet(f"{root.rstrip('/')}/prepared/op")
     keyed = profile.withColumns(PR.cross_key_columns(C.CROSS_KEY_PAIRS))
     enc = encoding_frame(keyed, cfg).drop("fold")
-    enc = enc.persist()
     matrix = feature_matrix(spark, profile, trans, op, cfg, stage_dir=f"{root.rstrip('/')}/blocks").join(
         enc, C.KEY, "left")
     matrix.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def _features_for_run(spark: SparkSession, data_dir: str, root: str, cfg: C.PipelineConfig,
-                      store: B.FoldStore) -> DataFrame:
-    """The run's feature matrix: the recorded one if a finished build exists, else a new build.
-
-    Each build writes into a fresh ``attempt-<id>`` folder; a one-row record
-    naming it is written once the matrix is complete and is never replaced.
-    """
-    marker = f"{root}/features_done"
-    if not store._exists(f"{marker}/_SUCCESS"):
-        attempt = f"{root}/attempt-{uuid.uuid4().hex[:12]}"
-        build_features(spark, data_dir, attempt, cfg)
-        spark.createDataFrame([(attempt,)], "path string").coalesce(1).write.json(marker)
-    path = spark.read.schema("path string").json(marker).first()["path"]
-    return spark.read.parquet(f"{path}/features")
+def _features_for_run(spark: SparkSession, data_dir: str, root: str, cfg: C.PipelineConfig) -> DataFrame:
+    """The run's feature matrix: a finished one if there is any, else a new build."""
+    builds = B.MarkedFolders(spark, root)
+    if builds.finished("features") is None:
+        folder = builds.new("features")
+        build_features(spark, data_dir, folder, cfg)
+        builds.finish(folder, spark.range(1))
+    return spark.read.parquet(f"{builds.finished('features')}/features")
 
 
 def run_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -148,7 +145,7 @@ def run_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
             root = work_dir(spark, "ledgerlens-run")
     root = root.rstrip("/")
     store = B.FoldStore(spark, f"{root}/cv")
-    features = _features_for_run(spark, data_dir, root, cfg, store)
+    features = _features_for_run(spark, data_dir, root, cfg)
     names = [c for c in features.columns if c not in NON_FEATURES]
     labelled = E.stratified_folds(features.where(F.col(C.LABEL).isNotNull()), cfg.boost.folds, cfg.boost.seed,
                                   out="model_fold")
@@ -157,17 +154,31 @@ def run_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
     return ScoringRun(root, features, folds, store, names)
 
 
-def write_outputs(run: ScoringRun, out_dir: str, k: int, run_date: datetime.date | None = None) -> str:
-    """Write scores, validation scores and the importance ranking; returns the score folder.
+def write_outputs(run: ScoringRun, run_date: datetime.date | None = None) -> str:
+    """Write the run's final files once and return their folder; a later call finds them there.
 
-    The folder is named by the mean fold AUC (5 places) and the run date.
-    Existing data at that place is never replaced: the write fails instead.
+    Scores go to ``<A>_<MM-DD>sub.csv`` and validation scores to
+    ``<A>_<MM-DD>subVal.csv``, where A is the mean fold AUC to 5 places.  Beside
+    them stand ``importance.csv`` (every feature) and ``fold_auc.csv``.
     """
-    run_date = run_date or datetime.date.today()
-    mean_auc = run.fold_auc().agg(F.first("mean_auc")).first()[0]
-    folder = f"{out_dir.rstrip('/')}/{round(float(mean_auc), 5)}_{run_date.strftime('%m-%d')}"
-    run.ensemble_scores().write.csv(f"{folder}/sub", header=True)
-    run.oof_scores().select(C.KEY, "prob").write.csv(f"{folder}/subVal", header=True)
-    run.top_features(k).write.csv(f"{folder}/importance", header=True)
-    run.fold_auc().write.csv(f"{folder}/fold_auc", header=True)
+    outputs = B.MarkedFolders(run.features.sparkSession, run.root)
+    if (folder := outputs.finished("submission")) is None:
+        folder = outputs.new("submission")
+        auc = run.fold_auc().first()["mean_auc"]
+        name = f"{folder}/{round(auc, 5)}_{(run_date or datetime.date.today()).strftime('%m-%d')}"
+        run.ensemble_scores().write.csv(f"{name}sub.csv", header=True)
+        run.oof_scores().select(C.KEY, "prob").write.csv(f"{name}subVal.csv", header=True)
+        run.top_features().write.csv(f"{folder}/importance.csv", header=True)
+        run.fold_auc().write.csv(f"{folder}/fold_auc.csv", header=True)
+        outputs.finish(folder, run.features.sparkSession.createDataFrame([(name, auc)], "name string, mean_auc double"))
+        folder = outputs.finished("submission")
     return folder
+
+
+def read_outputs(run: ScoringRun) -> DataFrame:
+    """The written scores: file ('sub' or 'subVal'), folder name, mean AUC, user and probability."""
+    spark, done = run.features.sparkSession, run.features.sparkSession.read.parquet(f"{write_outputs(run)}/done").first()
+    parts = [spark.read.schema("user string, prob double").csv(f"{done['name']}{file}.csv", header=True, enforceSchema=False).select(
+        F.lit(file).alias("file"), F.lit(f"{done['name'].rsplit('/', 1)[1]}{file}.csv").alias("folder"),
+        F.lit(done["mean_auc"]).alias("mean_auc"), C.KEY, "prob") for file in ("sub", "subVal")]
+    return _union(parts)

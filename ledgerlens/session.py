@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -43,12 +43,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting
-    always wins.  Only a session without one (a local run) gets a fresh
-    folder of its own.
+    always wins.  Only a local session without one gets a fresh folder of its
+    own; on a cluster, where executors could not see it, this fails.
     """
     sc = spark.sparkContext
     current = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
@@ -56,13 +58,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint folder for a job's written tables."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
+    """A new path under the checkpoint folder for a job's written tables; Spark creates it on the first write."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder and read it back.
+
+    Unlike a cached table, it can't be taken for the result of a later call on
+    files that have changed since, and it outlives lost executors.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -103,37 +102,46 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
-    return os.path.join(data_dir, f"{name}.{fmt}")
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: ``<name>.parquet``, or ``<name>.csv`` if there is no such file."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.{fmt}" for fmt in ("parquet", "csv")]
+    for path in paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+            return path
+    return paths[0]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table with its declared columns and types.
 
-    Parquet files are read with the declared schema, so a file carrying extra
-    columns or a wider type fails early instead of silently changing the
-    feature matrix.  CSV files (the original delivery format) are read with a
-    header and the same schema; an empty field is a null.
+    Columns are found by name in any order, others are ignored, and a missing
+    one fails the read.  In CSV files an empty field is null; other text stays
+    exact, line breaks in quotes included.  A value that doesn't have its
+    declared type fails the job.
     """
-    schema = SCHEMAS[name]
-    path = table_path(data_dir, name, fmt)
-    if fmt == "csv":
-        return spark.read.csv(path, header=True, schema=schema, escape='"')
-    return spark.read.schema(schema).parquet(path)
+    schema, path = SCHEMAS[name], table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        found = spark.read.csv(path, header=True, escape='"', multiLine=True)
+        found = found.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in found.columns])
+    else:
+        found = spark.read.parquet(path)
+    if missing := [f.name for f in schema if f.name not in found.columns]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
 class RawTables:
     """Lazy accessors for the seven raw tables of one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.data_dir, name, self.fmt)
+            self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]

@@ -27,38 +27,27 @@ def bad_reason(table: str) -> Column:
     return reason
 
 
-def validate_tables(spark: SparkSession, data_dir: str, out_dir: str,
-                    tables: Sequence[str] = RAW_TABLES, fmt: str = "parquet") -> DataFrame:
-    """Scan each table with its declared schema, write good rows and a quarantine, report counts.
+def validate_tables(spark: SparkSession, data_dir: str, out_dir: str, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """Write the good rows of each table and a quarantine of the bad ones, and report counts.
 
     Good rows go to ``out_dir/<table>`` unchanged; bad rows go to
     ``out_dir/quarantine`` with columns table, reason and the row as JSON.
-    Each table is scanned once: the tagged rows are written partitioned by
-    validity, and the counts are read from the written files.
+    Every row is written once, and the counts come from what was written.
     """
-    raw = RawTables(spark, data_dir, fmt)
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    counts = []
-    for i, name in enumerate(tables):
+    raw = RawTables(spark, data_dir)
+    quarantine, counts = os.path.join(out_dir, "quarantine"), []
+    for name in tables:
         df = getattr(raw, name)
-        tagged = df.withColumn("_reason", bad_reason(name))
-        staged = os.path.join(out_dir, "_staged", name)
-        tagged.withColumn("_bad", F.col("_reason").isNotNull()).write.partitionBy("_bad").parquet(staged)
-        staged_df = spark.read.parquet(staged).withColumn("_bad", F.col("_bad").cast("boolean"))
-        good = staged_df.where(~F.col("_bad")).drop("_bad", "_reason")
-        good.write.parquet(os.path.join(out_dir, name))
-        bad = staged_df.where(F.col("_bad")).select(
-            F.lit(name).alias("table"), F.col("_reason").alias("reason"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"))
-        bad.write.mode("append" if i else "errorifexists").parquet(quarantine_path)
-        counts.append(
-            staged_df.groupBy().agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count_if(~F.col("_bad")).alias("rows_kept"),
-                F.count_if(F.col("_bad")).alias("rows_quarantined"),
-            ).select(F.lit(name).alias("table"), "rows_read", "rows_kept", "rows_quarantined")
-        )
-    out = counts[0]
+        reason = bad_reason(name)
+        df.where(reason.isNull()).write.parquet(os.path.join(out_dir, name))
+        df.where(reason.isNotNull()).select(F.lit(name).alias("table"), reason.alias("reason"), F.to_json(F.struct(*df.columns)).alias("row")
+                                            ).write.mode("append").parquet(quarantine)
+        kept = spark.read.schema(df.schema).parquet(os.path.join(out_dir, name))
+        counts.append(kept.agg(F.count(F.lit(1)).alias("rows_kept")).select(F.lit(name).alias("table"), "rows_kept"))
+    bad = (spark.read.schema("table string, reason string, row string").parquet(quarantine)
+           .groupBy("table").agg(F.count(F.lit(1)).alias("rows_quarantined")))
+    kept = counts[0]
     for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        kept = kept.unionByName(c)
+    out = kept.join(bad, "table", "left").withColumn("rows_quarantined", F.coalesce("rows_quarantined", F.lit(0)))
+    return out.select("table", (F.col("rows_kept") + F.col("rows_quarantined")).alias("rows_read"), "rows_kept", "rows_quarantined")

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import op_jobs
@@ -56,18 +58,37 @@ def test_validation_quarantines_bad_rows(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "train_label")).count() == 1
 
 
-def test_csv_scan_round_trip(spark, sf0001, tmp_path):
-    """A table written as headed CSV reads back with the declared schema and the same rows."""
-    from ledgerlens.sources.tables import read_table
+def test_csv_columns_are_found_by_name(spark, sf0001, tmp_path):
+    """A CSV with its columns in another order gives the same typed rows; text with signs stays exact."""
+    from pyspark.sql import functions as F
+
+    from ledgerlens.sources.tables import RawTables, read_table
 
-    src = read_table(spark, sf0001, "train_trans")
+    # Made-up codes with quotes, commas, backslashes, spaces and line breaks.
+    src = read_table(spark, sf0001, "train_trans").withColumn("type2", F.when(F.col("amount") > 50, F.lit(' a,"b"\\\n c ')).otherwise(F.col("type2")))
     folder = str(tmp_path / "csv")
-    src.write.csv(os.path.join(folder, "train_trans.csv"), header=True)
-    back = read_table(spark, folder, "train_trans", fmt="csv")
+    src.select(*reversed(src.columns)).write.csv(os.path.join(folder, "train_trans.csv"), header=True, escape='"', emptyValue="",
+                                                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    back = RawTables(spark, folder).train_trans
     assert back.schema == src.schema
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
 
 
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_a_missing_column_fails_the_read(spark, tmp_path, fmt):
+    from ledgerlens.sources.tables import read_table
+
+    spark.createDataFrame([("u", 1.0)], "user string, amount double").write.option("header", True).format(fmt).save(str(tmp_path / f"train_trans.{fmt}"))
+    with pytest.raises(ValueError, match="tm_diff"):
+        read_table(spark, str(tmp_path), "train_trans")
+
+
+def test_an_empty_table_is_valid(spark, tmp_path):
+    spark.createDataFrame([], SCHEMAS["train_op"]).write.parquet(str(tmp_path / "train_op.parquet"))
+    rows = validate_tables(spark, str(tmp_path), str(tmp_path / "out"), ["train_op"]).collect()
+    assert [tuple(r) for r in rows] == [("train_op", 0, 0, 0)]
+
+
 def test_prepare_writes_its_tables(spark, sf0001):
     from ledgerlens.plans import profile_jobs
 

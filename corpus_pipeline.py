@@ -12,15 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import language, mixing, packing, pii, simhash
-from ledgerlens.llm.tables import DOCUMENT_COLUMNS, read, written
+from ledgerlens.llm.tables import read, written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang`` to the predicted language; documents in which no language can be told go."""
-    model = language.train(docs)
-    found = language.with_language(docs, model, DOCUMENT_COLUMNS)
-    return (found.where(F.col("lang_pred") != language.UNDETERMINED)
-            .withColumn("lang", F.col("lang_pred")).select(DOCUMENT_COLUMNS))
+    found = language.with_language(docs, language.train(docs), docs.columns, ("__lang", "__score"))
+    return found.where(F.col("__lang") != language.UNDETERMINED).withColumn("lang", F.col("__lang")).select(docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

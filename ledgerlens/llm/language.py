@@ -123,9 +123,9 @@ def train(labelled: DataFrame, least_share: float = 2e-5, contrast: float = 0.2)
     return LanguageFilter.build(usual(shares.where(F.col("share") >= least_share).toPandas(), contrast))
 
 
-def with_language(docs: DataFrame, model: LanguageFilter, keep: list[str]) -> DataFrame:
-    """The columns ``keep``, ``lang_pred`` and ``lang_score`` for every row."""
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("lang_score", "double")
+def with_language(docs: DataFrame, model: LanguageFilter, keep: list[str], names: tuple[str, str] = ("lang_pred", "lang_score")) -> DataFrame:
+    """The columns ``keep``, and the predicted language and its score as ``names``, for every row."""
+    schema = docs.select(*keep).schema.add(names[0], "string").add(names[1], "double")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most 1 / least_share n-grams a language
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

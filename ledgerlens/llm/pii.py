@@ -114,15 +114,19 @@ _AT_SIGN = rf"(?:{_OPEN}(?:at|arobase|arroba|ät|@){_SHUT}|[ ]*(?:&\#64;|&commat
 _AT_WORD = r"(?:[ ]+(?:at|arobase|arroba|ät)[ ]+)"
 _DOT_SIGN = rf"(?:{_OPEN}(?:{_DOT_WORD}|\.){_SHUT}|[ ]*&\#46;[ ]*|[ ]+(?:{_DOT_WORD})[ ]+|[ ]+\.[ ]*(?=[a-z]))"
 _NAME = r"[A-Za-z0-9%+-]++"
-# A written-out "at" counts if the domain is disguised as well; a bracketed or spaced sign counts by itself.
+_JOIN_WORD = r"[ ]+(?:underscore|dash|hyphen)[ ]+"
+# A written-out "at" counts if the domain is disguised as well or the name has a digit, dot or underscore, as few words
+# do; a bracketed or spaced sign counts by itself.
 _ADDRESS = re.compile(
-    rf"(?i)(?<![A-Za-z0-9%+-]){_NAME}(?:(?:\.|_|{_DOT_SIGN}){_NAME}){{0,6}}?"
+    rf"(?i)(?<![A-Za-z0-9%+-]){_NAME}(?:(?:\.|_|{_DOT_SIGN}|{_JOIN_WORD}){_NAME}){{0,6}}?"
     rf"(?:{_AT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME}){{1,6}}"
     rf"|@{_NAME}(?:\.{_NAME}){{0,5}}{_DOT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME}){{0,5}}"
-    rf"|{_AT_WORD}{_NAME}(?:\.{_NAME}){{0,5}}{_DOT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME}){{0,5}})")
-_ADDRESS_PART = re.compile(rf"(?i)({_AT_SIGN}|{_AT_WORD}|@)|({_DOT_SIGN})")
+    rf"|{_AT_WORD}{_NAME}(?:\.{_NAME}){{0,5}}{_DOT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME}){{0,5}})"
+    rf"|(?<![\w.%+-])(?=[a-z0-9]*[._0-9])[\w.%+-]++{_AT_WORD}{_NAME}(?:\.{_NAME})+")
+_ADDRESS_PART = re.compile(rf"(?i)({_AT_SIGN}|{_AT_WORD}|@)|({_DOT_SIGN})|({_JOIN_WORD})")
 _HINT = re.compile(r"(?i)[@\])}>_ ](?:dot|point|punkt|punto)[\])}>_ ]|[ \[({<_](?:at|arobase|arroba|ät)[\])}>_]"
-                   r"|[ (\[{<]@|@[ )\]}>]|&#(?:64|46);|&commat;|%40|[\[({]\.[\])}]|@[^ \n]+[ ]\.")
+                   r"|[ (\[{<]@|@[ )\]}>]|&#(?:64|46);|&commat;|%40|[\[({]\.[\])}]|@[^ \n]+[ ]\."
+                   r"|[ ](?:at|arobase|arroba|ät)[ ][^ \n]+\.[a-z]")
 
 Edit = tuple[int, int, str]
 
@@ -136,7 +140,19 @@ def _address_edits(text: str) -> Iterator[Edit]:
     if _HINT.search(text):
         for m in _ADDRESS.finditer(text):
             for part in _ADDRESS_PART.finditer(text, *m.span()):
-                yield *part.span(), "@" if part[1] else "."
+                yield *part.span(), "@" if part[1] else "." if part[2] else "_" if "under" in part[3].lower() else "-"
+
+
+# Letters that are taken for digits, where the rest of the word is digits.
+_DIGIT_LETTERS = {"O": "0", "o": "0", "I": "1", "l": "1"}
+_MIXED_DIGITS = re.compile(r"(?<![^\W_])(?:[0-9]+[OoIl]|[OoIl]+[0-9])[0-9OoIl]*(?![^\W_])|(?<=[0-9OoIl]\.)[OoIl](?=\.[0-9OoIl])|(?<=[0-9]\.)[OoIl](?![\w])")
+
+
+def _letter_edits(text: str) -> Iterator[Edit]:
+    for m in _MIXED_DIGITS.finditer(text):
+        for i in range(*m.span()):
+            if text[i] in _DIGIT_LETTERS:
+                yield i, i + 1, _DIGIT_LETTERS[text[i]]
 
 
 def _digit_edits(text: str) -> Iterator[Edit]:
@@ -206,6 +222,7 @@ def disguised_spans(text: str) -> list[Span]:
     out = Rewritten(text if text.isascii() else text.translate(_FOLD))
     if not text.isascii():
         out.apply(_invisible_edits(out.text))
+    out.apply(_letter_edits(out.text))
     low = out.text.lower()
     if sum(low.count(w) for w in _DIGIT_WORDS if len(w) > 2) > 2:
         out.apply(_digit_edits(out.text))

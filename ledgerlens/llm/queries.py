@@ -42,8 +42,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them; the last quarter is held out."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", (id_remainder(F.col("doc_id"), 4) == 2).alias("held_out"))
-    found = language.with_language(docs, language.train(docs.where("not held_out")), ["doc_id", "held_out"])
-    return found.withColumnRenamed("lang_score", "score")
+    return language.with_language(docs, language.train(docs.where("not held_out")), ["doc_id", "held_out"], ("lang_pred", "score"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 
 from ledgerlens.session import ensure_checkpoint_dir
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -80,13 +80,20 @@ def test_plain_spans_follow_the_patterns(text):
     ("at one nine two dot one six eight dot one dot one ok", "ip", "one nine two dot one six eight dot one dot one"),
     ("host 192[.]168[.]1[.]1", "ip", "192[.]168[.]1[.]1"),
     ("pay four one one one 1111 1111 1111", "card", "four one one one 1111 1111 1111"),
+    ("pay 4lll 1111 1l11 111l", "card", "4lll 1111 1l11 111l"),
+    ("host l92.l68.O.l0 up", "ip", "l92.l68.O.l0"),
+    ("call +1 four one five five five five oh one two three", "phone", "+1 four one five five five five oh one two three"),
+    ("jane underscore doe at example dot co dot uk", "email", "jane underscore doe at example dot co dot uk"),
+    ("jane.doe at example.com wrote", "email", "jane.doe at example.com"),
+    ("vier eins eins eins eins eins eins eins eins eins eins eins eins eins eins eins", "card",
+     "vier eins eins eins eins eins eins eins eins eins eins eins eins eins eins eins"),
 ])
 def test_disguised_spans_map_back_to_the_source(text, kind, shown):
     plain, more = pii.find_spans(text)
     assert (kind, shown) in [(k, text[a:b]) for k, a, b in plain + more]
 
 
-@pytest.mark.parametrize("text", [None, "", "Look at example.com and dot the i.", "one two three", "un deux trois quatre", "we meet at noon"])
+@pytest.mark.parametrize("text", [None, "", "Look at example.com and dot the i.", "one two three", "un deux trois quatre", "we meet at noon", "Look at example.com now", "Il a 3 ans"])
 def test_clean_texts_have_no_spans(text):
     assert pii.find_spans(text) == ([], [])
 
@@ -357,3 +364,37 @@ def test_mixture_is_a_distribution():
     mixture = scoring.Mixture(weights, tokens=20, distinct=3)
     pairs, words = np.array([4, 3, 1, 0]), np.array([10, 8, 2, 0])
     assert (10 ** mixture.log10(np.full(4, 8), pairs, words)).sum() == pytest.approx(1)
+
+
+# --- the pipeline ---
+
+
+def test_stages_and_operators_take_odd_tables(spark, texts, no_docs, tokenizer_dir, monkeypatch):
+    """Null ids, repeated rows and extra columns whose names the operators use themselves."""
+    import corpus_pipeline
+
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
+    rows = [*rows_of(texts), (None, "alpha beta gamma", None, None, None), (None, None, "en", "a", 3), (7, texts[7], "en", "b", 1)]
+    clash = ["score", "label", "size", "start", "before", "train", "block", "fingerprint", "lang_pred", "lang_score", "source_size", "target"]
+    odd = spark.createDataFrame(rows, DOCS).withColumns({c: F.lit("x") for c in clash})
+    for table in (odd, no_docs):
+        docs = table
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = spark.createDataFrame(stage(spark, docs, "").collect(), docs.schema)
+            assert docs.columns == table.columns, name
+        assert (corpus_pipeline.STAGES[-1][1](spark, docs, "").count() > 0) == (table is odd)
+    n = len(rows)
+    assert scoring.score_texts(odd, id_remainder(F.col("doc_id"), 10) != 0).count() == n
+    assert mixing.mix(odd).count() == n
+    assert simhash.near_duplicate_groups(odd).count() == n
+    assert pii.scan_report(odd).count() == n
+    assert licences.scan_licences(odd).count() == n
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (2, 0)], "doc_id long, label int")
+    assert quality.with_score(odd, quality.train(odd, labels), ["doc_id"]).count() == n
+
+
+def test_pipeline_removes_only_what_its_stages_reject(spark, docs, texts):
+    import corpus_pipeline
+
+    kept = {r["doc_id"] for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert kept == {i for i, t in enumerate(texts) if re.search(r"[^\W\d_]", t or "")}

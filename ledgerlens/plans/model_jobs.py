@@ -21,7 +21,7 @@ from ..operators import logs as L
 from ..operators.clean import stacked_profiles
 from .features import behaviour_embeddings_wide, feature_matrix, log_ratio_columns, trans_block
 from .prepare import prepare_tables as prepare_stage
-from .scoring import read_outputs, run_scoring, write_outputs
+from .scoring import average_over_seeds, read_outputs, run_features, run_scoring, write_model_sets, write_outputs
 from ..operators import aggregates as A
 
 
@@ -130,6 +130,17 @@ def fold_scores_sink(spark: SparkSession, data_dir: str, fresh: bool = False) ->
     return read_outputs(run_scoring(spark, data_dir, resume=not fresh))
 
 
+def seed_averaged_scores(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (2020, 2021)) -> DataFrame:
+    """Steadier scores: the mean over fold models of several seeds, for labelled and unlabelled users."""
+    return average_over_seeds(spark, data_dir, seeds)
+
+
+def export_model_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model inputs written as a training and a scoring table, with a manifest of both."""
+    _, features = run_features(spark, data_dir, resume=True)
+    return write_model_sets(features, work_dir(spark, "model-sets"))
+
+
 # ----------------------------------------------------------------------------- SQL
 
 def _trans_feature_block_sql() -> str:

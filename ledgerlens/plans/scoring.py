@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,10 +93,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, cfg: C.PipelineConfig) -> str:
-    """Hash of the raw tables' paths, sizes and modification times, the settings and this package's code."""
+    """Hash of the raw tables' paths, sizes and modification times, the feature settings and this package's code."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [repr(cfg), *(p.read_text() for p in sorted(Path(C.__file__).parent.glob("*/*.py")) if p.parent.name in CODE_FOLDERS)]
+    parts = [repr(replace(cfg, boost=C.BoostSettings())), *(p.read_text() for p in sorted(Path(C.__file__).parent.glob("*/*.py")) if p.parent.name in CODE_FOLDERS)]
     for name in C.RAW_TABLES:
         p = jvm.org.apache.hadoop.fs.Path(table_path(spark, data_dir, name))
         fs = p.getFileSystem(conf)
@@ -129,24 +130,35 @@ def _features_for_run(spark: SparkSession, data_dir: str, root: str, cfg: C.Pipe
     return spark.read.parquet(f"{builds.finished('features')}/features")
 
 
-def run_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
-                cfg: C.PipelineConfig = C.PipelineConfig(), resume: bool = False, on_fold_done=None) -> ScoringRun:
-    """Run (or resume) the scoring job; returns handles to its outputs.
+def run_features(spark: SparkSession, data_dir: str, root: str | None = None, cfg: C.PipelineConfig = C.PipelineConfig(),
+                 resume: bool = False) -> tuple[str, DataFrame]:
+    """The run's folder and feature matrix.
 
-    With ``resume`` the run folder is derived from the inputs and settings,
-    so a restarted run finds the feature matrix and the folds its
-    predecessor finished.
+    With ``resume`` the folder is derived from the inputs and settings, so a
+    restarted run finds what its predecessor finished.
     """
     if root is None:
         if resume:
-            base = ensure_checkpoint_dir(spark)
-            root = f"{base.rstrip('/')}/ledgerlens-run-{input_fingerprint(spark, data_dir, cfg)}"
+            root = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerlens-run-{input_fingerprint(spark, data_dir, cfg)}"
         else:
             root = work_dir(spark, "ledgerlens-run")
-    root = root.rstrip("/")
-    store = B.FoldStore(spark, f"{root}/cv")
-    features = _features_for_run(spark, data_dir, root, cfg)
-    names = [c for c in features.columns if c not in NON_FEATURES]
+    return root.rstrip("/"), _features_for_run(spark, data_dir, root.rstrip("/"), cfg)
+
+
+def model_inputs(features: DataFrame) -> list[str]:
+    return [c for c in features.columns if c not in NON_FEATURES]
+
+
+def run_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
+                cfg: C.PipelineConfig = C.PipelineConfig(), resume: bool = False, on_fold_done=None) -> ScoringRun:
+    """Run (or resume) the scoring job; returns handles to its outputs.
+
+    Models of other settings or seeds share the features but have a folder of
+    their own.
+    """
+    root, features = run_features(spark, data_dir, root, cfg, resume)
+    root = f"{root}/model-{hashlib.sha1(repr(cfg.boost).encode()).hexdigest()[:12]}"
+    store, names = B.FoldStore(spark, f"{root}/cv"), model_inputs(features)
     labelled = E.stratified_folds(features.where(F.col(C.LABEL).isNotNull()), cfg.boost.folds, cfg.boost.seed,
                                   out="model_fold")
     scored = features.where(F.col(C.LABEL).isNull())
@@ -175,6 +187,34 @@ def write_outputs(run: ScoringRun, run_date: datetime.date | None = None) -> str
     return folder
 
 
+def average_over_seeds(spark: SparkSession, data_dir: str, seeds: Sequence[int], resume: bool = True) -> DataFrame:
+    """Mean probability per user over the models of several fold seeds, and how many models that are.
+
+    A labelled user is scored only by models whose training left the user out.
+    """
+    parts = []
+    for seed in sorted(set(seeds)):
+        run = run_scoring(spark, data_dir, cfg=C.PipelineConfig(boost=C.BoostSettings(seed=seed)), resume=resume)
+        parts += [run.store.read(r.fold, part).select(C.KEY, "prob") for r in run.folds for part in ("oof", "test")]
+    means = _union(parts).groupBy(C.KEY).agg(F.count("prob").cast("int").alias("models"), F.avg("prob").alias("prob"))
+    return run.features.select(C.KEY, C.LABEL).join(means, C.KEY).select(C.KEY, C.LABEL, "models", "prob")
+
+
+def write_model_sets(features: DataFrame, out_dir: str) -> DataFrame:
+    """Write the labelled users to ``out_dir/train`` and the others to ``out_dir/score``, and list what was written.
+
+    One row per set and input column: the set's rows and the column's nulls.
+    """
+    names, parts, label = model_inputs(features), [], F.col(C.LABEL)
+    for name, rows, columns in (("train", label.isNotNull(), [C.KEY, *names, C.LABEL]), ("score", label.isNull(), [C.KEY, *names])):
+        features.where(rows).select(*columns).write.parquet(f"{out_dir}/{name}")
+        table = features.sparkSession.read.parquet(f"{out_dir}/{name}")
+        counts = table.agg(F.count(F.lit(1)).alias("rows"), F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.count_if(F.col(c).isNull()).alias("nulls")) for c in names]).alias("columns"))
+        parts.append(counts.select(F.lit(name).alias("set"), "rows", F.inline("columns")))
+    return _union(parts).select("set", "feature", "rows", "nulls")
+
+
 def read_outputs(run: ScoringRun) -> DataFrame:
     """The written scores: file ('sub' or 'subVal'), folder name, mean AUC, user and probability."""
     spark, done = run.features.sparkSession, run.features.sparkSession.read.parquet(f"{write_outputs(run)}/done").first()

@@ -145,3 +145,22 @@ class RawTables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def import_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write all raw tables to ``out_dir`` as Parquet, whatever format they come in, and describe them.
+
+    One row per table and column: rows, nulls and different non-null values.
+    """
+    out = None
+    for name, schema in SCHEMAS.items():
+        read_table(spark, data_dir, name).write.parquet(f"{out_dir}/{name}.parquet")
+        table = spark.read.schema(schema).parquet(f"{out_dir}/{name}.parquet")
+        values = table.select(F.inline(F.array(*[
+            F.struct(F.lit(f.name).alias("column"), F.col(f.name).cast("string").alias("value")) for f in schema])))
+        counted = values.groupBy("column", "value").count().groupBy("column").agg(
+            F.sum("count").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("count")).otherwise(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"))
+        part = counted.select(F.lit(name).alias("table"), "column", "rows", "nulls", "distinct_values")
+        out = part if out is None else out.unionByName(part)
+    return out

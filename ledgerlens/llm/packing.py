@@ -195,7 +195,7 @@ def pack(found: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         ahead[length] = total
         total += counts[length]
     firsts = np.array([ahead[int(r[0])] + r[1] for r in places], np.int64)  # rising, as ranks go longest first
-    keep = [c for c in found.columns]
+    keep = found.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,5 +207,5 @@ def pack(found: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 [*batch.columns[: len(keep)], pa.array(sequence + turn // each), pa.array(offset + turn % each * length)],
                 names=[*keep, "sequence_id", "offset"])
 
-    schema = found.schema.add("sequence_id", "long").add("offset", "long")
+    schema = found.select(*keep).schema.add("sequence_id", "long").add("offset", "long")
     return laid.select(*keep, "before").mapInArrow(place, schema)

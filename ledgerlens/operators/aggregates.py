@@ -131,34 +131,41 @@ def windowed_amount_stats(trans: DataFrame, specs: Sequence[tuple[str, int, Colu
         for tag, w, _ in specs
     ])
     long = wide.select(key, F.inline(rows))
-    tags = F.filter(F.array(*[F.when(pred, F.lit(tag)) for tag, _, pred in specs]), lambda t: t.isNotNull())
-    exploded = trans.where(F.col(value).isNotNull()).select(key, value, F.explode(tags).alias("tag"))
-    med = exact_median(exploded, [key, "tag"], value, out="amount_med")
-    out = long.join(med, [key, "tag"], "left")
+    out = long.join(_windowed_medians(trans, specs, value, key), [key, "tag"], "left")
     return out.select(key, "tag", "window", *[f"amount_{s}" for s in STAT_NAMES])
 
 
-def windowed_stats_wide(long: DataFrame, tags: Sequence[str], key: str = KEY) -> DataFrame:
-    """Pivot long windowed statistics to ``user_amount_<stat>_<tag>`` columns."""
-    aggs = [F.first(f"amount_{s}").alias(s) for s in STAT_NAMES]
-    wide = long.groupBy(key).pivot("tag", list(tags)).agg(*aggs)
-    return wide.select(key, *[F.col(f"{t}_{s}").alias(f"user_amount_{s}_{t}") for t in tags for s in STAT_NAMES])
+def windowed_stats_wide(trans: DataFrame, specs: Sequence[tuple[str, int, Column]], value: str = "amount", key: str = KEY) -> DataFrame:
+    """The statistics of ``windowed_amount_stats`` as ``user_amount_<stat>_<tag>`` columns, one row per user."""
+    tags = [tag for tag, _, _ in specs]
+    wide = trans.groupBy(key).agg(*[c for tag, _, pred in specs for c in filtered_stat_columns(value, pred, tag)])
+    medians = _windowed_medians(trans, specs, value, key).groupBy(key).agg(*[
+        F.max(F.when(F.col("tag") == t, F.col("amount_med"))).alias(f"amount_med__{t}") for t in tags])
+    return wide.join(medians, key, "left").select(
+        key, *[F.col(f"amount_{s}__{t}").alias(f"user_amount_{s}_{t}") for t in tags for s in STAT_NAMES])
+
+
+def _windowed_medians(trans: DataFrame, specs: Sequence[tuple[str, int, Column]], value: str, key: str) -> DataFrame:
+    tags = F.filter(F.array(*[F.when(pred, F.lit(tag)) for tag, _, pred in specs]), lambda t: t.isNotNull())
+    exploded = trans.where(F.col(value).isNotNull()).select(key, value, F.explode(tags).alias("tag"))
+    return exact_median(exploded, [key, "tag"], value, out="amount_med")
 
 
 # ---------------------------------------------------------------- approximate aggregates
 
-def approx_distinct_counts(trans: DataFrame, op: DataFrame, rsd: float = 0.01, key: str = KEY) -> DataFrame:
-    """HyperLogLog++ estimates of distinct ip (both logs) and op_mode per user.
+def approx_distinct_counts(trans: DataFrame, op: DataFrame, size: int = 12, key: str = KEY) -> DataFrame:
+    """Sketch estimates of distinct ip (both logs) and op_mode per user.
 
-    Sketches merge map-side in fixed memory, so a very active user costs no
-    more than any other.  A relative standard deviation of 1% keeps well
-    over 95% of users within 10% of the exact count.
+    A sketch holds the values themselves while they are few and at most
+    2**size registers after that, so the many quiet users cost little and a
+    very active one no more than the registers.  With size 12 the standard
+    error is under 2%.
     """
-    t = trans.groupBy(key).agg(F.approx_count_distinct("ip", rsd).alias("ip_trans_approx"))
-    o = op.groupBy(key).agg(
-        F.approx_count_distinct("ip", rsd).alias("ip_op_approx"),
-        F.approx_count_distinct("op_mode", rsd).alias("mode_op_approx"),
-    )
+    def distinct(column: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(size)))
+
+    t = trans.groupBy(key).agg(distinct("ip").alias("ip_trans_approx"))
+    o = op.groupBy(key).agg(distinct("ip").alias("ip_op_approx"), distinct("op_mode").alias("mode_op_approx"))
     j = t.join(o, key, "full")
     return j.select(key, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                            for c in ("ip_trans_approx", "ip_op_approx", "mode_op_approx")])

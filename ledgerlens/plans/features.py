@@ -128,8 +128,7 @@ def pivot_block(trans: DataFrame) -> DataFrame:
 def windowed_block(trans: DataFrame) -> DataFrame:
     """The 112 filtered amount statistics as ``user_amount_<stat>_<window>`` columns."""
     specs = A.day_windows(C.DAY_WINDOWS) + A.hour_windows(C.HOUR_WINDOWS) + A.week_windows(C.WEEK_SLOTS)
-    long = A.windowed_amount_stats(trans, specs)
-    return A.windowed_stats_wide(long, [t for t, _, _ in specs])
+    return A.windowed_stats_wide(trans, specs)
 
 
 def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op: DataFrame,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..session import work_dir
+from ..session import stored, work_dir
 from ..sources.tables import RawTables
 from ..operators import logs as L
 from ..operators.clean import stacked_profiles
@@ -48,7 +48,7 @@ def trans_feature_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction features per profile user; null for users without transactions."""
     raw = RawTables(spark, data_dir)
     users = _profile_users(raw).select(C.KEY)
-    block = trans_block(L.timed_trans_log(raw.train_trans, raw.testb_trans))
+    block = trans_block(stored(L.timed_trans_log(raw.train_trans, raw.testb_trans), "timed-trans"))
     return users.join(block, C.KEY, "left")
 
 

@@ -13,6 +13,7 @@ from ..operators import aggregates as A
 from ..operators import logs as L
 from ..operators import overlap as O
 from ..operators import text as TX
+from ..session import stored
 from ..sources.tables import RawTables
 from .trans_jobs import TIMED_TRANS_SQL, trans_log
 
@@ -70,7 +71,7 @@ def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed TF-IDF weights, L2-normalised per user."""
     op = op_log(spark, data_dir)
-    counts = TX.term_counts(op, C.EMBED_SOURCES)
+    counts = stored(TX.term_counts(op, C.EMBED_SOURCES), "term-counts")
     return TX.tfidf_weights(counts, TX.token_vocabulary(counts), TX.document_counts(op, C.EMBED_SOURCES))
 
 

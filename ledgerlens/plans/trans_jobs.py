@@ -13,6 +13,7 @@ from .. import config as C
 from ..operators import aggregates as A
 from ..operators import logs as L
 from ..operators import pivots as P
+from ..session import stored
 from ..sources.tables import RawTables
 
 
@@ -21,6 +22,11 @@ def trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.timed_trans_log(raw.train_trans, raw.testb_trans)
 
 
+def _stored_log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The timed log for jobs that read it more than once, so that repeated rows are dropped in one shuffle."""
+    return stored(trans_log(spark, data_dir).select("user", *columns), "timed-trans")
+
+
 # ----------------------------------------------------------------------------- SQL
 
 TIMED_TRANS_SQL = r"""
@@ -170,7 +176,7 @@ def timed_trans_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of each user's transaction amounts."""
-    return A.amount_profile(trans_log(spark, data_dir))
+    return A.amount_profile(_stored_log(spark, data_dir, "amount"))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +205,7 @@ def first_day_of_category(spark: SparkSession, data_dir: str, value: str = C.TYP
 
 
 def _windowed(spark, data_dir, specs, window_col):
-    long = A.windowed_amount_stats(trans_log(spark, data_dir), specs)
+    long = A.windowed_amount_stats(_stored_log(spark, data_dir, "amount", "days_diff", "hour", "week"), specs)
     out = long.drop("tag")
     return out.withColumnRenamed("window", window_col) if window_col != "window" else out
 
@@ -227,13 +233,13 @@ def trans_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled amount count, sum, max and min per user and category, long form."""
-    log = L.fill_categories(trans_log(spark, data_dir))
+    log = L.fill_categories(_stored_log(spark, data_dir, *C.TRANS_CATEGORIES, "amount", "timestamp"))
     return P.amount_pivot_long(log, C.AMOUNT_PIVOT_DIMENSIONS)
 
 
 def last_seen_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled latest time per user and type1 / type2 category, long form."""
-    log = L.fill_categories(trans_log(spark, data_dir))
+    log = L.fill_categories(_stored_log(spark, data_dir, *C.TRANS_CATEGORIES, "amount", "timestamp"))
     return P.last_seen_pivot_long(log, C.LAST_SEEN_DIMENSIONS)
 
 

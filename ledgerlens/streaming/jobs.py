@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..config import KEY
 from ..functions.timeparse import time_columns
@@ -66,17 +67,23 @@ def daily_activity_stream(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def run_to_table(spark: SparkSession, result: DataFrame, output: str, checkpoint: str, name: str) -> DataFrame:
-    """Run a streaming aggregate until its sources are drained and return the written table."""
+def run_to_table(spark: SparkSession, result: DataFrame, keys: list[str], output: str, checkpoint: str, name: str) -> DataFrame:
+    """Run a streaming aggregate until its sources are drained and return the current row of every key.
+
+    A batch writes only the keys it changed, to a folder of its own that a
+    repeated batch writes again.  The row of a key's latest batch is current.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/batch={epoch}")
 
-    query = (result.writeStream.outputMode("complete").foreachBatch(write)
+    query = (result.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(output)
+    changes = spark.read.schema(T.StructType([*result.schema, T.StructField("batch", T.LongType())])).parquet(output)
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in result.columns if c not in keys]), "batch").alias("row"))
+    return latest.select(*keys, "row.*")
 
 
 def streaming_amount_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -84,7 +91,7 @@ def streaming_amount_profile(spark: SparkSession, data_dir: str, root: str | Non
     root = root or work_dir(spark, "stream-amount")
     train = _stream(spark, os.path.join(data_dir, "train_trans.parquet"), TRANS_SCHEMA)
     test = _stream(spark, os.path.join(data_dir, "testb_trans.parquet"), TRANS_SCHEMA)
-    return run_to_table(spark, amount_profile_stream(train, test), f"{root}/result", f"{root}/checkpoint",
+    return run_to_table(spark, amount_profile_stream(train, test), [KEY], f"{root}/result", f"{root}/checkpoint",
                         "streaming_amount_profile")
 
 
@@ -93,7 +100,7 @@ def streaming_daily_activity(spark: SparkSession, data_dir: str, root: str | Non
     root = root or work_dir(spark, "stream-activity")
     train = _stream(spark, os.path.join(data_dir, "train_op.parquet"), OP_SCHEMA)
     test = _stream(spark, os.path.join(data_dir, "testb_op.parquet"), OP_SCHEMA)
-    return run_to_table(spark, daily_activity_stream(train, test), f"{root}/result", f"{root}/checkpoint",
+    return run_to_table(spark, daily_activity_stream(train, test), [KEY, "days_diff"], f"{root}/result", f"{root}/checkpoint",
                         "streaming_daily_activity")
 
 

@@ -20,6 +20,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ END_ID = 2
 #: Words kept with their ids; beyond that the store starts anew.
 MOST_WORDS = 1_000_000
 # A text with one of these is encoded whole: control characters that Python counts as white space and the vocabulary
-# doesn't, the mark used between words below, and the opening of a special token.
-_UNUSUAL = ("\x01", "\x1c", "\x1d", "\x1e", "\x1f", "<|")
+# doesn't, and the opening of a special token.
+_UNUSUAL = ("\x1c", "\x1d", "\x1e", "\x1f", "<|")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -48,59 +49,47 @@ def _byte_letters() -> dict[int, str]:
 _BYTE_LETTERS = _byte_letters()
 
 
-class WordEncoder:
-    """Encodes texts word by word, for vocabularies whose tokens never span white space; frequent words are looked up."""
+class WordEncoder(dict):
+    """Encodes texts word by word, for vocabularies whose tokens never span white space.
+
+    Maps each word met to its ids, as little-endian 32-bit numbers.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
-        self._mark = self._ids("\x01")[-1]
-        self._stops = {c: np.array(self._ids(c), "<u4").tobytes() for c in ".,;:"}
-        self._known: dict[str, bytes] = {}
+        self._stops = {c: self._whole(c) for c in ".,;:"}
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _letters(self, word: str) -> bytes:
         """Ids of a word of letters only, which is one unit to the vocabulary."""
         word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return np.array([t.id for t in self._model.tokenize(word)], "<u4").tobytes()
-
-    def _learn(self, new: list[str]) -> None:
-        """Learn words; one that ends in a stop is its letters' ids and the stop's, since a token never holds both."""
-        known, others = self._known, []
-        for word in new:
-            core = word[:-1] if word[-1] in ".,;:" else word
-            if core.isalpha() and "İ" not in core and "Σ" not in core:  # these two have more than one lower case
-                ids = known.get(core) or self._letters(core)
-                known[word] = ids if core is word else ids + self._stops[word[-1]]
-            else:
-                others.append(word)
-        self._encode_words(others)
-
-    def _encode_words(self, words: list[str]) -> None:
-        """Encode many words at once, with a mark between them that no word has."""
-        for i in range(0, len(words), 2000):
-            some = words[i : i + 2000]
-            ids = np.array(self._ids(" \x01 ".join(some)), "<u4")
-            cuts = [-1, *np.flatnonzero(ids == self._mark).tolist(), len(ids)]
-            if len(cuts) != len(some) + 1:
-                self._known.update((w, np.array(self._ids(w), "<u4").tobytes()) for w in some)
-            else:
-                self._known.update((w, ids[a + 1 : b].tobytes()) for w, a, b in zip(some, cuts, cuts[1:]))
+        ids = [t.id for t in self._model.tokenize(word)]
+        return pack_ids(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        """A word that ends in a stop is its letters' ids and the stop's, since a token never holds both."""
+        core = word[:-1] if word[-1] in ".,;:" else word
+        if core.isalpha() and "İ" not in core and "Σ" not in core:  # these two have more than one lower case
+            ids = self._letters(core) if core is word else self._letters(core) + self._stops[word[-1]]
+        else:
+            ids = self._whole(word)
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        for i in range(0, len(texts), 256):
-            split = [None if any(c in t for c in _UNUSUAL) else (t.lower() if t.isascii() else t).split()
-                     for t in (x or "" for x in texts[i : i + 256])]
-            if len(self._known) > MOST_WORDS:
-                self._known.clear()
-            known = self._known
-            self._learn(list({w for words in split if words for w in words if w not in known}))
-            for text, words in zip(texts[i : i + 256], split):
-                yield np.array(self._ids(text), "<u4").tobytes() if words is None else b"".join([known[w] for w in words])
+        """The ids of each text."""
+        for text in texts:
+            text = text or ""
+            if any(c in text for c in _UNUSUAL):
+                yield self._whole(text)
+                continue
+            if len(self) > MOST_WORDS:
+                self.clear()
+            yield b"".join(map(self.__getitem__, (text.lower() if text.isascii() else text).split()))
 
 
 @lru_cache(maxsize=1)

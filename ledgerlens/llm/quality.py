@@ -33,7 +33,7 @@ RUNS = (3, 4, 5)
 class TrainingSettings:
     """``most_labelled`` bounds the labelled documents used for fitting; those with the smallest id hashes are taken."""
 
-    most_labelled: int = 3000
+    most_labelled: int = 8000
     dimensions: int = 8
     passes: int = 5
     rate: float = 0.5
@@ -93,7 +93,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, settings:
     step, steps = 0, max(1, settings.passes * len(bags))
     for _ in range(settings.passes):
         for i in rng.permutation(len(bags)):
-            buckets, shares = bags[i]
+            buckets, shares = bags[i][0], bags[i][1].astype(np.float32)
             rate, step = np.float32(settings.rate * (1 - step / steps)), step + 1
             mean = shares @ vectors[buckets]
             odds = mean @ weights + bias
@@ -130,8 +130,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: TrainingSettings = Train
 
     rows = (sample.mapInPandas(bags, "doc_id long, label int, buckets binary, shares binary")
             .toPandas().sort_values("doc_id"))
-    made = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float16).astype(np.float32))
-            for b, s in zip(rows["buckets"], rows["shares"])]
+    made = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float16)) for b, s in zip(rows["buckets"], rows["shares"])]
     if not made:
         return QualityModel(np.zeros(1 << BITS, np.float32), 0.0)
     return fit(made, rows["label"].to_numpy(np.int64), settings)

@@ -114,6 +114,8 @@ def learn_weights(cells: np.ndarray, distinct: int, rounds: int = 60) -> np.ndar
         seen = sums.sum(1) > 0
         # A little of every part stays, so that no text gets probability 0.
         weights[seen] = (sums[seen] + 0.01) / (sums[seen] + 0.01).sum(1, keepdims=True)
+        weights[0, 0] = 0  # an unknown first word has no pairs
+        weights[0] /= weights[0].sum()
     return weights
 
 

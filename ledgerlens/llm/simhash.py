@@ -114,21 +114,24 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def near_duplicate_groups(docs: DataFrame, shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id``: the smallest id that a chain of links reaches."""
-    prints = written(with_fingerprint(docs, ["doc_id"], shingle), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+def near_duplicate_groups(docs: DataFrame, shingle: int = 4, most_bits: int = MOST_BITS, id_column: str = "doc_id") -> DataFrame:
+    """``id_column``, ``fingerprint`` and ``component_id``: the smallest id that a chain of links reaches."""
+    prints = written(with_fingerprint(docs, [id_column], shingle), "fingerprints")
+    first = prints.groupBy("fingerprint").agg(F.min(id_column).alias("first_id"))
     found = links(first, most_bits)
     groups = smallest_reachable(found, first.withColumnsRenamed({"fingerprint": "node", "first_id": "label"}))
     return prints.join(groups.withColumnsRenamed({"node": "fingerprint", "label": "component_id"}), "fingerprint", "left")
 
 
 def keep_first_of_groups(docs: DataFrame, shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; rows with a null id are all kept.
+    """One document of each group of near copies: the one with the smallest id, null ids last.
 
-    Rows that repeat a kept id in full or in part count as copies, and one of them stays.
+    Rows are told apart by hashes of all their columns, so different texts that
+    share an id, or have none, are each judged by their own group.
     """
-    groups = near_duplicate_groups(docs, shingle, most_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    rest = docs.where("doc_id is null")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(rest).select(docs.columns)
+    hashes = {"__a": F.xxhash64(*docs.columns), "__b": F.xxhash64(F.lit(1), *docs.columns)}
+    keyed = docs.withColumns(hashes)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *hashes)
+    groups = near_duplicate_groups(keyed.select(row.alias("row"), "text"), shingle, most_bits, "row")
+    kept = groups.where("row = component_id").select("row.__a", "row.__b")
+    return keyed.join(kept, [*hashes], "left_semi").dropDuplicates([*hashes]).select(docs.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..session import stored, work_dir
 from ..sources.tables import RawTables
+from ..operators import drift
 from ..operators import logs as L
 from ..operators.clean import stacked_profiles
 from .features import behaviour_embeddings_wide, feature_matrix, log_ratio_columns, trans_block
@@ -25,7 +26,7 @@ from .scoring import average_over_seeds, read_outputs, run_features, run_scoring
 from ..operators import aggregates as A
 
 
-def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix_job(spark: SparkSession, data_dir: str, with_embeddings: bool = True) -> DataFrame:
     """One wide feature row per user (profile arithmetic, log aggregates, pivots, embeddings).
 
     The clean profile and the timed logs are written once first, so the
@@ -36,7 +37,16 @@ def feature_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = prepare_stage(spark, data_dir, f"{root}/prepared")
     trans = spark.read.parquet(f"{root}/prepared/trans")
     op = spark.read.parquet(f"{root}/prepared/op")
-    return feature_matrix(spark, profile, trans, op, stage_dir=f"{root}/blocks")
+    return feature_matrix(spark, profile, trans, op, with_embeddings=with_embeddings, stage_dir=f"{root}/blocks").drop("split")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features are distributed differently among labelled users and users to be scored.
+
+    Embeddings are left out, since their axes have no meaning of their own.
+    """
+    features = feature_matrix_job(spark, data_dir, with_embeddings=False)
+    return drift.feature_drift(features, F.col(C.LABEL).isNotNull(), [c for c in features.columns if c not in (C.KEY, C.LABEL)])
 
 
 def _profile_users(raw: RawTables) -> DataFrame:

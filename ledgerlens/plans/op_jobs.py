@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import config as C
 from ..operators import aggregates as A
+from ..operators import exposure as X
 from ..operators import logs as L
 from ..operators import overlap as O
 from ..operators import text as TX
@@ -48,6 +49,12 @@ def day_set_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.set_overlap(op_log(spark, data_dir), trans_log(spark, data_dir), "days_diff")
 
 
+def ip_risk_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a user shares an ip address with other users, and how many of those are known to be risky."""
+    both = op_log(spark, data_dir).select("user", "ip").unionByName(trans_log(spark, data_dir).select("user", "ip"))
+    return X.shared_value_exposure(both, RawTables(spark, data_dir).train_label, "ip")
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates of distinct ips and operation modes per user."""
     return A.approx_distinct_counts(trans_log(spark, data_dir), op_log(spark, data_dir))
@@ -175,3 +182,19 @@ w AS (SELECT c.source, c.user, c.token, c.count * (ln((1 + n.n) / (1 + v.df)) +
       FROM c JOIN v USING (source, token) CROSS JOIN n)
 SELECT source, user, token, w / sqrt(sum(w * w) OVER (PARTITION BY source, user)) AS weight FROM w
 """
+
+IP_RISK_EXPOSURE_SQL = f"""
+WITH pairs AS (
+  SELECT user, ip FROM ({TIMED_OP_SQL}) WHERE ip IS NOT NULL
+  UNION
+  SELECT user, ip FROM ({TIMED_TRANS_SQL}) WHERE ip IS NOT NULL
+),
+meetings AS (
+  SELECT a.user, a.ip, b.user AS other, l.label
+  FROM pairs a LEFT JOIN pairs b ON a.ip = b.ip AND a.user <> b.user LEFT JOIN train_label l ON l.user = b.user
+)
+SELECT user, count(DISTINCT ip) AS ips, count(DISTINCT ip) FILTER (other IS NOT NULL) AS shared_ips, count(other) AS meetings,
+       count(label) AS labelled_meetings, count(*) FILTER (label = 1) AS risky_meetings,
+       count(*) FILTER (label = 1) / nullif(count(label), 0) AS risky_share
+FROM meetings GROUP BY user
+"""

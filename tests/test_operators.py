@@ -11,6 +11,7 @@ from ledgerlens.functions.timeparse import time_columns
 from ledgerlens.functions.values import cross_key, decode_ordinal, safe_ratio
 from ledgerlens.operators import aggregates as A
 from ledgerlens.operators import clean as CL
+from ledgerlens.operators import drift
 from ledgerlens.operators import encoding as E
 from ledgerlens.operators import evaluation as EV
 from ledgerlens.operators import logs as L
@@ -157,6 +158,35 @@ def test_svd_matches_numpy(spark):
         assert np.allclose(got[f"u{i:02d}"], emb[i], atol=1e-6 * np.abs(emb).max())
 
 
+@pytest.mark.parametrize("n_tokens, rank", [(12, 4), (4100, 4)])
+def test_svd_of_low_rank_and_of_a_large_vocabulary(spark, n_tokens, rank):
+    """Beyond the rank all is exactly zero, whichever way the vectors are found."""
+    rng = np.random.default_rng(9)
+    x = rng.poisson(2.0, size=(20, rank)).astype(float) @ rng.poisson(0.5, size=(rank, n_tokens))
+    rows = [(f"u{i:02d}", int(j), float(x[i, j])) for i, j in zip(*np.nonzero(x))]
+    long = spark.createDataFrame(rows, "user string, token_index int, value double")
+    v = S.right_singular_vectors(long, n_tokens, 10)
+    ref = np.linalg.svd(x, full_matrices=False)[2][:rank].T
+    ref = ref * np.sign(ref[np.abs(ref).argmax(0), np.arange(rank)])
+    assert np.allclose(v[:, :rank], ref, atol=1e-7) and not v[:, rank:].any()
+
+
+def test_feature_drift(spark):
+    """The example by hand, and random columns with ties against a direct comparison."""
+    rng = np.random.default_rng(8)
+    rows = [(True, 1.0), (True, 2.0), (True, 3.0), (True, 4.0), (False, 3.0), (False, 4.0), (False, 5.0), (False, None)]
+    frame = spark.createDataFrame([(t, v, None, float(rng.normal())) for t, v in rows], "t boolean, a double, b double, c double")
+    got = {r["feature"]: tuple(r)[1:] for r in drift.feature_drift(frame, F.col("t"), ["a", "b"]).collect()}
+    assert got["a"] == pytest.approx((0, 0.25, 0.5)) and got["b"] == (1.0, 1.0, None)
+    groups = rng.random(3000) < 0.3
+    values = {"x": rng.normal(size=3000) + 0.2 * groups, "y": rng.poisson(2, 3000).astype(float)}
+    frame = spark.createDataFrame([(bool(g), float(x), float(y)) for g, x, y in zip(groups, *values.values())], "t boolean, x double, y double")
+    for r in drift.feature_drift(frame, F.col("t"), ["x", "y"]).collect():
+        v = values[r["feature"]].round(6)
+        gaps = [abs((v[groups] <= at).mean() - (v[~groups] <= at).mean()) for at in np.unique(v)]
+        assert r["ks"] == pytest.approx(max(gaps))
+
+
 def test_embedding_pads_low_rank(spark):
     rows = [("u1", "aa"), ("u2", "bb"), ("u3", "aa")]
     op = spark.createDataFrame(rows, "user string, op_mode string")

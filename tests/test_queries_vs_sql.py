@@ -24,6 +24,7 @@ CASES = {
     "timed_op_log": (op_jobs.timed_op_log, op_jobs.TIMED_OP_LOG_SQL),
     "activity_profile": (op_jobs.activity_profile, op_jobs.ACTIVITY_PROFILE_SQL),
     "ip_set_overlap": (op_jobs.ip_set_overlap, op_jobs.IP_SET_OVERLAP_SQL),
+    "ip_risk_exposure": (op_jobs.ip_risk_exposure, op_jobs.IP_RISK_EXPOSURE_SQL),
     "day_set_overlap": (op_jobs.day_set_overlap, op_jobs.DAY_SET_OVERLAP_SQL),
     "user_documents": (op_jobs.user_documents, op_jobs.USER_DOCUMENTS_SQL),
     "term_counts": (op_jobs.term_counts, op_jobs.TERM_COUNTS_SQL),

@@ -128,12 +128,14 @@ def train(docs: DataFrame, labels: DataFrame, settings: TrainingSettings = Train
             yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "buckets": [b.tobytes() for b, _ in made],
                                 "shares": [s.astype(np.float16).tobytes() for _, s in made]})
 
-    rows = (sample.mapInPandas(bags, "doc_id long, label int, buckets binary, shares binary")
-            .toPandas().sort_values("doc_id"))
-    made = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float16)) for b, s in zip(rows["buckets"], rows["shares"])]
-    if not made:
+    # An Arrow table, so that the sample is held once and read in place.
+    rows = sample.mapInPandas(bags, "doc_id long, label int, buckets binary, shares binary").toArrow()
+    if not len(rows):
         return QualityModel(np.zeros(1 << BITS, np.float32), 0.0)
-    return fit(made, rows["label"].to_numpy(np.int64), settings)
+    made = [(np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.float16))
+            for b, s in zip(rows["buckets"], rows["shares"])]
+    order = np.argsort(rows["doc_id"].to_numpy())
+    return fit([made[i] for i in order], rows["label"].to_numpy().astype(np.int64)[order], settings)
 
 
 def with_score(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ gets the model's base rate.  Copies of a text get equal scores.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -67,6 +68,17 @@ def _bags(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)
 
 
+def _packed(buckets: np.ndarray, shares: np.ndarray) -> bytes:
+    """A bag in little space: steps between sorted buckets are small, and most shares are equal."""
+    return zlib.compress(np.diff(buckets, prepend=np.int32(0)).tobytes() + shares.astype(np.float16).tobytes(), 1)
+
+
+def _unpacked(bag: bytes) -> tuple[np.ndarray, np.ndarray]:
+    data = zlib.decompress(bag)
+    n = len(data) // 6
+    return np.cumsum(np.frombuffer(data, np.int32, n), dtype=np.int32), np.frombuffer(data, np.float16, n, 4 * n).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """``margin``: for each bucket, how much its vector moves the log-odds of class 1; ``bias``: where they start."""
@@ -85,7 +97,7 @@ class QualityModel:
         return out
 
 
-def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, settings: TrainingSettings) -> QualityModel:
+def fit(bags: list[bytes], labels: np.ndarray, settings: TrainingSettings) -> QualityModel:
     """Descend the softmax loss one document at a time, with a rate that falls to zero."""
     rng = np.random.default_rng(settings.seed)
     vectors = ((rng.random((1 << BITS, settings.dimensions)) - 0.5) / settings.dimensions).astype(np.float32)
@@ -93,7 +105,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, settings:
     step, steps = 0, max(1, settings.passes * len(bags))
     for _ in range(settings.passes):
         for i in rng.permutation(len(bags)):
-            buckets, shares = bags[i][0], bags[i][1].astype(np.float32)
+            buckets, shares = _unpacked(bags[i])
             rate, step = np.float32(settings.rate * (1 - step / steps)), step + 1
             mean = shares @ vectors[buckets]
             odds = mean @ weights + bias
@@ -124,18 +136,13 @@ def train(docs: DataFrame, labels: DataFrame, settings: TrainingSettings = Train
 
     def bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            made = list(_bags(batch["text"].tolist()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "buckets": [b.tobytes() for b, _ in made],
-                                "shares": [s.astype(np.float16).tobytes() for _, s in made]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
+                                "bag": [_packed(*bag) for bag in _bags(batch["text"].tolist())]})
 
-    # An Arrow table, so that the sample is held once and read in place.
-    rows = sample.mapInPandas(bags, "doc_id long, label int, buckets binary, shares binary").toArrow()
-    if not len(rows):
+    rows = sample.mapInPandas(bags, "doc_id long, label int, bag binary").toPandas().sort_values("doc_id")
+    if rows.empty:
         return QualityModel(np.zeros(1 << BITS, np.float32), 0.0)
-    made = [(np.frombuffer(b.as_buffer(), np.int32), np.frombuffer(s.as_buffer(), np.float16))
-            for b, s in zip(rows["buckets"], rows["shares"])]
-    order = np.argsort(rows["doc_id"].to_numpy())
-    return fit([made[i] for i in order], rows["label"].to_numpy().astype(np.int64)[order], settings)
+    return fit(rows["bag"].tolist(), rows["label"].to_numpy(np.int64), settings)
 
 
 def with_score(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:

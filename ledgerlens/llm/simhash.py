@@ -124,11 +124,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, most_bits: int = MO
 
 
 def keep_first_of_groups(docs: DataFrame, shingle: int = 4, most_bits: int = MOST_BITS) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; rows with a null id are all kept.
+    """One document of each group of near copies: the one with the smallest id, null ids last, then the smallest fingerprint.
 
-    Rows that repeat a kept id in full or in part count as copies, and one of them stays.
+    Rows are told apart by id and fingerprint, so different texts that share an
+    id, or have none, are each judged by their own group.
     """
-    groups = near_duplicate_groups(docs, shingle, most_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    rest = docs.where("doc_id is null")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(rest).select(docs.columns)
+    prints = written(with_fingerprint(docs, ["doc_id"], shingle), "fingerprints")
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint")
+    groups = smallest_reachable(links(first, most_bits), first.select(F.col("fingerprint").alias("node"), row.alias("label")))
+    kept = groups.where("node = label.fingerprint").select(F.col("label").alias("__row"))
+    marked = with_fingerprint(docs, docs.columns, shingle).withColumn("__row", row)
+    return marked.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)

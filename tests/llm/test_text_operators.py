@@ -261,11 +261,17 @@ def test_links_find_chains_of_close_fingerprints(spark):
 
 
 def test_one_document_of_each_group_stays(spark, docs, texts):
-    extra = docs.unionByName(docs.where("doc_id = 3")).unionByName(docs.limit(2).withColumn("doc_id", F.lit(None).cast("long")))
-    kept = simhash.keep_first_of_groups(extra).collect()
-    groups = set(brute_components([(i, plain_fingerprint(t)) for i, t in enumerate(texts)]).values())
-    assert {r["doc_id"] for r in kept if r["doc_id"] is not None} <= groups
-    assert len(kept) >= len(groups)
+    """Also where a row repeats, ids are null, or one id has two different texts."""
+    other = "quite another text that shares its id with the first one"
+    rows = [*rows_of(texts), rows_of(texts)[3], (0, other, "en", "a", 1), (900, other, "en", "a", 1), (None, texts[1], "en", "a", 1),
+            *[(None, "only without an id", "en", "a", 1)] * 2, (None, "some more words without id", "en", "a", 1)]
+    kept = simhash.keep_first_of_groups(spark.createDataFrame(rows, DOCS)).collect()
+    groups = brute_components([(i, plain_fingerprint(r[1])) for i, r in enumerate(rows)])
+    first = {}
+    for i, group in groups.items():
+        first[group] = min(first.get(group, (True, 0)), (rows[i][0] is None, rows[i][0] or 0))
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0) for r in kept) == sorted(first.values())
+    assert {plain_fingerprint(other), plain_fingerprint(texts[0])} <= {plain_fingerprint(r["text"]) for r in kept}
 
 
 # --- mixing ---

@@ -125,7 +125,8 @@ _ADDRESS = re.compile(
     rf"|(?<![\w.%+-])(?=[a-z0-9]*[._0-9])[\w.%+-]++{_AT_WORD}{_NAME}(?:\.{_NAME})+")
 _ADDRESS_PART = re.compile(rf"(?i)({_AT_SIGN}|{_AT_WORD}|@)|({_DOT_SIGN})|({_JOIN_WORD})")
 _HINT = re.compile(r"(?i)[@\])}>_ ](?:dot|point|punkt|punto)[\])}>_ ]|[ \[({<_](?:at|arobase|arroba|ät)[\])}>_]"
-                   r"|[ (\[{<]@|@[ )\]}>]|&#(?:64|46);|&commat;|%40|[\[({]\.[\])}]|@[^ \n]+[ ]\."
+                   r"|[\[({<_][ ]*(?:dot|point|punkt|punto|at|arobase|arroba|ät|[.@])[ ]*[\])}>_]"
+                   r"|[ (\[{<]@|@[ )\]}>]|&#(?:64|46);|&commat;|%40|@[^ \n]+[ ]\."
                    r"|[ ](?:at|arobase|arroba|ät)[ ][^ \n]+\.[a-z]")
 
 Edit = tuple[int, int, str]

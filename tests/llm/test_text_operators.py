@@ -72,6 +72,10 @@ def test_plain_spans_follow_the_patterns(text):
     # Invented identifiers in disguise.
     ("mail john dot smith at example dot com now", "email", "john dot smith at example dot com"),
     ("bob [at] example (dot) org.", "email", "bob [at] example (dot) org"),
+    ("jane@example[dot]com", "email", "jane@example[dot]com"),
+    ("jane@example (dot) com", "email", "jane@example (dot) com"),
+    ("jane at example(dot)com", "email", "jane at example(dot)com"),
+    ("jane [ at ] example.com", "email", "jane [ at ] example.com"),
     ("see us＠example．com!", "email", "us＠example．com"),
     ("ask jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
     ("jo​hn@exam​ple.com", "email", "jo​hn@exam​ple.com"),

@@ -106,6 +106,8 @@ _DOT_WORD = r"dot|point|punkt|punto"
 _SPELLED = re.compile(rf"(?i)(?<![^\W_])(?:(?:plus)[ -]+(?=(?:{_WORD}|[0-9])(?![^\W\d_])))?"
                       rf"(?:{_WORD})(?:(?:[ -]+|[ ]*,[ ]*|[ ]+(?:{_DOT_WORD})[ ]+|\.)(?:{_WORD}|[0-9]+)(?![^\W_]))+(?![^\W_])")
 _SPELLED_PART = re.compile(rf"(?i)plus[ -]+|{_WORD}|(?:[ ]+(?:{_DOT_WORD})[ ]+)|[0-9]+|[ ,-]+|\.")
+# One spelled digit behind written ones; after a space it must end the phrase, as "one of us" does not.
+_LAST_SPELLED = re.compile(rf"(?i)[0-9](?:(?:\.|[ ]+(?:{_DOT_WORD})[ ]+|[ ]*\[\.\][ ]*)({_WORD})(?![^\W_])|[ -]({_WORD})(?=[ ]*(?:[^\w ]|$)))")
 _PLUS = re.compile(r"(?i)(?<![^\W_])plus[ ]+(?=[0-9])")
 _DOTTED_DIGITS = re.compile(rf"(?i)(?<=[0-9])[ ]*[\[({{<]?[ ]*(?:{_DOT_WORD})[ ]*[\])}}>]?[ ]*(?=[0-9])|(?<=[0-9])[ ]*[\[({{]\.[\])}}][ ]*(?=[0-9])")
 
@@ -170,6 +172,11 @@ def _digit_edits(text: str) -> Iterator[Edit]:
                 yield *part.span(), "." if word.strip(" ,-") else ""
 
 
+def _last_digit_edits(text: str) -> Iterator[Edit]:
+    for m in _LAST_SPELLED.finditer(text):
+        yield *m.span(m.lastindex), _DIGIT_WORDS.get(m[m.lastindex].lower(), m[m.lastindex])
+
+
 def _sign_edits(text: str) -> Iterator[Edit]:
     edits = [(*m.span(), "+") for m in _PLUS.finditer(text)] + [(*m.span(), ".") for m in _DOTTED_DIGITS.finditer(text)]
     yield from sorted(edits)
@@ -225,8 +232,9 @@ def disguised_spans(text: str) -> list[Span]:
         out.apply(_invisible_edits(out.text))
     out.apply(_letter_edits(out.text))
     low = out.text.lower()
-    if sum(low.count(w) for w in _DIGIT_WORDS if len(w) > 2) > 2:
+    if any(w in low for w in _DIGIT_WORDS):
         out.apply(_digit_edits(out.text))
+        out.apply(_last_digit_edits(out.text))
     if "plus" in low or any(w in low for w in _DOT_WORD.split("|")) or ".]" in low or ".)" in low:
         out.apply(_sign_edits(out.text))
     out.apply(_address_edits(out.text))

@@ -87,6 +87,11 @@ def test_plain_spans_follow_the_patterns(text):
     ("pay 4lll 1111 1l11 111l", "card", "4lll 1111 1l11 111l"),
     ("host l92.l68.O.l0 up", "ip", "l92.l68.O.l0"),
     ("call +1 four one five five five five oh one two three", "phone", "+1 four one five five five five oh one two three"),
+    ("Call +1 415 555 two six 71", "phone", "+1 415 555 two six 71"),
+    ("Call +1 415 555 267 one", "phone", "+1 415 555 267 one"),
+    ("Call +1 415 555 2671 one of us", "phone", "+1 415 555 2671"),
+    ("10 dot zero dot zero dot 1", "ip", "10 dot zero dot zero dot 1"),
+    ("10 dot 0 dot 0 dot one", "ip", "10 dot 0 dot 0 dot one"),
     ("jane underscore doe at example dot co dot uk", "email", "jane underscore doe at example dot co dot uk"),
     ("jane.doe at example.com wrote", "email", "jane.doe at example.com"),
     ("vier eins eins eins eins eins eins eins eins eins eins eins eins eins eins eins", "card",

@@ -1,8 +1,9 @@
 """Recognise licences by their sentences.
 
-A text is cut into words; wherever a sentence or line begins, the words that
-follow are compared with a table of known licence sentences.  Comment signs,
-line breaks, quotes and letter case don't matter.  The identifiers found, in
+A text is cut into words; wherever a sentence, clause or line begins, the words
+that follow are compared with a table of known licence sentences.  Comment signs,
+line breaks, quotes and letter case don't matter, nor does whose name stands
+where a sentence has its owner.  The identifiers found, in
 text order, are then matched against ordered rules: a rule names the sentences
 that must follow each other for a licence to apply.  A more specific rule
 stands earlier and takes its sentences away from later ones.
@@ -43,7 +44,7 @@ OPENINGS = ["Licensed under", "Released under", "Distributed under", "Published
             "This program is licensed under", "This file is licensed under", "This software is released under",
             "This project is released under", "This code is released under", "SPDX-License-Identifier:", "License:"]
 
-# Sentences of the licences' own texts.
+# Sentences of the licences' own texts; <owner> stands for any name.
 SENTENCES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions",
     "mit-notice": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
@@ -51,7 +52,7 @@ SENTENCES = {
     "bsd-conditions": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "bsd-names": "Neither the name of <owner> nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
     "apache-notice": "Licensed under the Apache License, Version 2.0 (the \"License\")",
     "apache-compliance": "you may not use this file except in compliance with the License",
@@ -60,6 +61,11 @@ SENTENCES = {
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense": "This is free and unencumbered software released into the public domain",
 }
+# File headers of the other GNU licences: the name in the header, its version, and the licence.
+GNU_HEADERS = [("Lesser", "3", "LGPL-3.0-or-later"), ("Lesser", "2.1", "LGPL-2.1-or-later"), ("Library", "2", "LGPL-2.0-or-later"),
+               ("Affero", "3", "AGPL-3.0-or-later")]
+SENTENCES |= {f"redistribute {licence} {thing}": f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} General Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version"
+              for name, version, licence in GNU_HEADERS for thing in ("program", "library", "software", "file")}
 SENTENCES |= {f"notice {licence} {i}.{j}.{k}": f"{opening} {the}{name}"
               for licence, names in NAMES.items() for i, name in enumerate(names)
               for j, opening in enumerate(OPENINGS) for k, the in enumerate(("", "the "))}
@@ -75,6 +81,7 @@ RULES = [
     (("apache-notice",), "Apache-2.0"),
     (("gpl-redistribute-3",), "GPL-3.0-or-later"),
     (("gpl-redistribute-2",), "GPL-2.0-or-later"),
+    *(((f"redistribute {licence}",), licence) for _, _, licence in GNU_HEADERS),
     (("mpl-terms",), "MPL-2.0"),
     (("unlicense",), "Unlicense"),
     *(((f"notice {licence}",), licence) for licence in NAMES),
@@ -84,18 +91,33 @@ RULES = [
 STEMS = ("licens", "licenc", "permission", "redistribut", "warrant", "public domain", "available under", "released under",
          "distributed under", "published under")
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
-_BREAK = re.compile(r"[\n.!?;:|]")
+_BREAK = re.compile(r"[\n.,!?;:|]")
+MOST_OWNER_WORDS = 40
 
 
 def _words(text: str) -> tuple[str, ...]:
     return tuple(_WORD.findall(text.lower()))
 
 
-_KNOWN: dict[tuple[str, ...], list[tuple[tuple[str, ...], str]]] = defaultdict(list)
+# By their first two words: the sentences, each in the parts before and after an owner's name.
+_KNOWN: dict[tuple[str, ...], list[tuple[list[tuple[str, ...]], str]]] = defaultdict(list)
 for _name, _text in SENTENCES.items():
-    _KNOWN[_words(_text)[:2]].append((_words(_text), " ".join(_name.split()[:2])))
+    _KNOWN[_words(_text)[:2]].append(([_words(part) for part in _text.split("<owner>")], " ".join(_name.split()[:2])))
 for _group in _KNOWN.values():
-    _group.sort(key=lambda s: -len(s[0]))
+    _group.sort(key=lambda s: -sum(map(len, s[0])))
+
+
+def _end_of(parts: list[tuple[str, ...]], words: list[str], start: int) -> int | None:
+    """The place behind the last word of a known sentence that begins at ``start``, if it does."""
+    end = start + len(parts[0])
+    if tuple(words[start:end]) != parts[0]:
+        return None
+    for part in parts[1:]:
+        places = range(end + 1, end + 1 + MOST_OWNER_WORDS)
+        end = next((i + len(part) for i in places if tuple(words[i : i + len(part)]) == part), None)
+        if end is None:
+            return None
+    return end
 
 
 def find_sentences(text: str | None) -> list[tuple[str, int, int]]:
@@ -111,12 +133,11 @@ def find_sentences(text: str | None) -> list[tuple[str, int, int]]:
     while i < len(words) - 1:
         group = _KNOWN.get((words[i], words[i + 1]))
         if group and (i == 0 or _BREAK.search(low, marks[i - 1].end(), marks[i].start())):
-            for known, name in group:
-                last = i + len(known) - 1
-                if tuple(words[i : last + 1]) == known and (
-                        last + 1 == len(words) or re.search(r"[^\w ]", low[marks[last].end() : marks[last + 1].start()])):
-                    found.append((name, marks[i].start(), marks[last].end()))
-                    i = last
+            for parts, name in group:
+                end = _end_of(parts, words, i)
+                if end and (end == len(words) or re.search(r"[^\w ]", low[marks[end - 1].end() : marks[end].start()])):
+                    found.append((name, marks[i].start(), marks[end - 1].end()))
+                    i = end - 1
                     break
         i += 1
     return found

@@ -137,6 +137,14 @@ def test_quality_learns_a_marked_difference(spark, no_docs):
     ("# " + "\n# ".join(licences.SENTENCES[s] + "." for s in ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-names")), ["BSD-3-Clause"]),
     ("# " + "\n# ".join(licences.SENTENCES[s] + "." for s in ("bsd-conditions", "bsd-source", "bsd-binary")), ["BSD-2-Clause"]),
     (licences.SENTENCES["mit-grant"].replace(" of ", "\n * of ") + ":\n" + licences.SENTENCES["mit-notice"].upper() + ".", ["MIT"]),
+    # Made-up owners.
+    (". ".join(licences.SENTENCES[s] for s in ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-names")).replace("<owner>", "Example Works Inc."),
+     ["BSD-3-Clause"]),
+    ("Copyright 2020 Jane Doe, licensed under the MIT License.", ["MIT"]),
+    ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero General Public License as\n"
+     "# published by the Free Software Foundation, either version 3 of the\n# License, or (at your option) any later version.", ["AGPL-3.0-or-later"]),
+    ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published "
+     "by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1-or-later"]),
     ("This was never released under the MIT License terms", []), ("", []), (None, []),
 ])
 def test_licence_rules(text, found):

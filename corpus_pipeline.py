@@ -16,8 +16,15 @@ from ledgerlens.llm.tables import read, written
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents in which no language can be told go."""
-    found = language.with_language(docs, language.train(docs), docs.columns, ("__lang", "__score"))
+    """Set ``lang`` to the predicted language; documents in which no language can be told go.
+
+    If there is nothing to learn languages from, as when ``lang`` is null in
+    every row, all documents with letters stay and keep their ``lang``.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.with_language(docs, model, docs.columns, ("__lang", "__score"))
     return found.where(F.col("__lang") != language.UNDETERMINED).withColumn("lang", F.col("__lang")).select(docs.columns)
 
 

@@ -422,3 +422,11 @@ def test_pipeline_removes_only_what_its_stages_reject(spark, docs, texts):
 
     kept = {r["doc_id"] for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
     assert kept == {i for i, t in enumerate(texts) if re.search(r"[^\W\d_]", t or "")}
+
+
+def test_pipeline_keeps_documents_when_no_row_has_a_language(spark, docs, texts):
+    import corpus_pipeline
+
+    kept = corpus_pipeline.identify_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").collect()
+    assert {r["doc_id"] for r in kept} == {i for i, t in enumerate(texts) if re.search(r"[^\W\d_]", t or "")}
+    assert all(r["lang"] is None for r in kept)

@@ -32,8 +32,6 @@ from ledgerlens.llm.texts import LOWER, laid_out, mixed, slices, sums_by_text, w
 BLOCK_CHARS = 8_000_000
 #: Stands after each text, and so before the first word of the next.
 END = np.uint64(0x5851F42D4C957F2C)
-#: One block in so many is used to learn the mixing weights.
-HELD_OUT_BLOCKS = 8
 LEVELS = 24
 ONE = np.uint64(1)
 
@@ -172,8 +170,9 @@ def _held_out(tokens: int):
         with np.errstate(divide="ignore"):
             logs = [np.where(x > 0, np.round(20 * np.log10(x / n)), -999).astype(np.int64)
                     for x, n in ((pair, np.maximum(1, first)), (word, max(1, tokens)))]
-        found, times = np.unique(np.stack([Mixture.level(np.maximum(0, first)), *logs])[:, learn], axis=1, return_counts=True)
-        return pa.table({"level": found[0], "pair": found[1], "word": found[2], "times": times.astype(np.int64)})
+        # The three numbers go into one, as sorting rows of three takes far longer.
+        found, times = np.unique(((Mixture.level(np.maximum(0, first)) << 24) + (logs[0] + 1024 << 12) + logs[1] + 1024)[learn], return_counts=True)
+        return pa.table({"level": found >> 24, "pair": (found >> 12 & 4095) - 1024, "word": (found & 4095) - 1024, "times": times.astype(np.int64)})
 
     return cells
 
@@ -217,13 +216,10 @@ def score_texts(docs: DataFrame, train) -> DataFrame:
     seen = answers.where("block = -1").agg(F.sum("tokens"), F.sum("distinct")).first()
     tokens, distinct = seen[0] or 0, seen[1] or 0
 
-    def met(which: str):
-        texts = dealt.where(which).groupBy("block")
-        return texts.cogroup(answers.where(f"block >= 0 and {which}").select("block", "bucket", "totals").groupBy("block"))
-
-    cells = (met(f"block % {HELD_OUT_BLOCKS} = 0").applyInArrow(_held_out(tokens), "level long, pair long, word long, times long")
+    met = dealt.groupBy("block").cogroup(answers.where("block >= 0").select("block", "bucket", "totals").groupBy("block"))
+    cells = (met.applyInArrow(_held_out(tokens), "level long, pair long, word long, times long")
              .groupBy("level", "pair", "word").agg(F.sum("times").alias("times")).toPandas().to_numpy(np.float64))
     cells[:, 1:3] = np.where(cells[:, 1:3] > -999, 10 ** (cells[:, 1:3] / 20), 0)
     mixture = Mixture(learn_weights(cells, distinct), tokens, distinct)
-    return met("true").applyInArrow(_scores(mixture), "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, "
-                                                      "base_score double, score double")
+    return met.applyInArrow(_scores(mixture), "doc_id long, train boolean, n_tokens long, n_known long, train_tokens long, "
+                                              "base_score double, score double")

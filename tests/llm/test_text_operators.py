@@ -380,6 +380,13 @@ def test_language_model_scores(docs, no_docs, texts):
     assert scoring.score_texts(docs, F.lit(False)).where("isnan(score)").count() == 0
 
 
+def test_mixture_is_learned_from_every_training_token(docs, monkeypatch):
+    learn, seen = scoring.learn_weights, []
+    monkeypatch.setattr(scoring, "learn_weights", lambda cells, distinct: seen.append(cells[:, 3].sum()) or learn(cells, distinct))
+    scored = scoring.score_texts(docs, F.col("doc_id") % 2 == 0)
+    assert seen == [scored.where("train").agg(F.sum("n_tokens")).first()[0]]
+
+
 def test_mixture_is_a_distribution():
     """Over all words, known and not, the probabilities after a given word add up to 1."""
     weights = scoring.learn_weights(np.array([[3, 0.5, 0.1, 10.0], [3, 0.0, 0.01, 5.0]]), 3)

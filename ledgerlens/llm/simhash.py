@@ -51,9 +51,9 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return int(np.packbits(2 * ones > len(starts)).view(">i8")[0])
 
 
-def with_fingerprint(docs: DataFrame, keep: list[str], shingle: int = 4) -> DataFrame:
-    """The columns ``keep`` and ``fingerprint`` (a signed long with the 64 bits) for every row."""
-    schema = docs.select(*keep).schema.add("fingerprint", "long")
+def with_fingerprint(docs: DataFrame, keep: list[str], shingle: int = 4, name: str = "fingerprint") -> DataFrame:
+    """The columns ``keep`` and, as ``name``, the fingerprint (a signed long with the 64 bits) for every row."""
+    schema = docs.select(*keep).schema.add(name, "long")
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,8 +131,11 @@ def keep_first_of_groups(docs: DataFrame, shingle: int = 4, most_bits: int = MOS
     """
     prints = written(with_fingerprint(docs, ["doc_id"], shingle), "fingerprints")
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "fingerprint")
-    groups = smallest_reachable(links(first, most_bits), first.select(F.col("fingerprint").alias("node"), row.alias("label")))
+
+    def row(fingerprint: str):
+        return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(fingerprint).alias("fingerprint"))
+
+    groups = smallest_reachable(links(first, most_bits), first.select(F.col("fingerprint").alias("node"), row("fingerprint").alias("label")))
     kept = groups.where("node = label.fingerprint").select(F.col("label").alias("__row"))
-    marked = with_fingerprint(docs, docs.columns, shingle).withColumn("__row", row)
+    marked = with_fingerprint(docs, docs.columns, shingle, "__fingerprint").withColumn("__row", row("__fingerprint"))
     return marked.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)

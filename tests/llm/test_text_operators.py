@@ -1,6 +1,7 @@
 """Text operators against plain versions of the same rules, on small rows made up for the test."""
 
 import math
+import os
 import re
 import zlib
 from collections import Counter
@@ -23,6 +24,11 @@ def rows_of(texts, sources=("a", "b", None)):
     return [(i, t, ("en", "fr", None)[i % 3], sources[i % len(sources)], len(t or "")) for i, t in enumerate(texts)]
 
 
+@pytest.fixture(scope="module")
+def tokenizer_dir():
+    return os.environ["TOKENIZER_DIR"]
+
+
 @pytest.fixture(scope="module")
 def texts():
     """Made-up texts with copies, nulls, empty and blank ones, and a long one."""

@@ -109,7 +109,7 @@ def test_feature_matrix_one_row_per_user(spark, sf0001):
         spark.read.parquet(os.path.join(sf0001, "testb_base.parquet")).count()
     assert fm.count() == fm.select("user").distinct().count() == users
     text = [f.name for f in fm.schema.fields if isinstance(f.dataType, T.StringType)]
-    assert sorted(text) == ["split", "user"]
+    assert text == ["user"]
     assert len(fm.columns) == len(set(fm.columns)) > 400
     no_trans = fm.where(F.col("user_amount_cnt").isNull())
     assert no_trans.where(F.col("user_trans_ip_null_cnt").isNotNull()).count() == 0

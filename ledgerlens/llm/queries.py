@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language, licences, mixing, nearest, packing, pii, quality, scoring, simhash
+from ledgerlens.llm import idfiles, language, licences, mixing, nearest, packing, pii, quality, scoring, simhash
 from ledgerlens.llm.tables import id_remainder, read
+from ledgerlens.session import work_dir
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model of nine tenths of them; the last tenth is held out."""
     scored = scoring.score_texts(read(spark, data_dir, "documents"), id_remainder(F.col("doc_id"), 10) != 0)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and tell from these where each document's ids lie.
+
+    The vocabulary comes from the folder that TOKENIZER_DIR names.
+    """
+    folder = work_dir(spark, "token-files")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    idfiles.write_ids(idfiles.token_ids(read(spark, data_dir, "documents"), vocabulary), folder)
+    return idfiles.read_ids(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -6,10 +6,12 @@ and are limited, so that one table lookup decodes an id.  A folder holds
 * ``codes``: the code length of every id, as a table; the codes follow from it,
 * ``ids``: files of frames, with documents by ascending id (null ids first).
 
-A frame is a run of whole documents: a header, a table of its documents, the bit
-offset of every block of 1,024 ids, the code bits, and a line feed.  Blocks are
-decoded side by side, each from its offset.  Files are written by Spark's own
-text writer, which takes bytes as they are and commits whole tasks only.
+A frame is a run of whole documents: a header, a table of its documents, their
+codes and a line feed.  A document's codes begin at a byte, after the bit offset
+of every further block of 1,024 ids, and blocks are decoded side by side, each
+from its offset.  Documents are coded before they are sorted, so little is moved.
+Files are written by Spark's own text writer, which takes bytes as they are and
+commits whole tasks only.
 
 A null text counts as empty and holds the end id alone.  Repeated rows are kept
 as rows of their own.  An empty table gives a folder without frames, which reads
@@ -36,15 +38,15 @@ from ledgerlens.llm.tables import written
 END_ID = 1
 #: Ids in a block, ids after which a frame is closed, and frames in a file.
 BLOCK = 1024
-FRAME = 1 << 20
-FRAMES_IN_FILE = 64
+FRAME = 1 << 18
+FRAMES_IN_FILE = 128
 #: Longest code, in bits, unless there are more ids than such codes.
 LONGEST = 16
 
-#: Mark, part and number of the frame, documents, ids, bytes of code bits.
+#: Mark, part and number of the frame, documents, ids, bytes of their codes.
 HEADER = "<4sIIIQQ"
 MARK = b"IDF1"
-DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("n", "<u8"), ("crc", "<u4")])
+DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("n", "<i8"), ("size", "<i8"), ("crc", "<u4")])
 READ = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -84,41 +86,50 @@ class Code:
         #: What the next bits stand for: id and code length in one number.
         self.table = np.resize(np.repeat(ids << 6 | lengths, spans), 1 << self.bits) if len(ids) else np.zeros(2, np.int64)
 
-    def encode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-        """The code bits of ``ids`` and the bit offset of each block."""
-        parts, offsets, at = [], [], 0
-        for first in range(0, len(ids), FRAME):
-            run = ids[first : first + FRAME]
-            lengths = self.lengths[run]
-            ends = np.cumsum(lengths)
-            starts = ends - lengths
-            word, shift = starts >> 5, 64 - lengths - (starts & 31)
-            pair = self.codes[run] << shift.astype(np.uint64)
-            size = int(ends[-1] + 31) // 32 + 1
-            # Codes don't overlap, so adding up their bits joins them; sums below 2**53 are exact.
-            words = (np.bincount(word, (pair >> np.uint64(32)).astype(np.float64), size)
-                     + np.bincount(word + 1, (pair & np.uint64(0xFFFFFFFF)).astype(np.float64), size + 1)[:size])
-            parts.append(words.astype(">u4").tobytes())
-            offsets.append(at + starts[::BLOCK])
-            at += 32 * size
-        return b"".join(parts), np.concatenate(offsets) if offsets else np.zeros(0, np.int64)
-
-    def decode(self, data: bytes, offsets: np.ndarray, n: int) -> np.ndarray:
-        """The first ``n`` ids: all blocks advance together, one id at a time."""
-        words = np.zeros(len(data) // 4 + BLOCK * self.bits // 32 + 2, np.uint64)
-        words[: len(data) // 4] = np.frombuffer(data, ">u4")
+    def encode(self, ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """The codes of each document; ``ids`` are those of all documents and ``sizes`` their numbers."""
+        lengths = self.lengths[ids]
+        ends = np.cumsum(lengths)
+        last = np.cumsum(sizes)
+        first, bits = last - sizes, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], last])])
+        stops = np.cumsum((bits + 7) // 8)
+        begins = stops - (bits + 7) // 8
+        places = ends - lengths + np.repeat(8 * begins - (np.cumsum(bits) - bits), sizes)  # every document begins at a byte
+        word, count = places >> 5, int(stops[-1] if len(stops) else 0) // 4 + 2
+        pair = self.codes[ids] << (64 - lengths - (places & 31)).astype(np.uint64)
+        # Codes don't overlap, so adding up their bits joins them; sums below 2**53 are exact.
+        words = np.bincount(word, (pair >> np.uint64(32)).astype(np.float64), count)
+        words += np.bincount(word + 1, (pair & np.uint64(0xFFFFFFFF)).astype(np.float64), count)
+        data = words.astype(">u4").tobytes()
+        coded = [data[a:b] for a, b in zip(begins.tolist(), stops.tolist())]
+        for i in np.flatnonzero(sizes > BLOCK):
+            coded[i] = (places[first[i] + BLOCK : last[i] : BLOCK] - 8 * begins[i]).astype("<u8").tobytes() + coded[i]
+        return coded
+
+    def decode(self, data: bytes, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The ids of all documents, whose codes begin at these bytes: all blocks advance together, one id at a time."""
+        words = np.frombuffer(data + bytes(8 - len(data) % 4), ">u4").astype(np.uint64)
         pairs = words[:-1] << np.uint64(32) | words[1:]
-        mask, out = np.int64((1 << self.bits) - 1), np.empty((len(offsets), BLOCK), "<u4")
-        for first in range(0, len(offsets), 4096):
-            at = offsets[first : first + 4096].astype(np.int64)
-            found = np.empty((BLOCK, len(at)), np.uint32)
-            for i in range(BLOCK):
-                ahead = (pairs[at >> 5] >> (64 - self.bits - (at & 31)).astype(np.uint64)).astype(np.int64) & mask
-                entry = self.table[ahead]
-                found[i] = entry >> 6
-                at += entry & 63
-            out[first : first + 4096] = found.T
-        return out.reshape(-1)[:n]
+        further, out = np.maximum(sizes - 1, 0) // BLOCK, np.cumsum(sizes) - sizes
+        at, to, left = [8 * (begins + 8 * further)], [out], [np.minimum(sizes, BLOCK)]
+        for i in np.flatnonzero(further):
+            offsets = np.frombuffer(data, "<u8", further[i], begins[i]).astype(np.int64)
+            blocks = BLOCK * np.arange(1, further[i] + 1)
+            at.append(8 * (begins[i] + 8 * further[i]) + offsets)
+            to.append(out[i] + blocks)
+            left.append(np.minimum(sizes[i] - blocks, BLOCK))
+        at, to, left = map(np.concatenate, (at, to, left))
+        order = np.argsort(-left, kind="stable")
+        at, to, left = at[order], to[order], left[order]
+        ids, mask, empty = np.empty(int(sizes.sum()), "<u4"), np.int64((1 << self.bits) - 1), 64 - self.bits
+        for i, n in enumerate(np.searchsorted(-left, -np.arange(BLOCK)).tolist()):  # blocks with more than i ids
+            if not n:
+                break
+            now = at[:n]
+            entry = self.table[(pairs[now >> 5] >> (empty - (now & 31)).astype(np.uint64)).astype(np.int64) & mask]
+            ids[to[:n] + i] = entry >> 6
+            now += entry & 63
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -142,50 +153,63 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary, crc long")
 
 
+def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Documents in runs of about a frame, with the ids of all and their numbers."""
+    for batch in batches:
+        sizes = np.array([len(x.as_buffer()) // 4 for x in batch.column(column)], np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // FRAME)) + 1
+        for first, last in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)]):
+            run = batch.slice(first, last - first)
+            yield run, np.frombuffer(b"".join(run.column(column).to_pylist()), "<u4"), sizes[first:last]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            if len(found) > len(total):
-                total, found = found, total
-            total[: len(found)] += found
+    for _, ids, _ in _runs(batches, "ids"):
+        found = np.bincount(ids)
+        if len(found) > len(total):
+            total, found = found, total
+        total[: len(found)] += found
     ids = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], names=["id", "n"])
 
 
 def write_ids(ids: DataFrame, folder: str) -> None:
     """Write a table as ``token_ids`` returns it to a new folder."""
-    ids = written(ids, "token-ids")
+    ids = written(ids, "token-ids", "zstd")
     counts = ids.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).orderBy("n", "id").toPandas()
     lengths = code_lengths(counts["n"].to_numpy(np.int64))  # one row for each id of the vocabulary
     code = Code(counts["id"].to_numpy(np.int64), lengths)
     table = ids.sparkSession.createDataFrame(list(zip(counts["id"].tolist(), lengths.tolist())), "id long, length long")
     table.coalesce(1).write.parquet(f"{folder}/codes")
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, found, sizes in _runs(batches, "ids"):
+            yield pa.RecordBatch.from_arrays([run.column("doc_id"), run.column("crc"), pa.array(sizes), pa.array(code.encode(found, sizes), pa.binary())],
+                                             names=["doc_id", "crc", "n", "codes"])
+
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def close() -> pa.RecordBatch:
-            all_ids = np.frombuffer(b"".join(x[1] for x in held), "<u4")
-            found = np.array([(i or 0, i is not None, len(x) // 4, crc) for i, x, crc in held], DOCUMENT)
-            data, offsets = code.encode(all_ids)
-            head = struct.pack(HEADER, MARK, part, number, len(held), len(all_ids), len(data))
-            frame = b"".join([head, found.tobytes(), offsets.astype("<u8").tobytes(), data])
+            found = np.array([(i or 0, i is not None, n, len(codes), crc) for i, crc, n, codes in held], DOCUMENT)
+            data = b"".join(codes for *_, codes in held)
+            frame = struct.pack(HEADER, MARK, part, number, len(held), size, len(data)) + found.tobytes() + data
             return pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], names=["frame"])
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 held.append(row)
-                size += len(row[1]) // 4
+                size += row[2]
                 if size >= FRAME:
                     yield close()
                     number, held, size = number + 1, [], 0
         if held:
             yield close()
 
-    laid = ids.repartitionByRange("doc_id", "crc").sortWithinPartitions("doc_id", "crc", "ids")
-    rows = laid.select("doc_id", "ids", "crc").mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
+    coded = ids.mapInArrow(encode, "doc_id long, crc long, n long, codes binary")
+    laid = coded.repartitionByRange("doc_id", "crc").sortWithinPartitions("doc_id", "crc", "codes")
+    rows = laid.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
     rows.write.option("maxRecordsPerFile", FRAMES_IN_FILE).text(f"{folder}/ids", lineSep="\n")
 
 
@@ -197,8 +221,7 @@ def _frames(content: memoryview) -> Iterator[tuple[tuple, int]]:
         if head[0] != MARK:
             raise ValueError("not a file of token ids")
         yield head, at + struct.calcsize(HEADER)
-        _, _, _, docs, n, size = head
-        at += struct.calcsize(HEADER) + docs * DOCUMENT.itemsize + 8 * -(-n // BLOCK) + size + 1
+        at += struct.calcsize(HEADER) + head[3] * DOCUMENT.itemsize + head[5] + 1
 
 
 def read_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,16 +249,15 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
                 content, start = memoryview(value.as_buffer()), starts[path.as_py()]
                 for (_, _, _, docs, n, size), at in _frames(content):
                     table = np.frombuffer(content, DOCUMENT, docs, at)
-                    at += table.nbytes
-                    offsets = np.frombuffer(content, "<u8", -(-n // BLOCK), at)
-                    ids = code.decode(content[at + offsets.nbytes : at + offsets.nbytes + size], offsets, n).tobytes()
-                    ends = np.cumsum(table["n"].astype(np.int64))
+                    data = bytes(content[at + table.nbytes : at + table.nbytes + size])
+                    ids = code.decode(data, np.cumsum(table["size"]) - table["size"], table["n"]).tobytes()
+                    ends = np.cumsum(table["n"])
                     texts = [ids[4 * (e - k) : 4 * e] for e, k in zip(ends.tolist(), table["n"].tolist())]
                     if [zlib.crc32(x) for x in texts] != table["crc"].tolist():
                         raise ValueError(f"damaged token ids in {path}")
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(table["doc_id"], mask=table["has_id"] == 0), pa.array(start + ends - table["n"].astype(np.int64)),
-                         pa.array(table["n"].astype(np.int64)), pa.array(texts, pa.binary())],
+                        [pa.array(table["doc_id"], mask=table["has_id"] == 0), pa.array(start + ends - table["n"]),
+                         pa.array(table["n"]), pa.array(texts, pa.binary())],
                         names=["doc_id", "start", "n_tokens", "ids"])
                     start += n
 

@@ -34,20 +34,20 @@ def test_lengths_form_a_code_and_match_huffman_where_the_limit_does_not_bind(cou
     assert tight.max() <= 8 and sum(2.0**-tight) == 1
 
 
-@pytest.mark.parametrize("n", [0, 1, 2, 1023, 1024, 1025, 40_000])
-def test_ids_come_back(n, monkeypatch):
-    monkeypatch.setattr(idfiles, "FRAME", 8192)
-    rng = np.random.default_rng(n)
-    ids = np.minimum(rng.zipf(1.3, n), 70_000)
+@pytest.mark.parametrize("sizes", [[], [1], [1, 1], [1024, 1, 1023], [1025, 2048, 3], [40_000, 5, 0, 7]])
+def test_ids_come_back(sizes):
+    sizes = np.array(sizes, np.int64)
+    rng = np.random.default_rng(int(sizes.sum()))
+    ids = np.minimum(rng.zipf(1.3, sizes.sum()), 70_000)
     known, counts = np.unique(ids, return_counts=True)
     order = np.argsort(counts, kind="stable")
     code = idfiles.Code(known[order], idfiles.code_lengths(counts[order]))
-    data, offsets = code.encode(ids)
-    assert len(offsets) == -(-n // idfiles.BLOCK)
-    assert (code.decode(data, offsets, n) == ids).all()
+    coded = code.encode(ids, sizes)
+    lengths = np.array([len(x) for x in coded], np.int64)
+    assert (code.decode(b"".join(coded), np.cumsum(lengths) - lengths, sizes) == ids).all()
 
 
-def test_files_return_every_document(spark, tmp_path, monkeypatch):
+def test_files_return_every_document(spark, tmp_path):
     texts = ["The cat sat.", "", None, "the the the", "word " * 3000, "Éa!", "The cat sat."]
     ids = [5, 3, 9, None, 1, None, 5]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

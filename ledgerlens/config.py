@@ -166,23 +166,24 @@ EMBED_DIM = 10
 class BoostSettings:
     """Gradient-boosted tree settings for the cross-validated model.
 
-    ``feature_fraction`` of the features is drawn for each tree.  Training
-    stops once ``patience`` rounds have brought no better held-out AUC.
-    ``most_training_rows`` bounds the labelled rows that trees are fitted on;
-    beyond it the rows with the smallest user hashes are taken.
+    ``feature_fraction`` of the features is drawn for each split.  Of at most
+    ``max_rounds`` trees those are kept that come before ``patience`` rounds
+    without a better held-out AUC.
     """
 
     folds: int = 5
     seed: int = 2020
-    step_size: float = 0.01
-    max_rounds: int = 5000
-    patience: int = 200
-    max_depth: int = 8
-    max_leaves: int = 68
+    step_size: float = 0.15
+    max_rounds: int = 25
+    patience: int = 10
+    max_depth: int = 4
     feature_fraction: float = 0.4
     min_rows_per_leaf: int = 25
-    max_bins: int = 64
-    most_training_rows: int = 50_000
+    max_bins: int = 32
+
+
+# Many small steps: slower by about the number of rounds, for a last gain in AUC.
+PATIENT_BOOST = BoostSettings(step_size=0.01, max_rounds=5000, patience=200, max_depth=8)
 
 
 @dataclass(frozen=True)

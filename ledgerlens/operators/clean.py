@@ -56,27 +56,27 @@ def ordinal_quarantine(tables: Mapping[str, DataFrame], columns: Sequence[str] =
     return out.select(key, "source", "column", "value")
 
 
-def dense_codes(df: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
-    """Replace each value of ``columns`` by its 0-based rank among the column's distinct values.
+def code_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column, value, code): each value's 0-based rank among its column's distinct values.
 
     Values are ordered by code point (Spark compares strings as UTF-8 bytes,
-    which is code-point order).  The dictionary holds distinct values only;
-    ranks are assigned per column and joined back.  A dictionary up to
-    ``MAX_BROADCAST_DICTIONARY`` entries (measured, not assumed) is broadcast
+    which is code-point order).
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    rank = Window.partitionBy("column").orderBy("value")
+    return df.select(F.inline(pairs)).distinct().select("column", "value", (F.row_number().over(rank) - 1).cast("int").alias("code"))
+
+
+def with_codes(df: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the values of ``columns`` by their codes; a value that the dictionary lacks becomes null.
+
+    The dictionary is read once per column, so write it first.  Up to
+    ``MAX_BROADCAST_DICTIONARY`` entries (measured, not assumed) it is broadcast,
     so the wide profile table is never shuffled for it.
     """
-    if not columns:
-        return df
-    pairs = F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("string").alias("_val")) for c in columns])
-    distinct_vals = df.select(F.inline(pairs)).distinct()
-    rank = Window.partitionBy("_col").orderBy("_val")
-    dictionary = distinct_vals.select("_col", "_val", (F.row_number().over(rank) - 1).cast("int").alias("_code"))
-    # The dictionary is read once per column.
-    dictionary = stored(dictionary, "codes")
-    size = dictionary.count()
-    out = df
+    out, size = df, dictionary.count()
     for c in columns:
-        d = dictionary.where(F.col("_col") == c).select(F.col("_val").alias(f"_v_{c}"), F.col("_code").alias(f"_c_{c}"))
+        d = dictionary.where(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
         if size <= MAX_BROADCAST_DICTIONARY:
             d = F.broadcast(d)
         out = out.join(d, out[c].cast("string").eqNullSafe(d[f"_v_{c}"]), "left")
@@ -84,19 +84,26 @@ def dense_codes(df: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFr
     return out
 
 
-def label_encode(df: DataFrame, columns: Sequence[str], missing_as_text: Sequence[str] = NOMINAL_MISSING_AS_TEXT,
-                 key: str = KEY) -> DataFrame:
-    """Dense codes for nominal columns, fitted on all rows given.
+def dense_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each value of ``columns`` by its code, fitted on the rows given."""
+    return with_codes(df, stored(code_dictionary(df, columns), "codes"), columns) if columns else df
+
 
-    Missing values (null or ``\\N``) of ``missing_as_text`` read as ``\\N``;
-    nulls elsewhere read as 'nan'.  Both then are ordinary values.
+def nominal_text(df: DataFrame, columns: Sequence[str], missing_as_text: Sequence[str] = NOMINAL_MISSING_AS_TEXT) -> DataFrame:
+    """Turn missing values of nominal columns into ordinary ones.
+
+    Null or ``\\N`` in ``missing_as_text`` reads as ``\\N``; nulls elsewhere read as 'nan'.
     """
-    filled = df.withColumns({
+    return df.withColumns({
         c: (F.when(is_missing(F.col(c)), F.lit(MISSING_TEXT)).otherwise(F.col(c)) if c in missing_as_text
             else F.coalesce(F.col(c), F.lit("nan")))
         for c in columns
     })
-    return dense_codes(filled, columns, key)
+
+
+def label_encode(df: DataFrame, columns: Sequence[str], missing_as_text: Sequence[str] = NOMINAL_MISSING_AS_TEXT) -> DataFrame:
+    """Dense codes for nominal columns, fitted on all rows given; missing values count as ordinary ones."""
+    return dense_codes(nominal_text(df, columns, missing_as_text), columns)
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = (KEY,)) -> list[str]:

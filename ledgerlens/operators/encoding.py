@@ -79,15 +79,22 @@ def target_encode_oof(labelled: DataFrame, features: Sequence[str], fold: str =
     return joined.select(key, fold, "feature", enc.cast("double").alias("encoding"))
 
 
+def category_means(labelled: DataFrame, features: Sequence[str], key: str = KEY, label: str = LABEL) -> DataFrame:
+    """(feature, value, mean): the mean label of every value."""
+    return _long(labelled, features, key, [label]).where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.avg(label).alias("mean"))
+
+
+def encode_with_means(df: DataFrame, means: DataFrame, features: Sequence[str], prior: float, key: str = KEY) -> DataFrame:
+    """(user, feature, encoding) from a table of means; ``prior`` where a value is null or has no mean."""
+    joined = _long(df, features, key, []).join(_maybe_broadcast(means), ["feature", "value"], "left")
+    return joined.select(key, "feature", F.coalesce(F.col("mean"), F.lit(prior)).cast("double").alias("encoding"))
+
+
 def target_encode_holdout(labelled: DataFrame, scored: DataFrame, features: Sequence[str], key: str = KEY,
                           label: str = LABEL, prior: float | None = None) -> DataFrame:
     """(user, feature, encoding) for ``scored`` rows: mean label of the value over all labelled rows."""
     prior = global_mean(labelled, label) if prior is None else prior
-    stats = _long(labelled, features, key, [label]).where(F.col("value").isNotNull()).groupBy(
-        "feature", "value").agg(F.avg(label).alias("_m"))
-    long = _long(scored, features, key, [])
-    joined = long.join(_maybe_broadcast(stats), ["feature", "value"], "left")
-    return joined.select(key, "feature", F.coalesce(F.col("_m"), F.lit(prior)).cast("double").alias("encoding"))
+    return encode_with_means(scored, category_means(labelled, features, key, label), features, prior, key)
 
 
 def encoding_wide(long: DataFrame, features: Sequence[str], key: str = KEY, suffix: str = "_label_kfold_mean") -> DataFrame:

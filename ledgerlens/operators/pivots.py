@@ -8,8 +8,6 @@ broadcast, since a code vocabulary is small but not promised to be.
 
 from __future__ import annotations
 
-import hashlib
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -69,55 +67,25 @@ def last_seen_pivot_long(log: DataFrame, dims: Sequence[str], key: str = KEY) ->
     return pivot_long(log, dims, measures, ["timestamp"], {"timestamp_max": F.lit(0).cast("long")}, key)
 
 
-def column_names(categories: Sequence[str]) -> dict[str, str]:
-    """A part of a column name for each category, unique also where letter case doesn't count.
+def pivot_cells(log: DataFrame, amount_dims: Sequence[str], time_dims: Sequence[str], key: str = KEY) -> DataFrame:
+    """(user, pivots): each user's cells as (name, value) pairs, ascending by name.
 
-    Signs become underscores.  Categories that then look alike get a piece of
-    their own hash, so a name never depends on which of them came first.
+    A category C of dimension D in which the user has a row gives
+    ``user_D_C_amount_<count|sum|max|min>`` and, for ``time_dims``,
+    ``user_D_C_timestamp_max``.  A name that isn't listed means 0.  Categories
+    never become columns, so their number doesn't matter to the plan, and a user
+    holds only the cells of categories that the user has.
     """
-    plain = {c: "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in c) for c in categories}
-    uses = Counter(p.lower() for p in plain.values())
-    return {c: p if uses[p.lower()] == 1 else f"{p}_{hashlib.md5(c.encode()).hexdigest()[:10]}" for c, p in plain.items()}
-
-
-def wide_pivot_columns(vocab: dict[str, list[str]], amount_dims: Sequence[str], time_dims: Sequence[str]) -> list[Column]:
-    """Conditional aggregates giving one column per (dimension, category, measure).
-
-    Names follow ``user_<dim>_<category>_amount_<count|sum|max|min>`` and
-    ``user_<dim>_<category>_timestamp_max``.  Empty cells are filled with 0
-    by the caller after the aggregate (a user with no rows stays null).
-    """
-    cols: list[Column] = []
-    seen: set[str] = set()
-
-    def add(c: Column, name: str):
-        if name in seen:
-            raise ValueError(f"pivot column name collision: {name}")
-        seen.add(name)
-        cols.append(c.alias(name))
-
-    for d in amount_dims:
-        names = column_names(vocab.get(d, []))
-        for cat in vocab.get(d, []):
-            hit = F.col(d) == F.lit(cat)
-            amt = F.when(hit, F.col("amount"))
-            base = f"user_{d}_{names[cat]}_amount"
-            add(F.count(amt), f"{base}_count")
-            add(F.coalesce(F.sum(amt), F.lit(0.0)), f"{base}_sum")
-            add(F.coalesce(F.max(amt), F.lit(0.0)), f"{base}_max")
-            add(F.coalesce(F.min(amt), F.lit(0.0)), f"{base}_min")
-    for d in time_dims:
-        names = column_names(vocab.get(d, []))
-        for cat in vocab.get(d, []):
-            hit = F.col(d) == F.lit(cat)
-            add(F.coalesce(F.max(F.when(hit, F.col("timestamp"))), F.lit(0).cast("long")),
-                f"user_{d}_{names[cat]}_timestamp_max")
-    return cols
-
-
-def collect_vocabulary(log: DataFrame, dims: Sequence[str]) -> dict[str, list[str]]:
-    """Bring the categories to the driver: a wide pivot has columns for each, so they must be known when it is planned."""
-    out: dict[str, list[str]] = {d: [] for d in dims}
-    for row in category_vocabulary(log, dims).orderBy("dimension", "category").collect():
-        out[row["dimension"]].append(row["category"])
-    return out
+    dims = sorted({*amount_dims, *time_dims})
+    found = _stack(log, dims, key, ["amount", "timestamp"]).groupBy(key, "dimension", "category").agg(
+        F.count("amount").alias("count"), F.sum("amount").alias("sum"), F.max("amount").alias("max"), F.min("amount").alias("min"),
+        F.max("timestamp").alias("time"))
+
+    def cell(column: str, name: str) -> Column:
+        return F.struct(F.concat(F.lit("user_"), "dimension", F.lit("_"), "category", F.lit(f"_{name}")).alias("name"),
+                        F.coalesce(F.col(column).cast("double"), F.lit(0.0)).alias("value"))
+
+    none = F.array().cast("array<struct<name: string, value: double>>")
+    amounts = F.when(F.col("dimension").isin(*amount_dims), F.array(*[cell(c, f"amount_{c}") for c in ("count", "sum", "max", "min")])).otherwise(none)
+    times = F.when(F.col("dimension").isin(*time_dims), F.array(cell("time", "timestamp_max"))).otherwise(none)
+    return found.select(key, F.concat(amounts, times).alias("c")).groupBy(key).agg(F.array_sort(F.flatten(F.collect_list("c"))).alias("pivots"))

@@ -38,20 +38,27 @@ def cross_key_columns(pairs: Sequence[tuple[str, str]]) -> dict[str, Column]:
     return {f"{a}_{b}": cross_key(F.col(a), F.col(b)) for a, b in pairs}
 
 
-def frequency_encode(df: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:
-    """``<col>_count``: rows sharing the row's value of each column (a null is its own value).
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column, value, count): rows holding each value of each column, nulls included."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
+    return df.select(F.inline(pairs)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
+
+
+def with_value_counts(df: DataFrame, counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<col>_count`` from a table of counts; a value that the table lacks counts 0.
 
-    Each column's counts come from a partial aggregate and are joined back.
     A few values can hold most rows (large cities), so a hash join on the
-    value would put those rows in one task; the count table has one row per
-    distinct value, and after checking its size it is broadcast instead.
+    value would put those rows in one task; the table has one row per distinct
+    value, and after checking its size it is broadcast instead.
     """
-    out = df
+    out, small = df, counts.count() <= MAX_BROADCAST_KEYS
     for c in columns:
-        counts = df.groupBy(c).agg(F.count(F.lit(1)).alias(f"{c}_count"))
-        n = counts.count()
-        counts = counts.withColumnRenamed(c, f"_k_{c}")
-        if n <= MAX_BROADCAST_KEYS:
-            counts = F.broadcast(counts)
-        out = out.join(counts, out[c].eqNullSafe(counts[f"_k_{c}"]), "left").drop(f"_k_{c}")
+        own = counts.where(F.col("column") == c).select(F.col("value").alias(f"_k_{c}"), F.col("count").alias(f"_n_{c}"))
+        out = out.join(F.broadcast(own) if small else own, out[c].cast("string").eqNullSafe(F.col(f"_k_{c}")), "left")
+        out = out.withColumn(f"{c}_count", F.coalesce(f"_n_{c}", F.lit(0).cast("long"))).drop(f"_k_{c}", f"_n_{c}")
     return out
+
+
+def frequency_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``<col>_count``: rows sharing the row's value of each column (a null is its own value)."""
+    return with_value_counts(df, value_counts(df, columns), columns)

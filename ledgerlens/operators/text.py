@@ -82,6 +82,11 @@ def _maybe_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_VOCABULARY) -> Da
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def idf() -> Column:
+    """Smoothed inverse document frequency from ``n_docs`` and ``doc_freq``."""
+    return F.log((1 + F.col("n_docs")) / (1 + F.col("doc_freq"))) + 1
+
+
 def tfidf_weights(counts: DataFrame, vocab: DataFrame, n_docs: DataFrame, key: str = KEY) -> DataFrame:
     """(source, user, token, weight): count * (ln((1+N)/(1+df)) + 1), L2-normalised per user.
 
@@ -90,10 +95,8 @@ def tfidf_weights(counts: DataFrame, vocab: DataFrame, n_docs: DataFrame, key: s
     a size check; the norm is a per-(source, user) window over at most the
     vocabulary size.
     """
-    idf = vocab.join(n_docs, "source").select(
-        "source", "token",
-        (F.log((1 + F.col("n_docs")) / (1 + F.col("doc_freq"))) + 1).alias("_idf"))
-    raw = counts.join(_maybe_broadcast(idf), ["source", "token"]).withColumn("_w", F.col("count") * F.col("_idf"))
+    weights = vocab.join(n_docs, "source").select("source", "token", idf().alias("_idf"))
+    raw = counts.join(_maybe_broadcast(weights), ["source", "token"]).withColumn("_w", F.col("count") * F.col("_idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("source", key)))
     return raw.select("source", key, "token", (F.col("_w") / norm).alias("weight"))
 

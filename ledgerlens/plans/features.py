@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +42,12 @@ def behaviour_embeddings_long(spark: SparkSession, op: DataFrame, kind: str, sou
                               dim: int = C.EMBED_DIM, counts: DataFrame | None = None) -> DataFrame:
     """(user, source, svd_0..svd_{dim-1}) for every user with an operation row."""
     long, vocab = embedding_matrix(op, kind, sources, counts)
-    long = stored(long, "embedding-matrix")
     sizes = {r["source"]: r["n"] for r in vocab.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     users = op.select(C.KEY).distinct()
     parts = []
     for s in sources:
-        part = long.where(F.col("source") == s).drop("source")
-        v = S.right_singular_vectors(part, int(sizes.get(s, 0)), dim)
-        proj = S.project(spark, part, v, "svd_")
+        rows = stored(S.sparse_rows(long.where(F.col("source") == s)), "embedding-matrix")
+        proj = S.project(rows, S.right_singular_vectors(rows, int(sizes.get(s, 0)), dim), "svd_")
         emb = users.join(proj, C.KEY, "left").select(
             C.KEY, F.lit(s).alias("source"),
             *[F.coalesce(F.col(f"svd_{j}"), F.lit(0.0)).alias(f"svd_{j}") for j in range(dim)])
@@ -57,21 +58,46 @@ def behaviour_embeddings_long(spark: SparkSession, op: DataFrame, kind: str, sou
     return out
 
 
-def behaviour_embeddings_wide(spark: SparkSession, op: DataFrame, sources=C.EMBED_SOURCES,
-                              dim: int = C.EMBED_DIM) -> DataFrame:
-    """The forty embedding columns per user with operation rows.
+def embedding_axes(spark: SparkSession, op: DataFrame, sources=C.EMBED_SOURCES, dim: int = C.EMBED_DIM) -> DataFrame:
+    """What the embeddings learn: (source, token, idf, tfidf, count), the last two with the token's place on each axis."""
+    counts = stored(TX.term_counts(op, sources), "term-counts")
+    matrices = {kind: embedding_matrix(op, kind, sources, counts) for kind in EMBED_KINDS}
+    vocab = matrices["count"][1]
+    sizes = {r["source"]: r["n"] for r in vocab.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def place(kind: str, source: str) -> DataFrame:
+        rows = stored(S.sparse_rows(matrices[kind][0].where(F.col("source") == source)), "embedding-matrix")
+        v = S.right_singular_vectors(rows, int(sizes.get(source, 0)), dim)
+        return spark.createDataFrame([(kind, source, i, row) for i, row in enumerate(v.tolist())],
+                                     "kind string, source string, token_index int, axes array<double>")
+
+    # Each search is a chain of short passes, so all run side by side.
+    with ThreadPoolExecutor() as pool:
+        places = reduce(DataFrame.unionByName, pool.map(place, *zip(*((k, s) for k in EMBED_KINDS for s in sources))))
+    axes = places.groupBy("source", "token_index").agg(*[F.first(F.when(F.col("kind") == k, F.col("axes")), True).alias(k) for k in EMBED_KINDS])
+    idf = vocab.join(TX.document_counts(op, sources), "source").select("source", "token", "token_index", TX.idf().alias("idf"))
+    return idf.join(axes, ["source", "token_index"]).select("source", "token", "idf", *EMBED_KINDS)
+
+
+def embed(op: DataFrame, axes: DataFrame, sources=C.EMBED_SOURCES, dim: int = C.EMBED_DIM) -> DataFrame:
+    """The forty embedding columns per user with operation rows, from fitted axes; tokens without a place don't count.
 
     ``svd_tfidf_<source>_<i>`` then ``svd_countvec_<source>_<i>``.
     """
-    out = None
-    counts = stored(TX.term_counts(op, sources), "term-counts")
-    for kind, prefix in EMBED_KINDS.items():
-        long = behaviour_embeddings_long(spark, op, kind, sources, dim, counts)
-        for s in sources:
-            block = long.where(F.col("source") == s).select(
-                C.KEY, *[F.col(f"svd_{j}").alias(f"{prefix}_{s}_{j}") for j in range(dim)])
-            out = block if out is None else out.join(block, C.KEY, "full")
-    return out
+    counts = TX.term_counts(op, sources).withColumnRenamed("count", "n")
+    weighted = {"tfidf": F.col("n") * F.col("idf"), "count": F.col("n")}
+    names = {f"{EMBED_KINDS[k]}_{s}_{j}": (k, s, j) for k in EMBED_KINDS for s in sources for j in range(dim)}
+    sums = counts.join(axes, ["source", "token"]).groupBy(C.KEY).agg(
+        *[F.sqrt(F.sum(F.when(F.col("source") == s, F.pow(weighted["tfidf"], 2)))).alias(f"norm_{s}") for s in sources],
+        *[F.sum(F.when(F.col("source") == s, weighted[k] * F.col(k)[j])).alias(name) for name, (k, s, j) in names.items()])
+    scaled = [(F.col(name) / F.col(f"norm_{s}") if k == "tfidf" else F.col(name)).alias(name) for name, (k, s, _) in names.items()]
+    users = op.select(C.KEY).distinct()  # a user without a known token has a place too: 0 on every axis
+    return users.join(sums.select(C.KEY, *scaled), C.KEY, "left").select(C.KEY, *[F.coalesce(name, F.lit(0.0)).alias(name) for name in names])
+
+
+def behaviour_embeddings_wide(spark: SparkSession, op: DataFrame) -> DataFrame:
+    """The forty embedding columns, fitted on the operations given."""
+    return embed(op, stored(embedding_axes(spark, op), "axes"))
 
 
 # ----------------------------------------------------------------------------- feature matrix
@@ -118,11 +144,8 @@ def log_ratio_columns() -> dict:
 
 
 def pivot_block(trans: DataFrame) -> DataFrame:
-    """Wide zero-filled amount and last-seen pivots, one aggregate over the filled log."""
-    filled = L.fill_categories(trans)
-    dims = sorted(set(C.AMOUNT_PIVOT_DIMENSIONS) | set(C.LAST_SEEN_DIMENSIONS))
-    vocab = P.collect_vocabulary(filled, dims)
-    return filled.groupBy(C.KEY).agg(*P.wide_pivot_columns(vocab, C.AMOUNT_PIVOT_DIMENSIONS, C.LAST_SEEN_DIMENSIONS))
+    """Amount and last-seen pivots as one column of named cells."""
+    return P.pivot_cells(L.fill_categories(trans), C.AMOUNT_PIVOT_DIMENSIONS, C.LAST_SEEN_DIMENSIONS)
 
 
 def windowed_block(trans: DataFrame) -> DataFrame:
@@ -131,18 +154,19 @@ def windowed_block(trans: DataFrame) -> DataFrame:
     return A.windowed_stats_wide(trans, specs)
 
 
-def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op: DataFrame,
-                   cfg: C.PipelineConfig = C.PipelineConfig(), with_embeddings: bool = True,
-                   stage_dir: str | None = None) -> DataFrame:
-    """One wide row per profile user: profile arithmetic, log aggregates, pivots, embeddings.
+def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op: DataFrame, with_embeddings: bool = True,
+                   stage_dir: str | None = None, counts: DataFrame | None = None, axes: DataFrame | None = None) -> DataFrame:
+    """One row per profile user: profile arithmetic, log aggregates, pivots, embeddings.
 
     Blocks are per-user aggregates joined to the profile on the user key.
-    A user absent from a block gets null in all its columns.  Text columns
-    left in the profile are replaced by dense codes.  With
-    ``stage_dir`` each block is written there and read back before the
-    joins: every block then runs as its own small plan, a lost executor
-    costs one block rather than the whole matrix, and the final join plan
-    starts from stored columns.
+    A user absent from a block gets null in all its columns.  The pivots are one
+    column of (name, value) pairs, since their categories have no bound.  Text
+    columns left in the profile are replaced by dense codes.  ``counts`` and
+    ``axes`` are frequencies and embedding axes fitted before; by default they
+    are fitted on the rows given.  With ``stage_dir`` each block is written
+    there and read back before the joins: every block then runs as its own
+    small plan, a lost executor costs one block rather than the whole matrix,
+    and the final join plan starts from stored columns.
     """
     def stage(df: DataFrame, name: str) -> DataFrame:
         if stage_dir is None:
@@ -154,7 +178,7 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
     from ..operators.clean import encode_string_columns
 
     base = profile.drop("service3_level").withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[:3]))
-    base = PR.frequency_encode(base, C.FREQUENCY_COLUMNS)
+    base = PR.with_value_counts(base, PR.value_counts(base, C.FREQUENCY_COLUMNS) if counts is None else counts, C.FREQUENCY_COLUMNS)
     base = base.withColumns(PR.product_columns(base, C.PRODUCT_PAIRS))
     base = base.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[3:]))
     # Text columns exist only in the profile; encoding them here keeps the
@@ -163,11 +187,11 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
     blocks = [
         stage(trans_block(trans), "trans_block"),
         stage(A.activity_profile(op), "activity_block"),
-        stage(pivot_block(trans), "pivot_block"),
         stage(windowed_block(trans), "windowed_block"),
+        stage(pivot_block(trans), "pivot_block"),
     ]
     if with_embeddings:
-        blocks.append(stage(behaviour_embeddings_wide(spark, op), "embedding_block"))
+        blocks.append(stage(embed(op, axes) if axes is not None else behaviour_embeddings_wide(spark, op), "embedding_block"))
     out = base
     for b in blocks:
         out = out.join(b, C.KEY, "left")

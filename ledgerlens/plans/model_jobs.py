@@ -9,6 +9,7 @@ them instead of training again.  ``fresh=True`` forces a new run.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from ..sources.tables import RawTables
 from ..operators import drift
 from ..operators import logs as L
 from ..operators.clean import stacked_profiles
-from .features import behaviour_embeddings_wide, feature_matrix, log_ratio_columns, trans_block
+from . import fitted
+from .features import behaviour_embeddings_wide, feature_matrix, log_ratio_columns, pivot_block, trans_block
 from .prepare import prepare_tables as prepare_stage
-from .scoring import average_over_seeds, read_outputs, run_features, run_scoring, write_model_sets, write_outputs
+from .scoring import average_over_seeds, run_features, run_scoring, state_folders, write_model_sets, write_outputs, written_scores
 from ..operators import aggregates as A
 
 
@@ -46,7 +48,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Embeddings are left out, since their axes have no meaning of their own.
     """
     features = feature_matrix_job(spark, data_dir, with_embeddings=False)
-    return drift.feature_drift(features, F.col(C.LABEL).isNotNull(), [c for c in features.columns if c not in (C.KEY, C.LABEL)])
+    columns = [c for c in features.columns if c not in (C.KEY, C.LABEL, "pivots")]
+    return drift.feature_drift(features, F.col(C.LABEL).isNotNull(), columns, "pivots")
 
 
 def _profile_users(raw: RawTables) -> DataFrame:
@@ -125,9 +128,9 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 457, fresh: bool =
     return spark.read.schema(ranking.schema).csv(path, header=True)
 
 
-def risk_scores(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
+def risk_scores(spark: SparkSession, data_dir: str, fresh: bool = False, run_date: datetime.date | None = None) -> DataFrame:
     """The whole run: a risk probability per unlabelled user, with all outputs written."""
-    return fold_scores_sink(spark, data_dir, fresh).where("file = 'sub'").select(C.KEY, "prob")
+    return fold_scores_sink(spark, data_dir, fresh, run_date).where("file = 'sub'").select(C.KEY, "prob")
 
 
 def resume_cv_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +138,12 @@ def resume_cv_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_scores(spark, data_dir)
 
 
-def fold_scores_sink(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
-    """Scores of unlabelled and labelled users, written as CSV in folders named by AUC and date, and read back."""
-    return read_outputs(run_scoring(spark, data_dir, resume=not fresh))
+def fold_scores_sink(spark: SparkSession, data_dir: str, fresh: bool = False, run_date: datetime.date | None = None) -> DataFrame:
+    """Scores of unlabelled and labelled users, written as CSV in folders named by AUC and run date, and read back.
+
+    ``run_date`` is today by default.
+    """
+    return written_scores(run_scoring(spark, data_dir, resume=not fresh), run_date)
 
 
 def seed_averaged_scores(spark: SparkSession, data_dir: str, seeds: tuple[int, ...] = (2020, 2021)) -> DataFrame:
@@ -145,6 +151,26 @@ def seed_averaged_scores(spark: SparkSession, data_dir: str, seeds: tuple[int, .
     return average_over_seeds(spark, data_dir, seeds)
 
 
+def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the users in ``testb_*`` from a state that was learned from the ``train_*`` tables alone.
+
+    The state is kept under the checkpoint folder and used again for the same tables, settings and code.
+    """
+    raw, states = RawTables(spark, data_dir), state_folders(spark, data_dir)
+    if states.finished("state") is None:
+        folder = states.new("state")
+        fitted.fit(spark, raw.train_label, raw.train_base, raw.train_trans, raw.train_op, folder)
+        states.finish(folder, spark.range(1))
+    scores = stored(fitted.score(spark, states.finished("state"), raw.testb_base, raw.testb_trans, raw.testb_op), "new-user-scores")
+    return scores.select(C.KEY, "prob")
+
+
+def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amount and last-seen pivots as one list of named cells per user."""
+    raw = RawTables(spark, data_dir)
+    return pivot_block(L.timed_trans_log(raw.train_trans, raw.testb_trans))
+
+
 def export_model_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model inputs written as a training and a scoring table, with a manifest of both."""
     _, features = run_features(spark, data_dir, resume=True)

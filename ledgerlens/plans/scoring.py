@@ -22,6 +22,7 @@ from ..operators import boosting as B
 from ..operators import encoding as E
 from ..operators import evaluation as EV
 from ..operators import profile as PR
+from ..operators import vectors as V
 from ..session import ensure_checkpoint_dir, work_dir
 from ..sources.tables import table_path
 from .encode_jobs import encoding_frame
@@ -29,6 +30,10 @@ from .features import feature_matrix
 from .prepare import prepare_tables
 
 NON_FEATURES = (C.KEY, C.LABEL, "split", "fold", "model_fold", "service3_level")
+# The column of named cells; every name is a model input of its own.
+CELLS = "pivots"
+# Labelled rows that a task holds while trees are fitted.
+ROWS_IN_TASK = 10_000
 
 # Stored features and folds are used again only by the same code in these folders.
 CODE_FOLDERS = ("functions", "operators", "plans", "sources")
@@ -42,7 +47,6 @@ class ScoringRun:
     features: DataFrame
     folds: list[B.FoldResult]
     store: B.FoldStore
-    feature_names: list[str]
 
     def fold_table(self) -> DataFrame:
         spark = self.features.sparkSession
@@ -96,7 +100,8 @@ def input_fingerprint(spark: SparkSession, data_dir: str, cfg: C.PipelineConfig)
     """Hash of the raw tables' paths, sizes and modification times, the feature settings and this package's code."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [repr(replace(cfg, boost=C.BoostSettings())), *(p.read_text() for p in sorted(Path(C.__file__).parent.glob("*/*.py")) if p.parent.name in CODE_FOLDERS)]
+    parts = [repr(replace(cfg, boost=C.BoostSettings())), Path(C.__file__).read_text(),
+             *(p.read_text() for p in sorted(Path(C.__file__).parent.glob("*/*.py")) if p.parent.name in CODE_FOLDERS)]
     for name in C.RAW_TABLES:
         p = jvm.org.apache.hadoop.fs.Path(table_path(spark, data_dir, name))
         fs = p.getFileSystem(conf)
@@ -114,7 +119,7 @@ def build_features(spark: SparkSession, data_dir: str, root: str, cfg: C.Pipelin
     op = spark.read.parquet(f"{root.rstrip('/')}/prepared/op")
     keyed = profile.withColumns(PR.cross_key_columns(C.CROSS_KEY_PAIRS))
     enc = encoding_frame(keyed, cfg).drop("fold")
-    matrix = feature_matrix(spark, profile, trans, op, cfg, stage_dir=f"{root.rstrip('/')}/blocks").join(
+    matrix = feature_matrix(spark, profile, trans, op, stage_dir=f"{root.rstrip('/')}/blocks").join(
         enc, C.KEY, "left")
     matrix.write.parquet(path)
     return spark.read.parquet(path)
@@ -145,6 +150,11 @@ def run_features(spark: SparkSession, data_dir: str, root: str | None = None, cf
     return root.rstrip("/"), _features_for_run(spark, data_dir, root.rstrip("/"), cfg)
 
 
+def state_folders(spark: SparkSession, data_dir: str, cfg: C.PipelineConfig = C.PipelineConfig()) -> B.MarkedFolders:
+    """Where what was learned from these tables with these settings is kept."""
+    return B.MarkedFolders(spark, f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerlens-state-{input_fingerprint(spark, data_dir, cfg)}")
+
+
 def model_inputs(features: DataFrame) -> list[str]:
     return [c for c in features.columns if c not in NON_FEATURES]
 
@@ -158,33 +168,42 @@ def run_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     root, features = run_features(spark, data_dir, root, cfg, resume)
     root = f"{root}/model-{hashlib.sha1(repr(cfg.boost).encode()).hexdigest()[:12]}"
-    store, names = B.FoldStore(spark, f"{root}/cv"), model_inputs(features)
-    labelled = E.stratified_folds(features.where(F.col(C.LABEL).isNotNull()), cfg.boost.folds, cfg.boost.seed,
-                                  out="model_fold")
-    scored = features.where(F.col(C.LABEL).isNull())
-    folds = B.cross_validate(spark, labelled, scored, names, cfg.boost, store, on_fold_done=on_fold_done)
-    return ScoringRun(root, features, folds, store, names)
+    store = B.FoldStore(spark, f"{root}/cv")
+    return ScoringRun(root, features, train_folds(features, cfg.boost, store, features.where(F.col(C.LABEL).isNull()), on_fold_done), store)
+
+
+def train_folds(features: DataFrame, settings: C.BoostSettings, store: B.FoldStore, scored: DataFrame | None = None,
+                on_fold_done=None) -> list[B.FoldResult]:
+    """Fit the missing folds on the labelled rows of a feature matrix; ``scored`` rows get scores of every model."""
+    if all(store.done(k + 1) for k in range(settings.folds)):
+        return [store.result(k + 1) for k in range(settings.folds)]
+    labelled = features.where(F.col(C.LABEL).isNotNull())
+    columns, names = [c for c in model_inputs(features) if c != CELLS], V.cell_names(features, CELLS)
+    # Every level of a tree is a pass over the rows, so tasks should be few and full.
+    dealt = E.stratified_folds(labelled, settings.folds, settings.seed, out="model_fold").repartition(labelled.count() // ROWS_IN_TASK + 1)
+    inputs = V.written_inputs(dealt, columns, CELLS, names, [C.KEY, C.LABEL, "model_fold"])
+    others = V.written_inputs(scored, columns, CELLS, names, [C.KEY]) if scored is not None else None
+    return B.cross_validate(inputs, others, settings, store, on_fold_done=on_fold_done)
 
 
-def write_outputs(run: ScoringRun, run_date: datetime.date | None = None) -> str:
-    """Write the run's final files once and return their folder; a later call finds them there.
+def write_outputs(run: ScoringRun, run_date: datetime.date | None = None) -> DataFrame:
+    """Write the run's final files under the date (today by default); returns where they are: ``name`` and ``mean_auc``.
 
     Scores go to ``<A>_<MM-DD>sub.csv`` and validation scores to
     ``<A>_<MM-DD>subVal.csv``, where A is the mean fold AUC to 5 places.  Beside
-    them stand ``importance.csv`` (every feature) and ``fold_auc.csv``.
+    them stand ``importance.csv`` (every feature) and ``fold_auc.csv``.  Each call
+    writes a new folder, so files of an earlier call are never read half replaced.
     """
     outputs = B.MarkedFolders(run.features.sparkSession, run.root)
-    if (folder := outputs.finished("submission")) is None:
-        folder = outputs.new("submission")
-        auc = run.fold_auc().first()["mean_auc"]
-        name = f"{folder}/{round(auc, 5)}_{(run_date or datetime.date.today()).strftime('%m-%d')}"
-        run.ensemble_scores().write.csv(f"{name}sub.csv", header=True)
-        run.oof_scores().select(C.KEY, "prob").write.csv(f"{name}subVal.csv", header=True)
-        run.top_features().write.csv(f"{folder}/importance.csv", header=True)
-        run.fold_auc().write.csv(f"{folder}/fold_auc.csv", header=True)
-        outputs.finish(folder, run.features.sparkSession.createDataFrame([(name, auc)], "name string, mean_auc double"))
-        folder = outputs.finished("submission")
-    return folder
+    day = (run_date or datetime.date.today()).strftime("%m-%d")
+    folder, auc = outputs.new(f"submission-{day}"), run.fold_auc().first()["mean_auc"]
+    name = f"{folder}/{round(auc, 5)}_{day}"
+    run.ensemble_scores().write.csv(f"{name}sub.csv", header=True)
+    run.oof_scores().select(C.KEY, "prob").write.csv(f"{name}subVal.csv", header=True)
+    run.top_features().write.csv(f"{folder}/importance.csv", header=True)
+    run.fold_auc().write.csv(f"{folder}/fold_auc.csv", header=True)
+    outputs.finish(folder, run.features.sparkSession.createDataFrame([(name, auc)], "name string, mean_auc double"))
+    return run.features.sparkSession.read.parquet(f"{folder}/done")
 
 
 def average_over_seeds(spark: SparkSession, data_dir: str, seeds: Sequence[int], resume: bool = True) -> DataFrame:
@@ -215,9 +234,9 @@ def write_model_sets(features: DataFrame, out_dir: str) -> DataFrame:
     return _union(parts).select("set", "feature", "rows", "nulls")
 
 
-def read_outputs(run: ScoringRun) -> DataFrame:
-    """The written scores: file ('sub' or 'subVal'), folder name, mean AUC, user and probability."""
-    spark, done = run.features.sparkSession, run.features.sparkSession.read.parquet(f"{write_outputs(run)}/done").first()
+def written_scores(run: ScoringRun, run_date: datetime.date | None = None) -> DataFrame:
+    """Write the scores and read them back: file ('sub' or 'subVal'), folder name, mean AUC, user and probability."""
+    spark, done = run.features.sparkSession, write_outputs(run, run_date).first()
     parts = [spark.read.schema("user string, prob double").csv(f"{done['name']}{file}.csv", header=True, enforceSchema=False).select(
         F.lit(file).alias("file"), F.lit(f"{done['name'].rsplit('/', 1)[1]}{file}.csv").alias("folder"),
         F.lit(done["mean_auc"]).alias("mean_auc"), C.KEY, "prob") for file in ("sub", "subVal")]

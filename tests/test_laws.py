@@ -110,6 +110,7 @@ def test_feature_matrix_one_row_per_user(spark, sf0001):
     assert fm.count() == fm.select("user").distinct().count() == users
     text = [f.name for f in fm.schema.fields if isinstance(f.dataType, T.StringType)]
     assert text == ["user"]
-    assert len(fm.columns) == len(set(fm.columns)) > 400
+    assert len(fm.columns) == len(set(fm.columns)) > 200
     no_trans = fm.where(F.col("user_amount_cnt").isNull())
-    assert no_trans.where(F.col("user_trans_ip_null_cnt").isNotNull()).count() == 0
+    assert no_trans.where("user_trans_ip_null_cnt is not null or pivots is not null").count() == 0
+    assert fm.select(F.explode("pivots.name")).distinct().count() > 200

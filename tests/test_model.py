@@ -1,60 +1,73 @@
-"""Boosted trees, fold stores and codes that must follow the data, on small rows made up for the test."""
+"""Boosted trees, fold stores, stored scoring states and codes that must follow the data, on small rows made up for the test."""
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from ledgerlens.config import BoostSettings
+from ledgerlens.config import BoostSettings, PipelineConfig
 from ledgerlens.functions.timeparse import time_columns
 from ledgerlens.functions.values import ordinal_number
-from ledgerlens.operators import boosting, clean, pivots, svd, trees
+from ledgerlens.operators import boosting, clean, forest, pivots, svd, vectors
+from ledgerlens.plans import fitted
+from ledgerlens.session import stored
+from ledgerlens.sources.tables import RawTables
 
-QUICK = BoostSettings(step_size=0.1, patience=15, min_rows_per_leaf=5)
+NAMES = [f"f{j}" for j in range(4)]
 
 
-def labelled_rows(n, seed=0):
-    rng = np.random.default_rng(seed)
-    x = rng.normal(size=(n, 6)).astype(np.float32)
+@pytest.fixture(scope="module")
+def people(spark):
+    """Labelled rows with missing values, and named cells that often are missing."""
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(300, 6))
     x[rng.random(x.shape) < 0.1] = np.nan
-    y = (np.nan_to_num(x[:, 0]) + 0.5 * np.nan_to_num(x[:, 1]) ** 2 + rng.normal(size=n) * 0.5 > 0.3).astype(float)
-    return x, y
+    y = np.nan_to_num(x[:, 0]) + 0.5 * np.nan_to_num(x[:, 4]) ** 2 + rng.normal(size=300) * 0.3 > 0.3
+    rows = []
+    for i, v in enumerate(x.tolist()):
+        cells = [{"name": n, "value": c} for n, c in zip("ab", v[4:]) if c == c]
+        rows.append((f"u{i:03d}", int(y[i]), i % 3, *(None if c != c and i % 2 else c for c in v[:4]), cells or None))
+    return stored(spark.createDataFrame(rows, "user string, label int, model_fold int, " + ", ".join(f"{n} double" for n in NAMES)
+                                        + ", cells array<struct<name: string, value: double>>"), "people")
 
 
-def test_training_stops_before_the_ceiling():
-    (x, y), (held_x, held_y) = labelled_rows(800), labelled_rows(400, 1)
-    model = trees.boost(x, y, held_x, held_y, QUICK, 1)
-    assert model.rounds == len(model.trees) + QUICK.patience < QUICK.max_rounds
-    assert trees.auc(model.probability(held_x), held_y) > 0.85
-    assert model.gains[0] == model.gains.max() and (model.gains >= 0).all()
+@pytest.fixture(scope="module")
+def inputs(people):
+    return vectors.written_inputs(people, NAMES, "cells", vectors.cell_names(people, "cells"), ["user", "label", "model_fold"])
 
 
-def test_a_tree_keeps_its_limits():
-    x, y = labelled_rows(500)
-    s = BoostSettings(max_depth=3, max_leaves=5, min_rows_per_leaf=40)
-    bins = trees.binned(x, trees.bin_edges(x, s.max_bins))
-    tree = trees.grow(bins, 0.5 - y, np.full(len(y), 0.25), np.arange(6), s, np.zeros(6))
-    leaf = tree.predict(bins)
-    assert (tree.feature < 0).sum() <= 5
-    assert np.unique(leaf, return_counts=True)[1].min() >= 40
+def test_vectors_hold_columns_then_cells(people, inputs):
+    assert inputs.names == [*NAMES, "a", "b"]
+    found = {r["user"]: r["x"].toArray() for r in inputs.vectors().collect()}
+    for r in people.collect():
+        plain = [vectors.MISSING if r[n] is None or r[n] != r[n] else r[n] for n in NAMES]
+        cells = {c["name"]: c["value"] for c in r["cells"] or []}
+        assert found[r["user"]].tolist() == [*plain, cells.get("a", 0.0), cells.get("b", 0.0)]
 
 
-@pytest.mark.parametrize("scores, labels, area", [([1, 2, 3, 4], [0, 0, 1, 1], 1.0), ([1, 1, 1], [0, 1, 0], 0.5), ([2, 1], [0, 1], 0.0)])
-def test_auc(scores, labels, area):
-    assert trees.auc(np.array(scores), np.array(labels)) == area
+def test_scores_from_the_node_table_are_the_model_s_own(spark, inputs, tmp_path):
+    data = inputs.vectors().withColumn("label", F.col("label").cast("double"))
+    model = GBTClassifier(featuresCol="x", labelCol="label", maxIter=6, maxDepth=3, stepSize=0.3, seed=1).fit(data)
+    trees = forest.Forest.of(forest.node_table(spark, model, str(tmp_path / "trees")).toPandas())
+    own = {r["user"]: r["p"] for r in model.transform(data).select("user", vector_to_array("probability")[1].alias("p")).collect()}
+    found = {r["user"]: r["prob"] for r in forest.predict(inputs.rows, trees, ["user"]).collect()}
+    assert found == pytest.approx(own, abs=1e-12) and len(found) == 300
+    gains = trees.gains(6) / trees.gains(6).sum()
+    assert gains.argmax() in (0, 4) and (gains >= 0).all()
+    aucs = forest.round_aucs(inputs.rows, trees, "label")
+    y = {r["user"]: r["label"] for r in inputs.rows.select("user", "label").collect()}
+    p, n = ([s for u, s in found.items() if y[u] == k] for k in (1, 0))
+    assert aucs[-1] == pytest.approx(np.mean([(a > b) + (a == b) / 2 for a in p for b in n]), abs=2e-3)
 
 
-@pytest.fixture(scope="module")
-def folds(spark):
-    x, y = labelled_rows(300)
-    rows = [(f"u{i}", int(y[i]), i % 3, *map(float, x[i])) for i in range(300)]
-    names = [f"f{j}" for j in range(6)]
-    frame = spark.createDataFrame(rows, "user string, label int, model_fold int, " + ", ".join(f"{n} double" for n in names))
-    return frame, frame.limit(20).select("user", *names), names
+@pytest.mark.parametrize("aucs, patience, best", [([0.5, 0.6, 0.55, 0.58, 0.9], 2, 2), ([0.5, 0.6, 0.55, 0.58, 0.9], 3, 5), ([0.7], 5, 1), ([0.7, 0.7], 5, 1)])
+def test_the_best_round_comes_before_patience_ends(aucs, patience, best):
+    assert forest.best_round(np.array(aucs), patience) == best
 
 
-def test_a_stopped_run_goes_on_with_its_finished_folds(spark, folds, tmp_path):
-    frame, scored, names = folds
-    settings = BoostSettings(folds=3, step_size=0.2, max_rounds=5, min_rows_per_leaf=10)
+def test_a_stopped_run_goes_on_with_its_finished_folds(spark, inputs, tmp_path):
+    settings = BoostSettings(folds=3, step_size=0.2, max_rounds=3, max_depth=2, min_rows_per_leaf=10)
     root = str(tmp_path / "cv")
 
     class Stopped(boosting.FoldStore):
@@ -64,17 +77,33 @@ def test_a_stopped_run_goes_on_with_its_finished_folds(spark, folds, tmp_path):
             super().finish(folder, record)
 
     with pytest.raises(KeyboardInterrupt):
-        boosting.cross_validate(spark, frame, scored, names, settings, Stopped(spark, root), parallel=1)
+        boosting.cross_validate(inputs, inputs, settings, Stopped(spark, root), parallel=1)
     # A stop while the marker itself was being written: its folder exists without a success file.
     (next((tmp_path / "cv" / "fold=3").iterdir()) / "done").mkdir()
     store, trained = boosting.FoldStore(spark, root), []
     assert [store.done(k) for k in (1, 2, 3)] == [True, True, False]
-    found = boosting.cross_validate(spark, frame, scored, names, settings, store, on_fold_done=trained.append)
+    found = boosting.cross_validate(inputs, inputs, settings, store, on_fold_done=trained.append)
     assert trained == [3] and [r.fold for r in found] == [1, 2, 3] and all(r.n_train + r.n_valid == 300 for r in found)
-    whole = boosting.cross_validate(spark, frame, scored, names, settings, boosting.FoldStore(spark, str(tmp_path / "other")))
+    whole = boosting.cross_validate(inputs, None, settings, boosting.FoldStore(spark, str(tmp_path / "other")))
     assert found == whole
 
 
+def test_a_new_user_s_score_depends_on_no_other_user(spark, sf0001, tmp_path):
+    """Alone, in a batch and again; with categories, tokens and codes that training never saw."""
+    raw, state = RawTables(spark, sf0001), str(tmp_path / "state")
+    quick = PipelineConfig(boost=BoostSettings(folds=2, max_rounds=3, max_depth=2))
+    assert len(fitted.fit(spark, raw.train_label, raw.train_base, raw.train_trans, raw.train_op, state, quick)) == 2
+    every = {r["user"]: r["prob"] for r in fitted.score(spark, state, raw.testb_base, raw.testb_trans, raw.testb_op, [1, 2]).collect()}
+    assert len(every) == raw.testb_base.count() and all(0 <= p <= 1 for p in every.values())
+    one = raw.testb_trans.select("user").first()["user"]
+    tables = [t.where(F.col("user") == one) for t in (raw.testb_base, raw.testb_trans, raw.testb_op)]
+    assert {r["user"]: r["prob"] for r in fitted.score(spark, state, *tables, [1, 2]).collect()} == {one: every[one]}
+    base = tables[0].withColumns({"city": F.lit("category 987654"), "sex": F.lit("unheard of")})
+    trans = tables[1].withColumns({"type1": F.lit("newtype"), "platform": F.lit("newplatform")})
+    strange = fitted.score(spark, state, base, trans, tables[2].withColumn("op_mode", F.lit("newmode")), [1, 2]).collect()
+    assert [r["user"] for r in strange] == [one] and 0 <= strange[0]["prob"] <= 1
+
+
 def test_codes_follow_new_files(spark, tmp_path):
     path = str(tmp_path / "t")
     for values, codes in ((["b", "c"], [0, 1]), (["a"], [0, 1, 2])):
@@ -91,14 +120,27 @@ def test_a_line_break_after_a_value_does_not_count(spark):
     assert [r["days_diff"] for r in found] == [None, None, 2] and found[2]["timestamp"] == 2 * 86400 + 3 * 3600 + 4 * 60 + 5
 
 
-def test_pivot_names_stay_apart():
-    names = pivots.column_names(["Ab", "ab", "a-b", "a b", "plain"])
-    assert names["plain"] == "plain" and len({n.lower() for n in names.values()}) == 5
+def test_pivot_cells_hold_only_what_a_user_has(spark):
+    rows = [("u1", "A b", 5.0, 10), ("u1", "A b", None, 30), ("u1", "c", None, 20), ("u2", "a_b", 1.5, 5)]
+    log = spark.createDataFrame(rows, "user string, type1 string, amount double, timestamp long").withColumn("platform", F.lit("p"))
+    found = {r["user"]: [tuple(c) for c in r["pivots"]] for r in pivots.pivot_cells(log, ["type1"], ["type1", "platform"]).collect()}
+    assert found["u2"] == [("user_platform_p_timestamp_max", 5.0), *((f"user_type1_a_b_amount_{m}", v) for m, v in (("count", 1.0), ("max", 1.5), ("min", 1.5), ("sum", 1.5))),
+                           ("user_type1_a_b_timestamp_max", 5.0)]
+    cells = dict(found["u1"])
+    assert cells["user_type1_A b_amount_count"] == 1 and cells["user_type1_c_amount_sum"] == 0 and cells["user_type1_A b_timestamp_max"] == 30
+    assert found["u1"] == sorted(found["u1"]) and len(found["u1"]) == 11
+
+
+def test_twenty_thousand_categories_make_no_columns(spark):
+    log = spark.range(20_000).select(F.concat(F.lit("u"), F.col("id") % 50).alias("user"), F.concat(F.lit("c"), "id").alias("type1"),
+                                     F.lit(1.0).alias("amount"), F.col("id").alias("timestamp"))
+    found = pivots.pivot_cells(log, ["type1"], [])
+    assert found.columns == ["user", "pivots"] and {r["n"] for r in found.select(F.size("pivots").alias("n")).collect()} == {1600}
 
 
 def test_dimensions_beyond_the_rank_are_zero(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(40, 4)) @ rng.normal(size=(4, 12))  # rank 4
     long = spark.createDataFrame([(f"u{i}", j, float(x[i, j])) for i in range(40) for j in range(12)], "user string, token_index int, value double")
-    v = svd.right_singular_vectors(long, 12, 10)
+    v = svd.right_singular_vectors(svd.sparse_rows(long), 12, 10)
     assert np.allclose(v[:, 4:], 0, atol=0) and np.allclose(v[:, :4].T @ v[:, :4], np.eye(4))

@@ -146,8 +146,8 @@ def test_svd_matches_numpy(spark):
     x[:, 11] = 0.0
     rows = [(f"u{i:02d}", j, float(x[i, j])) for i in range(30) for j in range(12) if x[i, j] != 0]
     long = spark.createDataFrame(rows, "user string, token_index int, value double")
-    v = S.right_singular_vectors(long, 12, 10)
-    got = {r["user"]: [r[f"svd_{j}"] for j in range(10)] for r in S.project(spark, long, v, "svd_").collect()}
+    v = S.right_singular_vectors(S.sparse_rows(long), 12, 10)
+    got = {r["user"]: [r[f"svd_{j}"] for j in range(10)] for r in S.project(S.sparse_rows(long), v, "svd_").collect()}
     _, _, vt = np.linalg.svd(x, full_matrices=False)
     ref = vt[:10].T.copy()
     for j in range(10):
@@ -165,7 +165,7 @@ def test_svd_of_low_rank_and_of_a_large_vocabulary(spark, n_tokens, rank):
     x = rng.poisson(2.0, size=(20, rank)).astype(float) @ rng.poisson(0.5, size=(rank, n_tokens))
     rows = [(f"u{i:02d}", int(j), float(x[i, j])) for i, j in zip(*np.nonzero(x))]
     long = spark.createDataFrame(rows, "user string, token_index int, value double")
-    v = S.right_singular_vectors(long, n_tokens, 10)
+    v = S.right_singular_vectors(S.sparse_rows(long), n_tokens, 10)
     ref = np.linalg.svd(x, full_matrices=False)[2][:rank].T
     ref = ref * np.sign(ref[np.abs(ref).argmax(0), np.arange(rank)])
     assert np.allclose(v[:, :rank], ref, atol=1e-7) and not v[:, rank:].any()

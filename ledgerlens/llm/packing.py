@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.tables import running_totals
+from ledgerlens.llm.tables import running_totals, written
 
 CAPACITY = 4096
 END_ID = 2
@@ -97,25 +97,46 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)  # stays with the worker process, from task to task
 
 
-def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def with_segment(docs: DataFrame, segments: int) -> DataFrame:
+    """Add ``segment``: which of so many equal runs of the table, in the order in which it was written, holds the document.
+
+    A table that doesn't come straight from files is written first.
+    """
+    docs = docs if docs.inputFiles() else written(docs, "in-order")
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.withColumns({"__file": F.struct(part.alias("part"), F.col("_metadata.file_name").alias("name")), "__row": F.col("_metadata.row_index")})
+    ahead, total = [], 0
+    for r in placed.groupBy("__file").count().orderBy("__file").collect():  # one row for each file
+        ahead.append((r["__file"]["name"], total))
+        total += r["count"]
+    before = docs.sparkSession.createDataFrame(ahead, "__name string, __before long")
+    place = (F.col("__before") + F.col("__row")) * segments
+    return placed.join(F.broadcast(before), F.col("__file.name") == F.col("__name")).select(
+        *docs.columns, F.floor(place / max(total, 1)).alias("__segment"))
+
+
+def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, segment: str | None = None) -> DataFrame:
     """One row for each piece: ``doc_id``, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens``.
 
-    ``tokenizer`` is a vocabulary file that every executor can read.
+    ``tokenizer`` is a vocabulary file that every executor can read.  ``segment``
+    may name a column with whole numbers, which the pieces then carry as
+    ``segment``.
     """
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *(["segment"] if segment else [])]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), _encoder(tokenizer).encode(batch.column(1).to_pylist())):
+            carried = [[x] for x in batch.column(2).to_pylist()] if segment else [[]] * len(batch)
+            for doc_id, ids, more in zip(batch.column(0).to_pylist(), _encoder(tokenizer).encode(batch.column(1).to_pylist()), carried):
                 ids += END_ID.to_bytes(4, "little")
                 total = len(ids) // 4
-                rows += [(doc_id, start, min(capacity, total - start), zlib.crc32(ids[4 * start : 4 * (start + capacity)]), total)
+                rows += [(doc_id, start, min(capacity, total - start), zlib.crc32(ids[4 * start : 4 * (start + capacity)]), total, *more)
                          for start in range(0, total, capacity)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
-                                             names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(names))], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    more = [F.col(segment).cast("long")] if segment else []
+    return docs.select(F.col("doc_id").cast("long"), "text", *more).mapInArrow(cut, ", ".join(f"{c} long" for c in names))
 
 
 def pack_histogram(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, list[tuple[int, int]]]]:
@@ -174,16 +195,28 @@ def _places(patterns: list[tuple[int, list[tuple[int, int]]]]) -> np.ndarray:
 
 
 def pack(found: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a table of pieces."""
+    """Add ``sequence_id`` and ``offset`` to a table of pieces.
+
+    Pieces that carry a ``segment`` only meet others of theirs, and sequences are
+    numbered segment by segment.
+    """
+    by = ["segment"] if "segment" in found.columns else []
     laid = running_totals(found.withColumns({"one": F.lit(1), "longest_first": -F.col("length")}),
-                          ["longest_first", "doc_id", "start", "ids_crc32"], "one", "pieces")
-    counts = {r["length"]: r["count"] for r in laid.groupBy("length").count().collect()}  # one row for each length
-    places = _places(pack_histogram(counts, capacity))
-    ahead, total = {}, 0
-    for length in sorted(counts, reverse=True):
-        ahead[length] = total
-        total += counts[length]
-    firsts = np.array([ahead[int(r[0])] + r[1] for r in places], np.int64)  # rising, as ranks go longest first
+                          [*by, "longest_first", "doc_id", "start", "ids_crc32"], "one", "pieces")
+    counts = {}
+    for r in laid.groupBy(*by, "length").count().collect():  # one row for each length of each segment
+        counts.setdefault(r["segment"] if by else 0, {})[r["length"]] = r["count"]
+    places, firsts, total, sequences = [np.zeros((0, 5), np.int64)], [], 0, 0
+    for _, own in sorted(counts.items()):
+        patterns = pack_histogram(own, capacity)
+        places.append(_places(patterns) + [0, 0, sequences, 0, 0])
+        sequences += sum(times for times, _ in patterns)
+        ahead = {}
+        for length in sorted(own, reverse=True):
+            ahead[length] = total
+            total += own[length]
+        firsts += [ahead[int(r[0])] + int(r[1]) for r in places[-1]]  # rising, as ranks go longest first
+    places, firsts = np.concatenate(places), np.array(firsts, np.int64)
     keep = found.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

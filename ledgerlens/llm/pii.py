@@ -117,14 +117,16 @@ _AT_WORD = r"(?:[ ]+(?:at|arobase|arroba|ät)[ ]+)"
 _DOT_SIGN = rf"(?:{_OPEN}(?:{_DOT_WORD}|\.){_SHUT}|[ ]*&\#46;[ ]*|[ ]+(?:{_DOT_WORD})[ ]+|[ ]+\.[ ]*(?=[a-z]))"
 _NAME = r"[A-Za-z0-9%+-]++"
 _JOIN_WORD = r"[ ]+(?:underscore|dash|hyphen)[ ]+"
-# A written-out "at" counts if the domain is disguised as well or the name has a digit, dot or underscore, as few words
-# do; a bracketed or spaced sign counts by itself.
+# A written-out "at" counts if the domain is disguised as well or the name has a dot between letters, as few words do; a
+# bracketed or spaced sign counts by itself.  The name's further parts to the left are found by _EARLIER_PART, so that a
+# long row of parts without a sign isn't searched from each of them.
 _ADDRESS = re.compile(
     rf"(?i)(?<![A-Za-z0-9%+-]){_NAME}(?:(?:\.|_|{_DOT_SIGN}|{_JOIN_WORD}){_NAME}){{0,6}}?"
-    rf"(?:{_AT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME}){{1,6}}"
-    rf"|@{_NAME}(?:\.{_NAME}){{0,5}}{_DOT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME}){{0,5}}"
-    rf"|{_AT_WORD}{_NAME}(?:\.{_NAME}){{0,5}}{_DOT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME}){{0,5}})"
-    rf"|(?<![\w.%+-])(?=[a-z0-9]*[._0-9])[\w.%+-]++{_AT_WORD}{_NAME}(?:\.{_NAME})+")
+    rf"(?:{_AT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME})+"
+    rf"|@{_NAME}(?:\.{_NAME})*{_DOT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME})*"
+    rf"|{_AT_WORD}{_NAME}(?:\.{_NAME})*{_DOT_SIGN}{_NAME}(?:(?:\.|{_DOT_SIGN}){_NAME})*)"
+    rf"|(?<![\w.%+-])(?=[\w%+-]*[^\W\d_]\.[^\W\d_])[\w.%+-]++{_AT_WORD}{_NAME}(?:\.{_NAME})+")
+_EARLIER_PART = re.compile(rf"(?i)(?<![A-Za-z0-9%+-]){_NAME}(?:\.|_|{_DOT_SIGN}|{_JOIN_WORD})\Z")
 _ADDRESS_PART = re.compile(rf"(?i)({_AT_SIGN}|{_AT_WORD}|@)|({_DOT_SIGN})|({_JOIN_WORD})")
 _HINT = re.compile(r"(?i)[@\])}>_ ](?:dot|point|punkt|punto)[\])}>_ ]|[ \[({<_](?:at|arobase|arroba|ät)[\])}>_]"
                    r"|[\[({<_][ ]*(?:dot|point|punkt|punto|at|arobase|arroba|ät|[.@])[ ]*[\])}>_]"
@@ -139,10 +141,26 @@ def _invisible_edits(text: str) -> Iterator[Edit]:
         yield *m.span(), ""
 
 
+def _earlier_part(text: str, start: int, least: int) -> int | None:
+    """Where the part of a name begins that ends, with its sign, at ``start``; looks back further while a word goes on."""
+    reach = 64
+    while True:
+        first = max(least, start - reach)
+        found = _EARLIER_PART.search(text, first, start)
+        if first == least or (found and found.start() > first) or (not found and reach > 64):
+            return found.start() if found else None
+        reach *= 4
+
+
 def _address_edits(text: str) -> Iterator[Edit]:
     if _HINT.search(text):
+        done = 0
         for m in _ADDRESS.finditer(text):
-            for part in _ADDRESS_PART.finditer(text, *m.span()):
+            start = m.start()
+            while start > done and (part := _earlier_part(text, start, done)) is not None:
+                start = part
+            done = m.end()
+            for part in _ADDRESS_PART.finditer(text, start, done):
                 yield *part.span(), "@" if part[1] else "." if part[2] else "_" if "under" in part[3].lower() else "-"
 
 

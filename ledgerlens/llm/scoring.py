@@ -140,19 +140,21 @@ def _add_up(bucket: pa.Table) -> pa.Table:
     totals = np.bincount(places, counts, len(distinct)).astype(np.int64)
     words = totals[(distinct & ONE) == 0]
     cuts = np.cumsum([len(k) for k in keys])[:-1]
-    answers = [_packed(x.astype(np.uint32)) for x in np.split(totals[places], cuts)]
+    kind = np.uint32 if totals.max(initial=0) < 2**32 else np.uint64
+    answers = [_packed(x.astype(kind)) for x in np.split(totals[places], cuts)]
     n = len(answers)
     return pa.table({"block": pa.array([*bucket["block"].to_pylist(), -1], pa.int32()),
                      "bucket": pa.array([bucket["bucket"][0].as_py()] * (n + 1), pa.int32()),
                      "totals": pa.array([*answers, b""], pa.binary()),
+                     "bytes": pa.array([np.dtype(kind).itemsize] * (n + 1), pa.int32()),
                      "tokens": pa.array([0] * n + [int(words.sum())], pa.int64()),
                      "distinct": pa.array([0] * n + [int((words > 0).sum())], pa.int64())})
 
 
 def _totals(answers: pa.Table) -> np.ndarray:
     order = np.argsort(answers["bucket"].to_numpy())
-    rows = answers["totals"].to_pylist()
-    return np.concatenate([_unpacked(rows[i], np.uint32) for i in order]).astype(np.int64)
+    rows, sizes = answers["totals"].to_pylist(), answers["bytes"].to_pylist()
+    return np.concatenate([_unpacked(rows[i], np.uint32 if sizes[i] == 4 else np.uint64).astype(np.int64) for i in order])
 
 
 def _held_out(tokens: int):
@@ -212,11 +214,11 @@ def score_texts(docs: DataFrame, train) -> DataFrame:
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"))
     asked = dealt.groupBy("block").applyInArrow(_requests(buckets), "bucket int, block int, keys binary, counts binary")
     answers = written(asked.groupBy("bucket").applyInArrow(
-        _add_up, "block int, bucket int, totals binary, tokens long, distinct long"), "word-counts")
+        _add_up, "block int, bucket int, totals binary, bytes int, tokens long, distinct long"), "word-counts")
     seen = answers.where("block = -1").agg(F.sum("tokens"), F.sum("distinct")).first()
     tokens, distinct = seen[0] or 0, seen[1] or 0
 
-    met = dealt.groupBy("block").cogroup(answers.where("block >= 0").select("block", "bucket", "totals").groupBy("block"))
+    met = dealt.groupBy("block").cogroup(answers.where("block >= 0").select("block", "bucket", "totals", "bytes").groupBy("block"))
     cells = (met.applyInArrow(_held_out(tokens), "level long, pair long, word long, times long")
              .groupBy("level", "pair", "word").agg(F.sum("times").alias("times")).toPandas().to_numpy(np.float64))
     cells[:, 1:3] = np.where(cells[:, 1:3] > -999, 10 ** (cells[:, 1:3] / 20), 0)

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -100,6 +101,9 @@ def test_plain_spans_follow_the_patterns(text):
     ("10 dot 0 dot 0 dot one", "ip", "10 dot 0 dot 0 dot one"),
     ("jane underscore doe at example dot co dot uk", "email", "jane underscore doe at example dot co dot uk"),
     ("jane.doe at example.com wrote", "email", "jane.doe at example.com"),
+    ("to a dot b dot c dot d dot e dot f dot g dot h dot i dot j at example dot com", "email",
+     "a dot b dot c dot d dot e dot f dot g dot h dot i dot j at example dot com"),
+    ("x [at] a dot b dot c dot d dot e dot f dot g dot h dot com", "email", "x [at] a dot b dot c dot d dot e dot f dot g dot h dot com"),
     ("vier eins eins eins eins eins eins eins eins eins eins eins eins eins eins eins", "card",
      "vier eins eins eins eins eins eins eins eins eins eins eins eins eins eins eins"),
 ])
@@ -108,7 +112,8 @@ def test_disguised_spans_map_back_to_the_source(text, kind, shown):
     assert (kind, shown) in [(k, text[a:b]) for k, a, b in plain + more]
 
 
-@pytest.mark.parametrize("text", [None, "", "Look at example.com and dot the i.", "one two three", "un deux trois quatre", "we meet at noon", "Look at example.com now", "Il a 3 ans"])
+@pytest.mark.parametrize("text", [None, "", "Look at example.com and dot the i.", "one two three", "un deux trois quatre", "we meet at noon", "Look at example.com now", "Il a 3 ans",
+                                  "Room 5 at hotel.com", "I got 3 at amazon.com", "file_a at server.log"])
 def test_clean_texts_have_no_spans(text):
     assert pii.find_spans(text) == ([], [])
 
@@ -228,6 +233,24 @@ def test_packing_round_trip(docs, no_docs, texts, tokenizer_dir):
     assert packing.pack(packing.pieces(no_docs, path)).count() == 0
 
 
+def test_packing_keeps_the_training_order_and_copies_apart(spark, texts, tokenizer_dir, monkeypatch):
+    """Sequence numbers rise with the training time, and no sequence holds the same piece twice."""
+    import corpus_pipeline
+
+    monkeypatch.setenv("TOKENIZER_DIR", tokenizer_dir)
+    rows = [(i, f"{t or ''} number {i}", "en", "a" if i % 9 == 0 else "b", 1) for i, t in enumerate(texts * 3)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCS), "").toPandas()
+    repeated = mixed["doc_id"].duplicated()
+    assert repeated.any()
+    packed = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(mixed.astype(object).values.tolist(), DOCS), "").toPandas()
+    assert not packed.duplicated(["sequence_id", "doc_id", "start"]).any()
+    runs = packed.groupby("segment")["sequence_id"].agg(["min", "max"])
+    assert len(runs) == corpus_pipeline.SEGMENTS and (runs["min"].to_numpy()[1:] == runs["max"].to_numpy()[:-1] + 1).all()
+    place = {d: i for i, d in reversed(list(enumerate(mixed["doc_id"])))}
+    once = packed[~packed["doc_id"].isin(mixed["doc_id"][repeated])]
+    assert (once["segment"] == [place[d] * corpus_pipeline.SEGMENTS // len(mixed) for d in once["doc_id"]]).all()
+
+
 @pytest.mark.parametrize("text", ["a<|endoftext|>b", "x\x1cy", "don't 'S it's, no.", "ÉCOLE Σας", "J̌", "\xa0a　b", "\x01 a", "a'll'd", "İs. ٣"])
 def test_words_encode_as_whole_texts_do(text, tokenizer_dir):
     from tokenizers import Tokenizer
@@ -393,6 +416,15 @@ def test_mixture_is_learned_from_every_training_token(docs, monkeypatch):
     assert seen == [scored.where("train").agg(F.sum("n_tokens")).first()[0]]
 
 
+def test_totals_beyond_32_bits_stay_whole():
+    """A word counted five thousand million times, in two blocks that ask for it."""
+    keys, most = np.array([4, 7], np.uint64), np.array([2_500_000_000, 3], np.uint32)
+    row = {"bucket": 0, "keys": scoring._packed(np.diff(keys, prepend=np.uint64(0))), "counts": scoring._packed(most)}
+    answers = scoring._add_up(pa.Table.from_pylist([row | {"block": b} for b in (0, 1)], pa.schema(
+        [("bucket", pa.int32()), ("block", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])))
+    assert scoring._totals(answers.slice(0, 1)).tolist() == [5_000_000_000, 6]
+
+
 def test_mixture_is_a_distribution():
     """Over all words, known and not, the probabilities after a given word add up to 1."""
     weights = scoring.learn_weights(np.array([[3, 0.5, 0.1, 10.0], [3, 0.0, 0.01, 5.0]]), 3)

@@ -43,10 +43,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixing.mixed_documents(docs)
 
 
+#: Runs of the training order that are packed one after the other.  Copies of a document lie at least a third of the
+#: training time apart, so they never meet in a sequence.
+SEGMENTS = 8
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every document in a training sequence."""
+    """Place every piece of every document in a training sequence; sequences are numbered in training order."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.pieces(docs, vocabulary))
+    return packing.pack(packing.pieces(packing.with_segment(docs, SEGMENTS), vocabulary, segment="__segment"))
 
 
 STAGES = [

@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 ELAPSED_PATTERN = r"^0*(\d{1,9}) days? ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d+)?\z"
 
 
+def well_formed(col: Column) -> Column:
+    """True when the text is an elapsed time with any number of days, also one that the parsed columns can't hold."""
+    return F.coalesce(col.rlike(ELAPSED_PATTERN.replace(r"\d{1,9}", r"\d+")), F.lit(False))
+
+
 def parses(col: Column) -> Column:
     """True when the text is a well-formed elapsed time."""
     return F.coalesce(col.rlike(ELAPSED_PATTERN), F.lit(False))

@@ -112,17 +112,24 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return paths[0]
 
 
+def _breaks_in_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a CSV file has quoted line breaks: some line then holds an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared columns and types.
 
     Columns are found by name in any order, others are ignored, and a missing
     one fails the read.  In CSV files an empty field is null; other text stays
-    exact, line breaks in quotes included.  A value that doesn't have its
+    exact, line breaks in quotes included.  Only files that have such line breaks
+    are read in one piece; others are split between tasks.  A value that doesn't have its
     declared type fails the job.
     """
     schema, path = SCHEMAS[name], table_path(spark, data_dir, name)
     if path.endswith(".csv"):
-        found = spark.read.csv(path, header=True, escape='"', multiLine=True)
+        found = spark.read.csv(path, header=True, escape='"', multiLine=_breaks_in_quotes(spark, path))
         found = found.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in found.columns])
     else:
         found = spark.read.parquet(path)

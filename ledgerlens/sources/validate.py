@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import KEY, RAW_TABLES
-from ..functions.timeparse import parses
+from ..functions.timeparse import well_formed
 from .tables import RawTables
 
 # Empty text or only white space (space, tab, line breaks, form and vertical feed).
@@ -23,7 +23,7 @@ def bad_reason(table: str) -> Column:
     if table.endswith("_label"):
         reason = reason.when(~F.coalesce(F.col("label").isin(0, 1), F.lit(False)), F.lit("label not 0 or 1"))
     if table.endswith("_op") or table.endswith("_trans"):
-        reason = reason.when(~parses(F.col("tm_diff")), F.lit("unparsable tm_diff"))
+        reason = reason.when(~well_formed(F.col("tm_diff")), F.lit("unparsable tm_diff"))
     return reason
 
 

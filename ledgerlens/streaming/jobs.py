@@ -73,14 +73,19 @@ def run_to_table(spark: SparkSession, result: DataFrame, keys: list[str], output
     A batch writes only the keys it changed, to a folder of its own that a
     repeated batch writes again.  The row of a key's latest batch is current.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB_PROVIDER)
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch={epoch}")
 
-    query = (result.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start())
-    query.awaitTermination()
+    try:  # the session gets its own setting back
+        query = (result.writeStream.outputMode("update").foreachBatch(write)
+                 .option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
     changes = spark.read.schema(T.StructType([*result.schema, T.StructField("batch", T.LongType())])).parquet(output)
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in result.columns if c not in keys]), "batch").alias("row"))
     return latest.select(*keys, "row.*")

@@ -1,5 +1,7 @@
 """Boosted trees, fold stores, stored scoring states and codes that must follow the data, on small rows made up for the test."""
 
+import datetime
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -10,9 +12,9 @@ from ledgerlens.config import BoostSettings, PipelineConfig
 from ledgerlens.functions.timeparse import time_columns
 from ledgerlens.functions.values import ordinal_number
 from ledgerlens.operators import boosting, clean, forest, pivots, svd, vectors
-from ledgerlens.plans import fitted
+from ledgerlens.plans import fitted, scoring
 from ledgerlens.session import stored
-from ledgerlens.sources.tables import RawTables
+from ledgerlens.sources.tables import SCHEMAS, RawTables, import_tables
 
 NAMES = [f"f{j}" for j in range(4)]
 
@@ -88,6 +90,46 @@ def test_a_stopped_run_goes_on_with_its_finished_folds(spark, inputs, tmp_path):
     assert found == whole
 
 
+def test_score_files_follow_the_run_date(spark, people, inputs, tmp_path):
+    """Two dates give two sets of folders from the same stored folds; a date can be written again."""
+    store = boosting.FoldStore(spark, str(tmp_path / "cv"))
+    folds = boosting.cross_validate(inputs, inputs, BoostSettings(folds=3, max_rounds=2, max_depth=2), store)
+    run = scoring.ScoringRun(str(tmp_path), people, folds, store)
+    mean = round(run.fold_auc().first()["mean_auc"], 5)
+    for day in (28, 29, 28):
+        found = scoring.written_scores(run, datetime.date(2024, 8, day)).groupBy("folder", "file").count().collect()
+        assert {tuple(r) for r in found} == {(f"{mean}_08-{day}sub.csv", "sub", 300), (f"{mean}_08-{day}subVal.csv", "subVal", 300)}
+
+
+def test_exported_sets_hold_every_row_and_value(spark, people, tmp_path):
+    some = people.withColumn("label", F.when(F.col("model_fold") > 0, F.col("label")))
+    listed = {(r["set"], r["feature"]): (r["rows"], r["nulls"]) for r in scoring.write_model_sets(some, str(tmp_path)).collect()}
+    for name, rows in (("train", some.where("label is not null")), ("score", some.where("label is null"))):
+        columns = ["user", *NAMES, "cells", *(["label"] if name == "train" else [])]
+        written = spark.read.parquet(str(tmp_path / name))
+        assert written.columns == columns and repr(sorted(written.collect())) == repr(sorted(rows.select(columns).collect()))
+        for c in [*NAMES, "cells"]:
+            assert listed[name, c] == (rows.count(), rows.where(F.col(c).isNull()).count())
+    assert len(listed) == 2 * 5
+
+
+@pytest.mark.parametrize("odd_value", ["plain", 'a "quoted"\nline break, and a comma'])
+def test_tables_come_back_from_csv(spark, tmp_path, odd_value):
+    tables = {}
+    for name, schema in SCHEMAS.items():
+        value = {"string": odd_value, "integer": 3, "long": 4, "double": 0.5}
+        rows = [tuple(value[f.dataType.typeName()] for f in schema), tuple("key" if i == 0 else None for i in range(len(schema)))]
+        if schema[0].dataType.typeName() != "string":
+            rows.pop()
+        tables[name] = spark.createDataFrame(rows, schema)
+        tables[name].select(*reversed(schema.names)).coalesce(1).write.csv(str(tmp_path / "in" / f"{name}.csv"), header=True, escape='"')
+    found = {(r["table"], r["column"]): r["nulls"] for r in import_tables(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()}
+    for name, table in tables.items():
+        back = spark.read.parquet(str(tmp_path / "out" / f"{name}.parquet"))
+        assert back.columns == table.columns and {tuple(r) for r in back.collect()} == {tuple(r) for r in table.collect()}
+        assert all(found[name, c] == table.where(F.col(c).isNull()).count() for c in table.columns)
+
+
 def test_a_new_user_s_score_depends_on_no_other_user(spark, sf0001, tmp_path):
     """Alone, in a batch and again; with categories, tokens and codes that training never saw."""
     raw, state = RawTables(spark, sf0001), str(tmp_path / "state")

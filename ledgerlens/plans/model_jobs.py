@@ -128,6 +128,16 @@ def top_features(spark: SparkSession, data_dir: str, k: int = 457, fresh: bool =
     return spark.read.schema(ranking.schema).csv(path, header=True)
 
 
+def risk_cutoffs(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
+    """How many users each score cutoff flags, how many of them rightly, and which share of the risky ones it finds."""
+    return run_scoring(spark, data_dir, resume=not fresh).cutoffs()
+
+
+def score_reasons(spark: SparkSession, data_dir: str, fresh: bool = False) -> DataFrame:
+    """The five features that raise each unlabelled user's score most, in log-odds."""
+    return run_scoring(spark, data_dir, resume=not fresh).reasons()
+
+
 def risk_scores(spark: SparkSession, data_dir: str, fresh: bool = False, run_date: datetime.date | None = None) -> DataFrame:
     """The whole run: a risk probability per unlabelled user, with all outputs written."""
     return fold_scores_sink(spark, data_dir, fresh, run_date).where("file = 'sub'").select(C.KEY, "prob")

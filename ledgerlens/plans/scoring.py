@@ -22,6 +22,7 @@ from ..operators import boosting as B
 from ..operators import encoding as E
 from ..operators import evaluation as EV
 from ..operators import profile as PR
+from ..operators import reasons as RE
 from ..operators import vectors as V
 from ..session import ensure_checkpoint_dir, work_dir
 from ..sources.tables import table_path
@@ -68,6 +69,16 @@ class ScoringRun:
         return per.select("fold", "auc", F.avg("auc").over(_all()).alias("mean_auc"),
                           F.stddev_pop("auc").over(_all()).alias("std_auc"))
 
+    def cutoffs(self) -> DataFrame:
+        """What each score cutoff would flag, by the held-out scores of labelled users."""
+        return EV.cutoff_table(self.oof_scores().join(self.features.select(C.KEY, C.LABEL), C.KEY), self.ensemble_scores())
+
+    def reasons(self, top: int = 5) -> DataFrame:
+        """The inputs that raise each unlabelled user's risk most, over all fold models."""
+        columns, names = input_names(self.features)
+        new = V.written_inputs(self.features.where(F.col(C.LABEL).isNull()), columns, CELLS, names, [C.KEY])
+        return RE.score_reasons(new.rows, [self.store.model(r.fold) for r in self.folds], new.names, C.KEY, top)
+
     def importances(self) -> DataFrame:
         parts = [self.store.read(r.fold, "importance").withColumn("fold", F.lit(r.fold)) for r in self.folds]
         return _union(parts).select("feature", F.col("fold").cast("int").alias("fold"), "importance")
@@ -159,6 +170,11 @@ def model_inputs(features: DataFrame) -> list[str]:
     return [c for c in features.columns if c not in NON_FEATURES]
 
 
+def input_names(features: DataFrame) -> tuple[list[str], list[str]]:
+    """The model's inputs in order: plain columns, then named cells."""
+    return [c for c in model_inputs(features) if c != CELLS], V.cell_names(features, CELLS)
+
+
 def run_scoring(spark: SparkSession, data_dir: str, root: str | None = None,
                 cfg: C.PipelineConfig = C.PipelineConfig(), resume: bool = False, on_fold_done=None) -> ScoringRun:
     """Run (or resume) the scoring job; returns handles to its outputs.
@@ -178,7 +194,7 @@ def train_folds(features: DataFrame, settings: C.BoostSettings, store: B.FoldSto
     if all(store.done(k + 1) for k in range(settings.folds)):
         return [store.result(k + 1) for k in range(settings.folds)]
     labelled = features.where(F.col(C.LABEL).isNotNull())
-    columns, names = [c for c in model_inputs(features) if c != CELLS], V.cell_names(features, CELLS)
+    columns, names = input_names(features)
     # Every level of a tree is a pass over the rows, so tasks should be few and full.
     dealt = E.stratified_folds(labelled, settings.folds, settings.seed, out="model_fold").repartition(labelled.count() // ROWS_IN_TASK + 1)
     inputs = V.written_inputs(dealt, columns, CELLS, names, [C.KEY, C.LABEL, "model_fold"])

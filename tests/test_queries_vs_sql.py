@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows
-from ledgerlens.plans import encode_jobs, model_jobs, op_jobs, prepare, profile_jobs, trans_jobs
+from ledgerlens.plans import encode_jobs, history_jobs, model_jobs, op_jobs, prepare, profile_jobs, trans_jobs
 from ledgerlens.streaming import jobs as streaming_jobs
 
 CASES = {
@@ -26,6 +26,9 @@ CASES = {
     "ip_set_overlap": (op_jobs.ip_set_overlap, op_jobs.IP_SET_OVERLAP_SQL),
     "ip_risk_exposure": (op_jobs.ip_risk_exposure, op_jobs.IP_RISK_EXPOSURE_SQL),
     "day_set_overlap": (op_jobs.day_set_overlap, op_jobs.DAY_SET_OVERLAP_SQL),
+    "payment_context": (history_jobs.payment_context, history_jobs.PAYMENT_CONTEXT_SQL),
+    "user_history": (history_jobs.user_history, history_jobs.USER_HISTORY_SQL),
+    "account_groups": (history_jobs.account_groups, history_jobs.ACCOUNT_GROUPS_SQL),
     "user_documents": (op_jobs.user_documents, op_jobs.USER_DOCUMENTS_SQL),
     "term_counts": (op_jobs.term_counts, op_jobs.TERM_COUNTS_SQL),
     "token_vocabulary": (op_jobs.token_vocabulary, op_jobs.TOKEN_VOCABULARY_SQL),

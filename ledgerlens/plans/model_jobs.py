@@ -161,20 +161,32 @@ def seed_averaged_scores(spark: SparkSession, data_dir: str, seeds: tuple[int, .
     return average_over_seeds(spark, data_dir, seeds)
 
 
-def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the users in ``testb_*`` from a state that was learned from the ``train_*`` tables alone.
+def _learned_state(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the state learned from the ``train_*`` tables alone.
 
-    The state is kept under the checkpoint folder and used again for the same tables, settings and code.
+    It is kept under the checkpoint folder and used again for the same tables, settings and code.
     """
     raw, states = RawTables(spark, data_dir), state_folders(spark, data_dir)
     if states.finished("state") is None:
         folder = states.new("state")
         fitted.fit(spark, raw.train_label, raw.train_base, raw.train_trans, raw.train_op, folder)
         states.finish(folder, spark.range(1))
-    scores = stored(fitted.score(spark, states.finished("state"), raw.testb_base, raw.testb_trans, raw.testb_op), "new-user-scores")
+    return states.finished("state")
+
+
+def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the users in ``testb_*`` from the stored state."""
+    raw = RawTables(spark, data_dir)
+    scores = stored(fitted.score(spark, _learned_state(spark, data_dir), raw.testb_base, raw.testb_trans, raw.testb_op), "new-user-scores")
     return scores.select(C.KEY, "prob")
 
 
+def daily_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the ``testb_*`` logs in turn: users who were active get a new score from the stored state."""
+    raw, state = RawTables(spark, data_dir), _learned_state(spark, data_dir)
+    return fitted.rescore(spark, state, raw.testb_base, raw.testb_trans, raw.testb_op, f"{state}/daily-scores")
+
+
 def pivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount and last-seen pivots as one list of named cells per user."""
     raw = RawTables(spark, data_dir)

@@ -130,11 +130,39 @@ def test_tables_come_back_from_csv(spark, tmp_path, odd_value):
         assert all(found[name, c] == table.where(F.col(c).isNull()).count() for c in table.columns)
 
 
-def test_a_new_user_s_score_depends_on_no_other_user(spark, sf0001, tmp_path):
-    """Alone, in a batch and again; with categories, tokens and codes that training never saw."""
-    raw, state = RawTables(spark, sf0001), str(tmp_path / "state")
+@pytest.fixture(scope="module")
+def state(spark, sf0001, tmp_path_factory):
+    """A state with two small fold models."""
+    raw, folder = RawTables(spark, sf0001), str(tmp_path_factory.mktemp("fitted") / "state")
     quick = PipelineConfig(boost=BoostSettings(folds=2, max_rounds=3, max_depth=2))
-    assert len(fitted.fit(spark, raw.train_label, raw.train_base, raw.train_trans, raw.train_op, state, quick)) == 2
+    assert len(fitted.fit(spark, raw.train_label, raw.train_base, raw.train_trans, raw.train_op, folder, quick)) == 2
+    return folder
+
+
+def test_later_days_leave_stored_scores_alone(spark, sf0001, state, tmp_path):
+    raw, history = RawTables(spark, sf0001), str(tmp_path / "history")
+    day = time_columns()["days_diff"]
+
+    def scores(last):
+        logs = [log.where(day <= last) for log in (raw.testb_trans, raw.testb_op)]
+        rows = fitted.rescore(spark, state, raw.testb_base, *logs, history, [1, 2]).collect()
+        return {(r["user"], r["day"]): (r["prob"], r["change"]) for r in rows}
+
+    assert fitted.rescore(spark, state, raw.testb_base, raw.testb_trans.limit(0), raw.testb_op.limit(0), history, [1, 2]).count() == 0
+    early, late = scores(9), scores(40)
+    assert early and early == {k: v for k, v in late.items() if k[1] <= 9} and len(late) > len(early)
+    assert scores(40) == late
+    now = {r["user"]: r["prob"] for r in fitted.score(spark, state, raw.testb_base, raw.testb_trans, raw.testb_op, [1, 2]).collect()}
+    previous = {}
+    for (user, _), (prob, change) in sorted(late.items()):
+        assert change == (prob - previous[user] if user in previous else None)
+        previous[user] = prob
+    assert previous == pytest.approx({u: now[u] for u in previous})
+
+
+def test_a_new_user_s_score_depends_on_no_other_user(spark, sf0001, state):
+    """Alone, in a batch and again; with categories, tokens and codes that training never saw."""
+    raw = RawTables(spark, sf0001)
     every = {r["user"]: r["prob"] for r in fitted.score(spark, state, raw.testb_base, raw.testb_trans, raw.testb_op, [1, 2]).collect()}
     assert len(every) == raw.testb_base.count() and all(0 <= p <= 1 for p in every.values())
     one = raw.testb_trans.select("user").first()["user"]

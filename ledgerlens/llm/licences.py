@@ -6,7 +6,8 @@ line breaks, quotes and letter case don't matter, nor does whose name stands
 where a sentence has its owner.  The identifiers found, in
 text order, are then matched against ordered rules: a rule names the sentences
 that must follow each other for a licence to apply.  A more specific rule
-stands earlier and takes its sentences away from later ones.
+stands earlier and takes its sentences away from later ones.  A licence's full text
+counts once, by its title, and takes the notice at its end with it.
 
 A null or empty text has no licence.  Every document gives one row.
 """
@@ -14,6 +15,7 @@ A null or empty text has no licence.  Every document gives one row.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 
 from pyspark.sql import DataFrame
@@ -66,12 +68,28 @@ GNU_HEADERS = [("Lesser", "3", "LGPL-3.0-or-later"), ("Lesser", "2.1", "LGPL-2.1
                ("Affero", "3", "AGPL-3.0-or-later")]
 SENTENCES |= {f"redistribute {licence} {thing}": f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} General Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version"
               for name, version, licence in GNU_HEADERS for thing in ("program", "library", "software", "file")}
+# Titles of the licences' full texts, and the notice that the text itself recommends at its end.
+TITLES = {
+    "GPL-3.0": ("GNU General Public License Version 3, 29 June 2007", ("gpl-redistribute-3",)),
+    "GPL-2.0": ("GNU General Public License Version 2, June 1991", ("gpl-redistribute-2",)),
+    "LGPL-3.0": ("GNU Lesser General Public License Version 3, 29 June 2007", ()),
+    "LGPL-2.1": ("GNU Lesser General Public License Version 2.1, February 1999", ("redistribute LGPL-2.1-or-later",)),
+    "AGPL-3.0": ("GNU Affero General Public License Version 3, 19 November 2007", ("redistribute AGPL-3.0-or-later",)),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004", ("apache-notice", "apache-compliance")),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International Public License", ()),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International Public License", ()),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International Public License", ()),
+    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International Public License", ()),
+}
+SENTENCES |= {f"title {licence}": title for licence, (title, _) in TITLES.items()}
 SENTENCES |= {f"notice {licence} {i}.{j}.{k}": f"{opening} {the}{name}"
               for licence, names in NAMES.items() for i, name in enumerate(names)
               for j, opening in enumerate(OPENINGS) for k, the in enumerate(("", "the "))}
 
 # Sentences in the order in which they must follow each other, and the licence they make.
 RULES = [
+    *(((f"title {licence}", *notice), licence) for licence, (_, notice) in TITLES.items() if notice),
+    *(((f"title {licence}",), licence) for licence in TITLES),
     (("mit-grant", "mit-notice", "mit-warranty"), "MIT"),
     (("mit-grant", "mit-notice"), "MIT"),
     (("bsd-conditions", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
@@ -92,7 +110,6 @@ STEMS = ("licens", "licenc", "permission", "redistribut", "warrant", "public dom
          "distributed under", "published under")
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 _BREAK = re.compile(r"[\n.,!?;:|]")
-MOST_OWNER_WORDS = 40
 
 
 def _words(text: str) -> tuple[str, ...]:
@@ -107,17 +124,33 @@ for _group in _KNOWN.values():
     _group.sort(key=lambda s: -sum(map(len, s[0])))
 
 
-def _end_of(parts: list[tuple[str, ...]], words: list[str], start: int) -> int | None:
-    """The place behind the last word of a known sentence that begins at ``start``, if it does."""
-    end = start + len(parts[0])
-    if tuple(words[start:end]) != parts[0]:
-        return None
-    for part in parts[1:]:
-        places = range(end + 1, end + 1 + MOST_OWNER_WORDS)
-        end = next((i + len(part) for i in places if tuple(words[i : i + len(part)]) == part), None)
-        if end is None:
+class _Text:
+    """The words of a text, and where given runs of words occur in it."""
+
+    def __init__(self, words: list[str]):
+        self.words = words
+        self.known: dict[tuple[str, ...], list[int]] = {}
+
+    def places(self, part: tuple[str, ...]) -> list[int]:
+        if part not in self.known:
+            self.known[part] = [i for i, w in enumerate(self.words) if w == part[0] and tuple(self.words[i : i + len(part)]) == part]
+        return self.known[part]
+
+    def end_of(self, parts: list[tuple[str, ...]], start: int) -> int | None:
+        """The place behind the last word of a known sentence that begins at ``start``, if it does.
+
+        An owner's name may have any length, but the sentence must not begin anew in it.
+        """
+        end = start + len(parts[0])
+        if tuple(self.words[start:end]) != parts[0]:
             return None
-    return end
+        for part in parts[1:]:
+            places, again = self.places(part), self.places(parts[0])
+            at, later = bisect_right(places, end), bisect_right(again, start)
+            if at == len(places) or (later < len(again) and again[later] < places[at]):
+                return None
+            end = places[at] + len(part)
+        return end
 
 
 def find_sentences(text: str | None) -> list[tuple[str, int, int]]:
@@ -129,12 +162,12 @@ def find_sentences(text: str | None) -> list[tuple[str, int, int]]:
         return []
     marks = list(_WORD.finditer(low))
     words = [m[0] for m in marks]
-    found, i = [], 0
+    source, found, i = _Text(words), [], 0
     while i < len(words) - 1:
         group = _KNOWN.get((words[i], words[i + 1]))
         if group and (i == 0 or _BREAK.search(low, marks[i - 1].end(), marks[i].start())):
             for parts, name in group:
-                end = _end_of(parts, words, i)
+                end = source.end_of(parts, i)
                 if end and (end == len(words) or re.search(r"[^\w ]", low[marks[end - 1].end() : marks[end].start()])):
                     found.append((name, marks[i].start(), marks[end - 1].end()))
                     i = end - 1

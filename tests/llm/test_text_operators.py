@@ -151,6 +151,14 @@ def test_quality_learns_a_marked_difference(spark, no_docs):
     # Made-up owners.
     (". ".join(licences.SENTENCES[s] for s in ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-names")).replace("<owner>", "Example Works Inc."),
      ["BSD-3-Clause"]),
+    *((". ".join(licences.SENTENCES[s] for s in ("bsd-conditions", "bsd-source", "bsd-binary", "bsd-names")).replace("<owner>", " and ".join(["Works"] * n)),
+       ["BSD-3-Clause"]) for n in (23, 5000)),
+    ("Neither the name of a text. " + licences.SENTENCES["bsd-conditions"] + ". " + licences.SENTENCES["bsd-source"] + ". "
+     + licences.SENTENCES["bsd-binary"] + ". " + licences.SENTENCES["bsd-names"], ["BSD-3-Clause"]),
+    ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007", ["GPL-3.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nPreamble\n\n" + licences.SENTENCES["gpl-redistribute-2"] + ".", ["GPL-2.0"]),
+    ("\n                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n",
+     ["Apache-2.0"]),
     ("Copyright 2020 Jane Doe, licensed under the MIT License.", ["MIT"]),
     ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU Affero General Public License as\n"
      "# published by the Free Software Foundation, either version 3 of the\n# License, or (at your option) any later version.", ["AGPL-3.0-or-later"]),

@@ -34,10 +34,13 @@ class Schedule:
 
     Between the two a weight moves in a straight line, so a source's demand up
     to time t is ``start * t + (end - start) * t * t / 2`` and has a closed inverse.
+
+    By default the weights are 5, 2 and 1 on average.  The first source leads at
+    the start, and the smaller ones catch up towards the end.
     """
 
-    start: tuple[float, ...] = (5.0, 2.0, 1.0)
-    end: tuple[float, ...] = (5.0, 2.0, 1.0)
+    start: tuple[float, ...] = (6.0, 1.5, 0.5)
+    end: tuple[float, ...] = (4.0, 2.5, 1.5)
 
 
 def word_count(text):

@@ -371,6 +371,17 @@ def test_a_changing_schedule_moves_a_source_to_the_end(spark):
     assert mean["a"] == pytest.approx(2 / 3, abs=0.02) and mean["b"] == pytest.approx(1 / 3, abs=0.02)
 
 
+def test_default_weights_change_but_keep_their_averages(spark):
+    default = mixing.Schedule()
+    assert [(a + b) / 2 for a, b in zip(default.start, default.end)] == [5, 2, 1]
+    rows = [(i, "word " * 10, "en", "abc"[i % 3], 0) for i in range(3000)]
+    early = mixing.mix(spark.createDataFrame(rows, DOCS)).select("source", F.explode("positions").alias("t")).groupBy("source").agg(
+        F.avg((F.col("t") < 0.5).cast("int")).alias("early")).collect()
+    share = {r["source"]: r["early"] for r in early}
+    for source, a, b in zip("abc", default.start, default.end):
+        assert abs(share[source] - (0.5 * a + (b - a) / 8) / ((a + b) / 2)) < 0.01
+
+
 def test_mixed_documents_keep_their_columns(docs, no_docs, texts):
     out = mixing.mixed_documents(docs)
     uses = Counter()

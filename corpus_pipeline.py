@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixing.mixed_documents(docs)
 
 
-#: Runs of the training order that are packed one after the other.  Copies of a document lie at least a third of the
-#: training time apart, so they never meet in a sequence.
+#: Runs of the training order that are packed one after the other.  Between two copies of a document lies more than an
+#: eighth of the training order, so they never meet in a sequence.
 SEGMENTS = 8
 
 

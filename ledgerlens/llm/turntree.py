@@ -4,8 +4,7 @@ A node stands for the conversations that begin with the same turns.  Each
 conversation becomes a path: 16 bytes a turn, which hold the turn's digest and
 length.  Paths are sorted and cut into shards, so that a shard holds all that
 begins alike, except along its first and last path.  Every shard builds a
-double-array trie over its turns, numbered densely: from the node in slot s,
-turn t leads to slot ``base[s] + t``, which belongs to s if ``check`` says so.
+trie over its turns in two arrays, which hold each node's parent and turn.
 Walking all paths through it finds the nodes and their totals.  The few upper
 nodes that a shard shares with its neighbours are counted in parts, which are
 added up afterwards.
@@ -88,61 +87,37 @@ def _closed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class DoubleArray:
-    """A trie packed into ``base`` and ``check``; slot 0 is the root."""
+    """A trie in two arrays, ``check`` and ``turn``: each node's parent, and the turn that leads from there to the node.
+
+    Slot 0 is the root.  Levels are added from the top, so slots stay sorted by
+    parent and turn, and a step is a binary search.  Every slot holds a node,
+    however widely the numbers of a node's turns are scattered.
+    """
 
     def __init__(self):
-        self.base, self.check = np.zeros(1, np.int64), np.zeros(1, np.int64)
-        self.free, self.end = 1, 1  # no slot before the one is free, none from the other on is taken
-
-    def _grow(self, size: int) -> None:
-        if size > len(self.check):
-            more = max(size, 2 * len(self.check)) - len(self.check)
-            self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
-            self.check = np.concatenate([self.check, np.full(more, -1)])
-
-    def _open(self, n: int) -> np.ndarray:
-        """The first n free slots."""
-        reach = 4 * n
-        while True:
-            self._grow(self.free + reach)
-            found = self.free + np.flatnonzero(self.check[self.free : self.free + reach] < 0)
-            if len(found) >= n:
-                self.free = int(found[0])
-                return found[:n]
-            reach *= 4
-
-    def _fit(self, wanted: np.ndarray) -> int:
-        """A slot from which all of ``wanted`` (rising from 0) are free."""
-        slots = self._open(max(1, min(64, (1 << 16) // len(wanted))))
-        self._grow(int(slots[-1] + wanted[-1]) + 1)
-        fits = (self.check[slots[:, None] + wanted] < 0).all(1)
-        return int(slots[fits.argmax()]) if fits.any() else self.end
+        self.size, self._edges = 1, np.full(1, -1, np.int64)  # parent and turn, 32 bits each
+
+    @property
+    def check(self) -> np.ndarray:
+        return self._edges[: self.size] >> 32
+
+    @property
+    def turn(self) -> np.ndarray:
+        return self._edges[: self.size] & 0xFFFFFFFF
 
     def add(self, parents: np.ndarray, turns: np.ndarray) -> None:
-        """Make room for new children: pairs of a parent's slot and a turn, with each parent's pairs together."""
-        first = np.flatnonzero(np.concatenate([[True], parents[1:] != parents[:-1]]))
-        size = np.diff(np.concatenate([first, [len(parents)]]))
-        many = np.flatnonzero(size > 1)
-        for i in many[np.argsort(-size[many], kind="stable")]:  # the widest are the hardest to fit in
-            parent, children = parents[first[i]], np.sort(turns[first[i] : first[i] + size[i]])
-            slots = children - children[0]
-            slots += self._fit(slots)
-            self._take(slots, parent, children)
-        one = first[size == 1]
-        if len(one):
-            self._take(self._open(len(one)), parents[one], turns[one])
-
-    def _take(self, slots: np.ndarray, parents: np.ndarray, turns: np.ndarray) -> None:
-        self._grow(int(slots[-1]) + 1)
-        self.base[np.broadcast_to(parents, slots.shape)] = slots - turns
-        self.check[slots] = parents
-        self.end = max(self.end, int(slots[-1]) + 1)
+        """Add the next level: different pairs of a parent's slot and a turn."""
+        end = self.size + len(parents)
+        if end > len(self._edges):
+            self._edges = np.concatenate([self._edges[: self.size], np.empty(max(len(parents), self.size), np.int64)])
+        self._edges[self.size : end] = np.sort(parents.astype(np.int64) << 32 | turns)
+        self.size = end
 
     def step(self, slots: np.ndarray, turns: np.ndarray) -> np.ndarray:
         """Where the turns lead from the slots; -1 where no such child exists."""
-        to = self.base[slots] + turns
-        inside = (to >= 0) & (to < len(self.check))
-        return np.where(inside & (self.check[np.where(inside, to, 0)] == slots) & (to != 0), to, -1)
+        edges, wanted = self._edges[: self.size], slots.astype(np.int64) << 32 | turns
+        to = np.minimum(np.searchsorted(edges, wanted), self.size - 1)
+        return np.where(edges[to] == wanted, to, -1)
 
 
 def _shared(a: bytes, b: bytes) -> int:
@@ -181,7 +156,7 @@ def shard_nodes(table: pa.Table) -> pa.Table:
         at = trie.step(at, turn)
         levels.append((going, at))
 
-    size = len(trie.check)
+    size, check = trie.size, trie.check
     count, smallest = table["n"].to_numpy(), table["first"].to_numpy()
     total = {name: np.zeros(size, np.int64) for name in (*TOTALS, "depth")}
     least, ends, inner, rows = np.full(size, np.iinfo(np.int64).max), np.full(size, -1), np.zeros(size, bool), []
@@ -203,7 +178,7 @@ def shard_nodes(table: pa.Table) -> pa.Table:
             leaf[-1] = False
         total["n_leaves"][nodes[leaf]] = 1
         if depth:
-            parents = trie.check[nodes]
+            parents = check[nodes]
             inner[parents] = True
             np.add.at(total["n_children"], parents, (~counted).astype(np.int64))
             np.add.at(total["n_leaves"], parents, total["n_leaves"][nodes])
@@ -218,7 +193,7 @@ def shard_nodes(table: pa.Table) -> pa.Table:
             digest.update(every[row][TURN * (depth - 1) : TURN * depth] if depth else b"")
             going, slots = levels[depth]
             keys[int(slots[0 if row == 0 else -1])] = digest.digest()
-    above = np.where(total["depth"][nodes] > 0, trie.check[nodes], -1).tolist()
+    above = np.where(total["depth"][nodes] > 0, check[nodes], -1).tolist()
     hashes = table["ends"].to_pylist()
     return pa.table([
         pa.array([keys.get(s) for s in nodes.tolist()], pa.binary()), pa.array([keys.get(s) for s in above], pa.binary()),

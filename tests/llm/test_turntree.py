@@ -80,3 +80,15 @@ def test_every_sequence_leads_to_its_own_slots(sequences):
         known = {s[-1] for s in slots if s and s[:-1] == prefix}
         found = trie.step(np.full(41, slot), np.arange(41))
         assert set(np.flatnonzero(found >= 0).tolist()) == known
+
+
+def test_a_trie_takes_no_more_slots_than_it_has_nodes():
+    """Many nodes with a few far-apart turns each, as where many conversations fork."""
+    rng, trie = np.random.default_rng(5), turntree.DoubleArray()
+    trie.add(np.zeros(300, np.int64), np.arange(300))
+    parents = np.repeat(trie.step(np.zeros(300, np.int64), np.arange(300)), 20)
+    turns = np.concatenate([rng.choice(100_000, 20, replace=False) for _ in range(300)])
+    trie.add(parents, turns)
+    found = trie.step(parents, turns)
+    assert len(set(found.tolist())) == 6000 and (trie.check[found] == parents).all()
+    assert (trie.turn[found] == turns).all() and len(trie.check) == 6301

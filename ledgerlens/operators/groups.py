@@ -36,6 +36,33 @@ def connected(links: DataFrame) -> DataFrame:
         links.select(F.col("b").alias("node"), F.col("b").alias("first")).distinct())
 
 
+def _marked(sets: DataFrame) -> DataFrame:
+    """Add ``bits``: two words in which every value of the set has set one bit each."""
+    whole = Window.partitionBy("set")
+    return sets.withColumn("bits", F.array(*[
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64({seed}, v), 64) as int))")).over(whole) for seed in (2, 3)]))
+
+
+def candidate_pairs(rare: DataFrame, least_common: int) -> DataFrame:
+    """Pairs of different sets that share a rare value and may be half the same: ``a``, ``b`` and their sizes.
+
+    A bit that only one set has stands for at least one value that the other
+    lacks.  And if a shared value is the first one, the sets have only what
+    comes after it in common besides.  Pairs that can't reach the number of common values
+    are dropped where they are found, before anything is dealt out again.
+    """
+    a, b = (rare.select("v", *[F.col(c).alias(f"{c}_{s}") for c in ("set", "n", "place", "bits")]) for s in ("a", "b"))
+    need = F.greatest(F.lit(least_common), F.ceil((F.col("n_a") + F.col("n_b")) / 3))
+    possible = F.lit(True)
+    for x, y in (("a", "b"), ("b", "a")):
+        possible &= F.col(f"n_{x}") - F.col(f"place_{x}") + 1 >= need
+        for i in (0, 1):
+            alone = F.col(f"bits_{x}")[i].bitwiseAND(F.bitwise_not(F.col(f"bits_{y}")[i]))
+            possible &= F.col(f"n_{x}") - F.bit_count(alone) >= need
+    return a.join(b, "v").where((F.col("set_a") < F.col("set_b")) & possible).select(
+        F.col("set_a").alias("a"), F.col("set_b").alias("b"), "n_a", "n_b").distinct()
+
+
 def similar_sets(log: DataFrame, column: str, least_common: int = 2, key: str = KEY) -> tuple[DataFrame, DataFrame]:
     """Which users have largely the same values: at least ``least_common`` in common, and half of all that the two have.
 
@@ -57,11 +84,9 @@ def similar_sets(log: DataFrame, column: str, least_common: int = 2, key: str =
     sets = values.join(members.where(F.col(key) == F.col("set")).select("set", "n"), F.col(key) == F.col("set")).select("set", "n", "v")
     spread = sets.groupBy("v").agg(F.count("set").alias("spread"))
     place = F.row_number().over(Window.partitionBy("set").orderBy("spread", "v"))
-    sets = stored(sets.join(spread, "v").select("set", "n", "v", place.alias("place")), "ranked-values")
+    sets = stored(_marked(sets.join(spread, "v").select("set", "n", "v", place.alias("place"))), "ranked-values")
     rare = sets.where(F.col("place") <= F.col("n") + 1 - F.greatest(F.lit(least_common), F.ceil(F.col("n") / 2)))
-    a, b = (rare.select("v", F.col("set").alias(s), F.col("n").alias(f"n_{s}")) for s in ("a", "b"))
-    pairs = a.join(b, "v").where("a < b and 2 * n_a >= n_b and 2 * n_b >= n_a").drop("v").distinct()
-    common = (pairs.join(sets.select(F.col("set").alias("a"), "v"), "a").join(sets.select(F.col("set").alias("b"), "v"), ["b", "v"])
+    common = (candidate_pairs(rare, least_common).join(sets.select(F.col("set").alias("a"), "v"), "a").join(sets.select(F.col("set").alias("b"), "v"), ["b", "v"])
               .groupBy("a", "b", "n_a", "n_b").agg(F.count("v").alias("common")))
     links = common.where((F.col("common") >= least_common) & (3 * F.col("common") >= F.col("n_a") + F.col("n_b"))).select("a", "b")
     return members.select(key, "set", "users"), stored(links, "set-links")

@@ -94,3 +94,14 @@ def test_reasons_add_up(spark):
     assert np.allclose([r["contribution"] for r in got], [0.5, 0.3, 0, 0])
     assert np.allclose([r["others"] for r in got], [0, 0, -0.5, -0.5])
     assert np.allclose([(r["base"], r["log_odds"]) for r in got], [(0.35, 1.15)] * 2 + [(0.35, -0.15)] * 2)
+
+
+def test_only_sets_that_may_be_half_the_same_are_compared(spark):
+    """Every user has one of four addresses in each of four places, so each shares some with most others."""
+    rows = [(f"u{i:03}", f"{place}.{i // 4**place % 4}") for i in range(256) for place in range(4)]
+    sets = spark.createDataFrame(rows, "set string, v string").selectExpr(
+        "set", "4L as n", "v", "row_number() over (partition by set order by v) as place")
+    found = {(r["a"], r["b"]) for r in G.candidate_pairs(G._marked(sets), 2).collect()}
+    own = {u: {v for x, v in rows if x == u} for u, _ in rows}
+    half = {(a, b) for a in own for b in own if a < b and len(own[a] & own[b]) >= 3}
+    assert half <= found and len(found) < 2 * len(half)

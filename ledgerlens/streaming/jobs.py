@@ -26,12 +26,16 @@ from ..sources.tables import OP_SCHEMA, TRANS_SCHEMA
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+#: Every batch costs a few seconds besides its rows, so one takes as many waiting files as make up this many bytes.
+BATCH_SIZE = 1 << 30
+
+
+def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
     """A file stream over a table folder, or over one table file inside its folder."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_SIZE)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())

@@ -93,10 +93,11 @@ def tfidf_weights(counts: DataFrame, vocab: DataFrame, n_docs: DataFrame, key: s
     ``n_docs`` has one row per source with column ``n_docs`` (N, users with
     any operation row).  The vocabulary and N are joined by broadcast after
     a size check; the norm is a per-(source, user) window over at most the
-    vocabulary size.
+    vocabulary size.  Rows are dealt out by user alone, so that what is next
+    gathered by user needn't be sent again.
     """
     weights = vocab.join(n_docs, "source").select("source", "token", idf().alias("_idf"))
-    raw = counts.join(_maybe_broadcast(weights), ["source", "token"]).withColumn("_w", F.col("count") * F.col("_idf"))
+    raw = counts.join(_maybe_broadcast(weights), ["source", "token"]).withColumn("_w", F.col("count") * F.col("_idf")).repartition(key)
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("source", key)))
     return raw.select("source", key, "token", (F.col("_w") / norm).alias("weight"))
 

@@ -58,9 +58,10 @@ def behaviour_embeddings_long(spark: SparkSession, op: DataFrame, kind: str, sou
     return out
 
 
-def embedding_axes(spark: SparkSession, op: DataFrame, sources=C.EMBED_SOURCES, dim: int = C.EMBED_DIM) -> DataFrame:
+def embedding_axes(spark: SparkSession, op: DataFrame, sources=C.EMBED_SOURCES, dim: int = C.EMBED_DIM,
+                   counts: DataFrame | None = None) -> DataFrame:
     """What the embeddings learn: (source, token, idf, tfidf, count), the last two with the token's place on each axis."""
-    counts = stored(TX.term_counts(op, sources), "term-counts")
+    counts = counts if counts is not None else stored(TX.term_counts(op, sources), "term-counts")
     matrices = {kind: embedding_matrix(op, kind, sources, counts) for kind in EMBED_KINDS}
     vocab = matrices["count"][1]
     sizes = {r["source"]: r["n"] for r in vocab.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -79,12 +80,13 @@ def embedding_axes(spark: SparkSession, op: DataFrame, sources=C.EMBED_SOURCES,
     return idf.join(axes, ["source", "token_index"]).select("source", "token", "idf", *EMBED_KINDS)
 
 
-def embed(op: DataFrame, axes: DataFrame, sources=C.EMBED_SOURCES, dim: int = C.EMBED_DIM) -> DataFrame:
+def embed(op: DataFrame, axes: DataFrame, sources=C.EMBED_SOURCES, dim: int = C.EMBED_DIM, counts: DataFrame | None = None) -> DataFrame:
     """The forty embedding columns per user with operation rows, from fitted axes; tokens without a place don't count.
 
     ``svd_tfidf_<source>_<i>`` then ``svd_countvec_<source>_<i>``.
     """
-    counts = TX.term_counts(op, sources).withColumnRenamed("count", "n")
+    # A user's tokens meet before they get their places, since a count is much shorter than all the sums it adds to.
+    counts = (counts if counts is not None else TX.term_counts(op, sources)).withColumnRenamed("count", "n").repartition(C.KEY)
     weighted = {"tfidf": F.col("n") * F.col("idf"), "count": F.col("n")}
     names = {f"{EMBED_KINDS[k]}_{s}_{j}": (k, s, j) for k in EMBED_KINDS for s in sources for j in range(dim)}
     sums = counts.join(axes, ["source", "token"]).groupBy(C.KEY).agg(
@@ -97,7 +99,8 @@ def embed(op: DataFrame, axes: DataFrame, sources=C.EMBED_SOURCES, dim: int = C.
 
 def behaviour_embeddings_wide(spark: SparkSession, op: DataFrame) -> DataFrame:
     """The forty embedding columns, fitted on the operations given."""
-    return embed(op, stored(embedding_axes(spark, op), "axes"))
+    counts = stored(TX.term_counts(op, C.EMBED_SOURCES), "term-counts")
+    return embed(op, stored(embedding_axes(spark, op, counts=counts), "axes"), counts=counts)
 
 
 # ----------------------------------------------------------------------------- feature matrix

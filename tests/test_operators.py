@@ -140,6 +140,15 @@ def test_tfidf_example(spark):
     assert all(math.isclose(n, 1.0) for n in norms.values())
 
 
+def test_weights_stay_with_their_user_in_sparse_rows(spark):
+    op = spark.createDataFrame([("u1", "aa"), ("u1", "bb"), ("u2", "aa")], "user string, op_type string")
+    counts = TX.term_counts(op, ["op_type"]).localCheckpoint()
+    weights = TX.tfidf_weights(counts, TX.token_vocabulary(counts).localCheckpoint(), TX.document_counts(op, ["op_type"]).localCheckpoint())
+    rows = S.sparse_rows(weights.select("user", F.length("token").alias("token_index"), F.col("weight").alias("value")))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user") == 1 and "Exchange hashpartitioning(source" not in plan
+
+
 def test_svd_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.poisson(1.0, size=(30, 12)).astype(float)

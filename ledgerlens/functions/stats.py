@@ -10,7 +10,7 @@ busy user costs its number of distinct amounts, not its number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,3 +96,29 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
         F.max(F.when(hit_hi, F.col(value))).alias("_hi"),
     )
     return picked.select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(out))
+
+
+def exact_medians(df: DataFrame, key: str, value: str, groups: Mapping[str, Column]) -> DataFrame:
+    """Exact medians of ``value`` per ``key`` over several overlapping groups of rows, one column for each.
+
+    ``groups`` names at most 63 predicates.  A row is sent once, with a bit for
+    each group it belongs to, and not once for each group.  Rows are first
+    reduced to counts as in ``exact_median``.  A median is null where its group
+    has no value; keys without a value in any group are absent.
+    """
+    bits = {name: 1 << i for i, name in enumerate(groups)}
+    member = sum((F.when(pred, F.lit(bits[name])).otherwise(0).cast("long") for name, pred in groups.items()), F.lit(0).cast("long"))
+    counted = df.where(F.col(value).isNotNull()).select(key, value, member.alias("_in")).where("_in != 0").groupBy(key, value, "_in").agg(
+        F.count(F.lit(1)).alias("_c"))
+    whole = Window.partitionBy(key)
+    ordered = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = {name: F.when(F.col("_in").bitwiseAND(F.lit(bit)) != 0, F.col("_c")).otherwise(0) for name, bit in bits.items()}
+    ranked = counted.select(key, value, "_in", "_c", *[F.sum(c).over(ordered).alias(f"_cum_{bits[n]}") for n, c in own.items()],
+                            *[F.sum(c).over(whole).alias(f"_n_{bits[n]}") for n, c in own.items()])
+
+    def at(name: str, rank: Column) -> Column:
+        upto = F.col(f"_cum_{bits[name]}")
+        return F.max(F.when((upto - own[name] < rank) & (rank <= upto), F.col(value)))
+
+    middle = {name: (F.col(f"_n_{bit}") + 1) / 2 for name, bit in bits.items()}
+    return ranked.groupBy(key).agg(*[((at(n, F.floor(m)) + at(n, F.ceil(m))) / 2).alias(n) for n, m in middle.items()])

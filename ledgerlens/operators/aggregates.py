@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DISTINCT_COLUMNS, KEY, MISSING_CATEGORY, TRANS_CATEGORIES
-from ..functions.stats import amount_profile_columns, exact_median, filtered_stat_columns
+from ..functions.stats import amount_profile_columns, exact_median, exact_medians, filtered_stat_columns
 
 STAT_NAMES = ("mean", "std", "max", "min", "sum", "med", "cnt")
 
@@ -111,44 +111,31 @@ def windowed_amount_stats(trans: DataFrame, specs: Sequence[tuple[str, int, Colu
                           key: str = KEY) -> DataFrame:
     """Seven amount statistics per user over the rows passing each spec's predicate, in long form.
 
-    ``specs`` holds (tag, window value, predicate).  Mean, std, max, min, sum
-    and count of every spec are fused into one aggregate (one shuffle).  The
-    exact medians come from one pass over the rows exploded into the specs
-    they pass.  Output: one row per (user with any row, spec) with columns
-    key, tag, window, amount_mean, amount_std, amount_max, amount_min,
-    amount_sum, amount_med, amount_cnt.
+    ``specs`` holds (tag, window value, predicate).  Output: one row per (user
+    with any row, spec) with columns key, tag, window, amount_mean, amount_std,
+    amount_max, amount_min, amount_sum, amount_med, amount_cnt.
     """
-    aggs: list[Column] = []
-    for tag, _, pred in specs:
-        aggs += filtered_stat_columns(value, pred, tag)
-    wide = trans.groupBy(key).agg(*aggs)
     rows = F.array(*[
         F.struct(
             F.lit(tag).alias("tag"),
             F.lit(w).cast("int").alias("window"),
-            *[F.col(f"amount_{s}__{tag}").alias(f"amount_{s}") for s in ("mean", "std", "max", "min", "sum", "cnt")],
+            *[F.col(f"user_amount_{s}_{tag}").alias(f"amount_{s}") for s in STAT_NAMES],
         )
         for tag, w, _ in specs
     ])
-    long = wide.select(key, F.inline(rows))
-    out = long.join(_windowed_medians(trans, specs, value, key), [key, "tag"], "left")
-    return out.select(key, "tag", "window", *[f"amount_{s}" for s in STAT_NAMES])
+    return windowed_stats_wide(trans, specs, value, key).select(key, F.inline(rows))
 
 
 def windowed_stats_wide(trans: DataFrame, specs: Sequence[tuple[str, int, Column]], value: str = "amount", key: str = KEY) -> DataFrame:
-    """The statistics of ``windowed_amount_stats`` as ``user_amount_<stat>_<tag>`` columns, one row per user."""
-    tags = [tag for tag, _, _ in specs]
+    """The statistics of ``windowed_amount_stats`` as ``user_amount_<stat>_<tag>`` columns, one row per user.
+
+    Mean, std, max, min, sum and count of every spec are fused into one
+    aggregate (one shuffle), and so are the exact medians.
+    """
     wide = trans.groupBy(key).agg(*[c for tag, _, pred in specs for c in filtered_stat_columns(value, pred, tag)])
-    medians = _windowed_medians(trans, specs, value, key).groupBy(key).agg(*[
-        F.max(F.when(F.col("tag") == t, F.col("amount_med"))).alias(f"amount_med__{t}") for t in tags])
+    medians = exact_medians(trans, key, value, {f"amount_med__{tag}": pred for tag, _, pred in specs})
     return wide.join(medians, key, "left").select(
-        key, *[F.col(f"amount_{s}__{t}").alias(f"user_amount_{s}_{t}") for t in tags for s in STAT_NAMES])
-
-
-def _windowed_medians(trans: DataFrame, specs: Sequence[tuple[str, int, Column]], value: str, key: str) -> DataFrame:
-    tags = F.filter(F.array(*[F.when(pred, F.lit(tag)) for tag, _, pred in specs]), lambda t: t.isNotNull())
-    exploded = trans.where(F.col(value).isNotNull()).select(key, value, F.explode(tags).alias("tag"))
-    return exact_median(exploded, [key, "tag"], value, out="amount_med")
+        key, *[F.col(f"amount_{s}__{tag}").alias(f"user_amount_{s}_{tag}") for tag, _, _ in specs for s in STAT_NAMES])
 
 
 # ---------------------------------------------------------------- approximate aggregates

@@ -81,11 +81,16 @@ def pivot_cells(log: DataFrame, amount_dims: Sequence[str], time_dims: Sequence[
         F.count("amount").alias("count"), F.sum("amount").alias("sum"), F.max("amount").alias("max"), F.min("amount").alias("min"),
         F.max("timestamp").alias("time"))
 
-    def cell(column: str, name: str) -> Column:
-        return F.struct(F.concat(F.lit("user_"), "dimension", F.lit("_"), "category", F.lit(f"_{name}")).alias("name"),
-                        F.coalesce(F.col(column).cast("double"), F.lit(0.0)).alias("value"))
-
-    none = F.array().cast("array<struct<name: string, value: double>>")
-    amounts = F.when(F.col("dimension").isin(*amount_dims), F.array(*[cell(c, f"amount_{c}") for c in ("count", "sum", "max", "min")])).otherwise(none)
-    times = F.when(F.col("dimension").isin(*time_dims), F.array(cell("time", "timestamp_max"))).otherwise(none)
-    return found.select(key, F.concat(amounts, times).alias("c")).groupBy(key).agg(F.array_sort(F.flatten(F.collect_list("c"))).alias("pivots"))
+    def cells(c: Column) -> Column:
+        def cell(column: str, name: str) -> Column:
+            return F.struct(F.concat(F.lit("user_"), c["dimension"], F.lit("_"), c["category"], F.lit(f"_{name}")).alias("name"),
+                            F.coalesce(c[column].cast("double"), F.lit(0.0)).alias("value"))
+
+        none = F.array().cast("array<struct<name: string, value: double>>")
+        amounts = F.when(c["dimension"].isin(*amount_dims), F.array(*[cell(m, f"amount_{m}") for m in ("count", "sum", "max", "min")])).otherwise(none)
+        times = F.when(c["dimension"].isin(*time_dims), F.array(cell("time", "timestamp_max"))).otherwise(none)
+        return F.concat(amounts, times)
+
+    # The long names are made last, so that they aren't sent between tasks.
+    listed = found.groupBy(key).agg(F.collect_list(F.struct("dimension", "category", "count", "sum", "max", "min", "time")).alias("c"))
+    return listed.select(key, F.array_sort(F.flatten(F.transform("c", cells))).alias("pivots"))

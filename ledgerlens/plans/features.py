@@ -158,7 +158,7 @@ def windowed_block(trans: DataFrame) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op: DataFrame, with_embeddings: bool = True,
-                   stage_dir: str | None = None, counts: DataFrame | None = None, axes: DataFrame | None = None) -> DataFrame:
+                   counts: DataFrame | None = None, axes: DataFrame | None = None) -> DataFrame:
     """One row per profile user: profile arithmetic, log aggregates, pivots, embeddings.
 
     Blocks are per-user aggregates joined to the profile on the user key.
@@ -166,18 +166,10 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
     column of (name, value) pairs, since their categories have no bound.  Text
     columns left in the profile are replaced by dense codes.  ``counts`` and
     ``axes`` are frequencies and embedding axes fitted before; by default they
-    are fitted on the rows given.  With ``stage_dir`` each block is written
-    there and read back before the joins: every block then runs as its own
-    small plan, a lost executor costs one block rather than the whole matrix,
-    and the final join plan starts from stored columns.
+    are fitted on the rows given.  The blocks are joined where their
+    aggregates end, already dealt out by user, so their wide rows are neither
+    written nor sent once more.
     """
-    def stage(df: DataFrame, name: str) -> DataFrame:
-        if stage_dir is None:
-            return df
-        path = f"{stage_dir.rstrip('/')}/{name}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
     from ..operators.clean import encode_string_columns
 
     base = profile.drop("service3_level").withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[:3]))
@@ -186,15 +178,10 @@ def feature_matrix(spark: SparkSession, profile: DataFrame, trans: DataFrame, op
     base = base.withColumns(PR.ratio_columns(C.PROFILE_RATIO_PAIRS[3:]))
     # Text columns exist only in the profile; encoding them here keeps the
     # dictionary job off the wide joined plan.
-    base = stage(encode_string_columns(base, exclude=(C.KEY, "split")), "profile_block")
-    blocks = [
-        stage(trans_block(trans), "trans_block"),
-        stage(A.activity_profile(op), "activity_block"),
-        stage(windowed_block(trans), "windowed_block"),
-        stage(pivot_block(trans), "pivot_block"),
-    ]
+    base = encode_string_columns(base, exclude=(C.KEY, "split"))
+    blocks = [trans_block(trans), A.activity_profile(op), windowed_block(trans), pivot_block(trans)]
     if with_embeddings:
-        blocks.append(stage(embed(op, axes) if axes is not None else behaviour_embeddings_wide(spark, op), "embedding_block"))
+        blocks.append(embed(op, axes) if axes is not None else behaviour_embeddings_wide(spark, op))
     out = base
     for b in blocks:
         out = out.join(b, C.KEY, "left")

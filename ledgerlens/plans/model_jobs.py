@@ -39,7 +39,7 @@ def feature_matrix_job(spark: SparkSession, data_dir: str, with_embeddings: bool
     profile = prepare_stage(spark, data_dir, f"{root}/prepared")
     trans = spark.read.parquet(f"{root}/prepared/trans")
     op = spark.read.parquet(f"{root}/prepared/op")
-    return feature_matrix(spark, profile, trans, op, with_embeddings=with_embeddings, stage_dir=f"{root}/blocks").drop("split")
+    return feature_matrix(spark, profile, trans, op, with_embeddings=with_embeddings).drop("split")
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

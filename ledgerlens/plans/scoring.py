@@ -130,8 +130,7 @@ def build_features(spark: SparkSession, data_dir: str, root: str, cfg: C.Pipelin
     op = spark.read.parquet(f"{root.rstrip('/')}/prepared/op")
     keyed = profile.withColumns(PR.cross_key_columns(C.CROSS_KEY_PAIRS))
     enc = encoding_frame(keyed, cfg).drop("fold")
-    matrix = feature_matrix(spark, profile, trans, op, stage_dir=f"{root.rstrip('/')}/blocks").join(
-        enc, C.KEY, "left")
+    matrix = feature_matrix(spark, profile, trans, op).join(enc, C.KEY, "left")
     matrix.write.parquet(path)
     return spark.read.parquet(path)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.stats import exact_median
+from ledgerlens.functions.stats import exact_median, exact_medians
 from ledgerlens.functions.timeparse import time_columns
 from ledgerlens.functions.values import cross_key, decode_ordinal, safe_ratio
 from ledgerlens.operators import aggregates as A
@@ -84,6 +84,23 @@ def test_exact_median_matches_numpy(spark):
         assert got[g] == float(np.median(vals))
 
 
+def test_medians_of_overlapping_groups_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"u{i % 7}", None if i % 11 == 0 else float(rng.integers(0, 20)), int(rng.integers(0, 9))) for i in range(400)]
+    df = spark.createDataFrame([*rows, ("none", None, 3), ("low", 1.0, 0)], "user string, v double, day int")
+    got = {r["user"]: r for r in exact_medians(df, "user", "v", {f"m{d}": F.col("day") > d for d in (0, 4, 8)}).collect()}
+    assert set(got) == {f"u{i}" for i in range(7)}
+    for user, row in got.items():
+        for d in (0, 4, 8):
+            values = [v for u, v, day in rows if u == user and v is not None and day > d]
+            assert row[f"m{d}"] == (np.median(values) if values else None)
+
+
+def test_windowed_stats_send_a_row_once_for_all_windows(spark):
+    df = A.windowed_stats_wide(_trans(spark, [("u1", 1.0, "12 days 03:00:00")]), A.day_windows([7, 10, 15]) + A.hour_windows([0, 6]))
+    assert "Generate" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_windowed_stats_no_passing_row_is_all_null(spark):
     df = _trans(spark, [("u", 5.0, "7 days 01:00:00"), ("u", 6.0, "7 days 02:00:00")])
     got = A.windowed_amount_stats(df, A.day_windows([7]) + A.hour_windows([24]) + A.day_windows([3])).collect()

@@ -245,6 +245,13 @@ def test_folds_balanced_and_stable(spark):
         assert max(counts) - min(counts) <= 1, (sizes, counts)
 
 
+def test_folds_follow_from_keys_and_labels_alone(spark):
+    people = spark.createDataFrame([(f"u{i}", i % 3 == 0, "x" * i) for i in range(60)], "user string, risky boolean, long string").select(
+        "user", F.col("risky").cast("int").alias("label"), "long")
+    whole, short = (E.stratified_folds(people, 5, 1, counted=c).collect() for c in (None, people.select("user", "label")))
+    assert sorted(whole) == sorted(short) and len(whole) == 60
+
+
 def test_auc_example(spark):
     df = spark.createDataFrame([(0, 0.1), (0, 0.4), (1, 0.4), (1, 0.8)], "label int, s double")
     r = EV.auc_table(df, "s").collect()[0]

@@ -26,33 +26,25 @@ def parses(col: Column) -> Column:
     return F.coalesce(col.rlike(ELAPSED_PATTERN), F.lit(False))
 
 
-def _fields(col: Column) -> tuple[Column, Column, Column, Column]:
-    """Day, hour, minute and second text of a well-formed value.
+def elapsed_seconds(col: Column) -> Column:
+    """86400*D + 3600*H + 60*M + S as a long; null when the text does not parse.
 
-    One pattern match validates the text; the fields are then cut by
-    position (split on the single spaces, fixed offsets in HH:MM:SS), which
-    is far cheaper than one regular-expression extraction per field.
+    One pattern match validates the text.  The fields are then cut at its two
+    spaces and by position, which is far cheaper than extracting them by pattern.
     """
-    parts = F.split(col, " ")
-    hms = F.element_at(parts, 3)
-    return (F.element_at(parts, 1), F.substring(hms, 1, 2), F.substring(hms, 4, 2), F.substring(hms, 7, 2))
+    hms = F.substring_index(col, " ", -1)
+    parts = [F.substring_index(col, " ", 1), *(F.substring(hms, at, 2) for at in (1, 4, 7))]
+    d, h, m, sec = (p.cast("long") for p in parts)
+    return F.when(parses(col), d * 86400 + h * 3600 + m * 60 + sec)
 
 
+# Day and hour follow from the seconds, so that Spark parses each text once for all columns.
 def days_part(col: Column) -> Column:
-    return F.when(parses(col), _fields(col)[0].cast("int"))
+    return F.floor(elapsed_seconds(col) / 86400).cast("int")
 
 
 def hour_part(col: Column) -> Column:
-    return F.when(parses(col), _fields(col)[1].cast("int"))
-
-
-def elapsed_seconds(col: Column) -> Column:
-    """86400*D + 3600*H + 60*M + S as a long; null when the text does not parse."""
-    d, h, m, sec = _fields(col)
-    return F.when(
-        parses(col),
-        d.cast("long") * 86400 + h.cast("long") * 3600 + m.cast("long") * 60 + sec.cast("long"),
-    )
+    return F.floor(elapsed_seconds(col) % 86400 / 3600).cast("int")
 
 
 def week_slot(days: Column) -> Column:

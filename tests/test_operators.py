@@ -36,6 +36,12 @@ def test_time_parts(spark):
     assert tuple(rows[3]) == (None, None, None, None)
 
 
+def test_time_parts_of_long_day_numbers(spark):
+    df = spark.createDataFrame([("999999999 days 23:59:59.5",), ("000000000012 days 00:00:00",), ("1 days 23:59:59 ",)], "tm_diff string")
+    rows = df.select(*[c.alias(n) for n, c in time_columns().items()]).collect()
+    assert [tuple(r) for r in rows] == [(86400 * 10**9 - 1, 999999999, 23, 999999999 % 7), (12 * 86400, 12, 0, 5), (None,) * 4]
+
+
 def test_decode_ordinals(spark):
     df = spark.createDataFrame([("level 21",), ("category 0",), (None,), ("level 50",), ("\\N",), ("Level 3",),
                                 ("level 03",)], "v string")

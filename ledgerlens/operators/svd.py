@@ -4,8 +4,10 @@ The matrix X has one row for each user: its token numbers and their values.
 What is needed of X'X is its product with a block of a few columns, which is one
 pass over the rows: every task multiplies its rows by the block and by the result
 again, and sums for each token are added up across tasks.  The columns found so
-far span a space that soon holds the leading singular vectors.  X'X itself is
-never built, so memory grows with the vocabulary and not with its square.
+far span a space that soon holds the leading singular vectors.  With a vocabulary
+of at most ``BASIS`` tokens the first block spans the whole space, so one pass is
+enough.  With a larger one X'X itself is never built, so memory grows with the
+vocabulary and not with its square.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ MOST_PASSES = 200
 
 def sparse_rows(long: DataFrame, key: str = KEY) -> DataFrame:
     """(key, tokens, values): one row for each user, which holds at most the vocabulary."""
-    cells = F.array_sort(F.collect_list(F.struct(F.col("token_index").alias("i"), F.col("value").alias("v"))))
+    cells = F.sort_array(F.collect_list(F.struct(F.col("token_index").alias("i"), F.col("value").alias("v"))))
     return long.groupBy(key).agg(cells.alias("c")).select(key, F.col("c.i").alias("tokens"), F.col("c.v").alias("values"))
 
 
@@ -69,8 +71,12 @@ def gram_product(rows: DataFrame, block: np.ndarray) -> np.ndarray:
             total = np.zeros_like(factor)
             for batch in batches:
                 for a, b, row, token, value in _runs(batch, 0):
-                    product = _summed(row, value[:, None] * factor[token], b - a)
-                    total += _summed(token, value[:, None] * product[row], n)
+                    if n <= BASIS:  # short enough rows to write out their zeros
+                        dense = np.bincount(row * n + token, value, (b - a) * n).reshape(b - a, n)
+                        total += dense.T @ (dense @ factor)
+                    else:
+                        product = _summed(row, value[:, None] * factor[token], b - a)
+                        total += _summed(token, value[:, None] * product[row], n)
             found = np.flatnonzero(total.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), *(pa.array(c) for c in total[found].T)], names=["t", *names])
 
@@ -102,7 +108,7 @@ def right_singular_vectors(rows: DataFrame, n_cols: int, k: int) -> np.ndarray:
     out = np.zeros((n_cols, k))
     if n_cols == 0:
         return out
-    start = np.random.default_rng(2020).normal(size=(n_cols, min(n_cols, BLOCK)))
+    start = np.random.default_rng(2020).normal(size=(n_cols, n_cols if n_cols <= BASIS else BLOCK))
     block = np.linalg.qr(start)[0]
     basis, images = np.zeros((n_cols, 0)), np.zeros((n_cols, 0))
     for _ in range(MOST_PASSES):

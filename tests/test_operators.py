@@ -203,6 +203,17 @@ def test_svd_of_low_rank_and_of_a_large_vocabulary(spark, n_tokens, rank):
     assert np.allclose(v[:, :rank], ref, atol=1e-7) and not v[:, rank:].any()
 
 
+def test_a_small_vocabulary_takes_one_pass(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.poisson(0.3, size=(150, 120)).astype(float)
+    long = spark.createDataFrame([(f"u{i}", int(j), float(x[i, j])) for i, j in zip(*np.nonzero(x))], "user string, token_index int, value double")
+    passes, product = [], S.gram_product
+    monkeypatch.setattr(S, "gram_product", lambda rows, block: passes.append(1) or product(rows, block))
+    v = S.right_singular_vectors(S.sparse_rows(long), 120, 10)
+    ref = np.linalg.svd(x, full_matrices=False)[2][:10].T
+    assert len(passes) == 1 and np.allclose(np.abs((v * ref).sum(0)), 1)
+
+
 def test_feature_drift(spark):
     """The example by hand, and random columns with ties against a direct comparison."""
     rng = np.random.default_rng(8)

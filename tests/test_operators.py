@@ -18,7 +18,7 @@ from ledgerlens.operators import logs as L
 from ledgerlens.operators import overlap as O
 from ledgerlens.operators import svd as S
 from ledgerlens.operators import text as TX
-from ledgerlens.plans.features import behaviour_embeddings_long
+from ledgerlens.plans.features import behaviour_embeddings_long, pivot_block, trans_block, windowed_block
 
 
 def _trans(spark, rows):
@@ -214,6 +214,17 @@ def test_a_small_vocabulary_takes_one_pass(spark, monkeypatch):
     assert len(passes) == 1 and np.allclose(np.abs((v * ref).sum(0)), 1)
 
 
+def test_payments_dealt_out_by_user_are_not_sent_again(spark):
+    schema = "user string, platform string, tunnel_in string, tunnel_out string, type1 string, type2 string, ip string, ip_3 string, amount double, timestamp long, days_diff int, hour int, week int"
+    row = ("u1", "p", None, "o", "a", "b", None, "i", 2.0, 5, 0, 0, 0)
+    log = spark.createDataFrame([row, row[:5] + ("c",) + row[6:], ("u2", *[None] * 8, 5, 0, 0, 0)], schema)
+    for block in (trans_block, windowed_block, pivot_block):
+        plan = block(log.repartition("user"))._jdf.queryExecution().executedPlan().toString()
+        assert "REPARTITION_BY_COL" in plan and "ENSURE_REQUIREMENTS" not in plan
+    found = {r["user"]: tuple(r)[1:] for r in A.distinct_counts(log).collect()}
+    assert found == {"u1": (1, 1, 1, 1, 1, 2, 0, 1), "u2": (1, 1, 1, 1, 1, 1, 0, 0)}
+
+
 def test_feature_drift(spark):
     """The example by hand, and random columns with ties against a direct comparison."""
     rng = np.random.default_rng(8)

@@ -1,7 +1,7 @@
 """What was known about a user at a moment: the context of each payment, and the history by day.
 
 Both look back only.  A very active user's rows are first added up by second or
-by day, so no task ever sorts all rows of one user.
+by day, so that few are left to sort.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import KEY
+from ..session import stored_by
 
 
 def stacked_events(payments: DataFrame, operations: DataFrame, when: str, key: str = KEY) -> DataFrame:
@@ -26,16 +27,20 @@ def payment_context(payments: DataFrame, operations: DataFrame, window: int = 86
     of ``window`` seconds.  What lies in the window of a payment is then the end
     of one block and the beginning of the next, and each is a running sum inside
     its block.  Nothing is subtracted, so empty windows are exactly 0.
+
+    Both logs are dealt out by user once and stay there: all rows of a user are
+    read by one task, which can spill.
     """
-    events = stacked_events(payments, operations, "timestamp", key)
+    events = stored_by(stacked_events(payments, operations, "timestamp", key), key, "events")
     t, sums = F.col("timestamp"), ("payments", "operations", "amount")
     moments = events.groupBy(key, "timestamp").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums], F.max(F.when(F.col("operations") > 0, t)).alias("op_time"))
-    # Where the window of each payment begins.
-    starts = moments.where("payments > 0").select(
-        key, (t - window).alias("timestamp"), *[F.lit(0).cast(moments.schema[c].dataType).alias(c) for c in sums],
-        F.lit(None).cast("long").alias("op_time"), F.lit(True).alias("is_start"))
-    rows = moments.withColumn("is_start", F.lit(False)).unionByName(starts).withColumn("block", t - F.pmod(t, F.lit(window)))
+    # Beside each moment with a payment stands the moment at which its window begins.
+    moment = F.struct("timestamp", *sums, "op_time", F.lit(False).alias("is_start"))
+    start = F.struct((t - window).alias("timestamp"), *[F.lit(0).cast(moments.schema[c].dataType).alias(c) for c in sums],
+                     F.lit(None).cast("long").alias("op_time"), F.lit(True).alias("is_start"))
+    rows = moments.select(key, F.inline(F.when(F.col("payments") > 0, F.array(moment, start)).otherwise(F.array(moment))))
+    rows = rows.withColumn("block", t - F.pmod(t, F.lit(window)))
 
     block = Window.partitionBy(key, "block")
     earlier = block.orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
@@ -54,7 +59,7 @@ def payment_context(payments: DataFrame, operations: DataFrame, window: int = 86
         Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("older_op_time"))
     around = around.join(blocks, [key, "block"]).withColumn("op_time", F.coalesce("op_time", "older_op_time"))
     met = events.where("ip is not null").groupBy(key, "ip").agg(F.min("timestamp").alias("met"))
-    return payments.select(key, "timestamp", "amount", "ip").join(around, [key, "timestamp"]).join(met, [key, "ip"], "left").select(
+    return events.where("payments = 1").select(key, "timestamp", "amount", "ip").join(around, [key, "timestamp"]).join(met, [key, "ip"], "left").select(
         key, "timestamp", "amount", "ip", "payments_before", F.col("operations_before").alias("ops_before"), "amount_before",
         (t - F.col("op_time")).alias("since_last_op"), (F.col("met") >= t).alias("new_ip"))
 

@@ -23,7 +23,7 @@ def _logs(spark: SparkSession, data_dir: str, when: str) -> tuple[DataFrame, Dat
 
 def payment_context(spark: SparkSession, data_dir: str, window: int = 86400) -> DataFrame:
     """Each payment with what came before it: recent payments and operations, and whether its ip address is new."""
-    return H.payment_context(*_logs(spark, data_dir, "timestamp"), window)
+    return H.payment_context(trans_log(spark, data_dir), op_log(spark, data_dir), window)
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:

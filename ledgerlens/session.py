@@ -71,3 +71,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """As ``stored``, with the rows dealt out by ``key``: what is grouped or joined by it later isn't sent between tasks again.
+
+    Spark keeps the buckets of a table in its catalogue, so the table is listed
+    there until it has been looked up.  Its files stay.
+    """
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    buckets, table = int(spark.conf.get("spark.sql.shuffle.partitions")), path.rsplit("/", 1)[1].replace("-", "_")
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows

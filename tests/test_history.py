@@ -1,5 +1,7 @@
 """Looking back and grouping users, on small made-up logs."""
 
+import re
+
 import numpy as np
 import pandas as pd
 
@@ -105,3 +107,11 @@ def test_only_sets_that_may_be_half_the_same_are_compared(spark):
     own = {u: {v for x, v in rows if x == u} for u, _ in rows}
     half = {(a, b) for a in own for b in own if a < b and len(own[a] & own[b]) >= 3}
     assert half <= found and len(found) < 2 * len(half)
+
+
+def test_payment_context_sends_rows_by_user_once(spark):
+    log = spark.createDataFrame([("u1", 100, "x", 5.0), ("u1", 200, "y", 7.0)], "user string, timestamp long, ip string, amount double")
+    found = H.payment_context(log, log.where("timestamp = 100"))
+    assert sorted((r["timestamp"], r["payments_before"], r["ops_before"], r["new_ip"]) for r in found.collect()) == [(100, 0, 0, True), (200, 1, 1, True)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(user#\d+, block#", plan) is None
